@@ -128,8 +128,15 @@ def backfill(spark: SparkSession, rows: DataFrame, target: TripTarget, staging_t
     """Load a range of files in one job, giving the same target as loading
     them one at a time in file-name order: within the range the earliest
     file holding a key wins it, then the winners merge insert-only."""
+    load_keyed(spark, keyed(rows, target), target, staging_table, file_table)
+
+
+def load_keyed(spark: SparkSession, keyed_rows: DataFrame, target: TripTarget, staging_table: str,
+               file_table: str | None = None) -> None:
+    """:func:`backfill` for rows that already carry the target's columns and
+    the probe day (as made by :func:`keyed`, or by a raw-file reader)."""
     create_target(spark, target)
-    staged = stage(spark, keyed(rows, target), staging_table)
+    staged = stage(spark, keyed_rows, staging_table)
     if file_table:
         keep_per_file(spark, staged, file_table)
     winners = ordered_load.first_file_rows(staged, KEY)

@@ -50,3 +50,32 @@ def run_database(spark: SparkSession, job: str) -> tuple[str, str]:
     name = re.sub(r"[^a-z0-9_]", "_", f"{job}_{os.path.basename(folder)}".lower())
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{folder}'")
     return name, folder
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``loadstone`` importable in Python workers.
+
+    Jobs that run Python inside tasks (pandas functions) call this once per
+    application: the package is zipped on the driver and distributed with
+    ``addPyFile``, as ``--py-files`` would. Nothing happens when the package
+    is already shipped in this context.
+    """
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="loadstone-py-"), "loadstone.zip")
+    with zipfile.ZipFile(out, "w") as z:
+        for dirpath, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(out)
+    _SHIPPED.add(id(sc))
