@@ -392,3 +392,155 @@ def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_months(rows, folder)
     schema = rows.schema.add("month", "string")
     return spark.read.schema(schema).parquet(folder)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the input tables (registered as views under their
+# names) that state what some of the jobs above return; tests compare the
+# jobs with them.
+
+def _duck_num(c: str) -> str:
+    return f"CASE WHEN {c} = 0 THEN '0' ELSE regexp_replace({c}::VARCHAR, '\\.0$', '') END"
+
+
+def _duck_rowstore_text(pickup: str, dropoff: str) -> str:
+    return (f"concat_ws('', VendorID::VARCHAR, {pickup}::VARCHAR, {dropoff}::VARCHAR, PULocationID::VARCHAR, "
+            f"DOLocationID::VARCHAR, {_duck_num('fare_amount')}, {_duck_num('trip_distance')})")
+
+
+def _duck_warehouse_text(pickup: str, dropoff: str) -> str:
+    return (f"concat_ws('', VendorID::VARCHAR, {pickup}::VARCHAR || '+00', {dropoff}::VARCHAR || '+00', "
+            f"PULocationID::VARCHAR, DOLocationID::VARCHAR)")
+
+
+_Y_TEXT = _duck_rowstore_text("tpep_pickup_datetime", "tpep_dropoff_datetime")
+_Y_WTEXT = _duck_warehouse_text("tpep_pickup_datetime", "tpep_dropoff_datetime")
+_G_TEXT = _duck_rowstore_text("lpep_pickup_datetime", "lpep_dropoff_datetime")
+_G_WTEXT = _duck_warehouse_text("lpep_pickup_datetime", "lpep_dropoff_datetime")
+
+FINGERPRINT_HEX_SQL = f"""
+SELECT filename, line_no, {_Y_TEXT} AS key_text, md5({_Y_TEXT}) AS unique_row_id FROM yellow_trips
+"""
+
+FINGERPRINT_BINARY_SQL = f"""
+SELECT filename, line_no, {_G_WTEXT} AS key_text, md5({_G_WTEXT}) AS unique_row_id FROM green_trips
+"""
+
+MERGE_INSERT_ONLY_SQL = f"""
+WITH k AS (SELECT filename, line_no, md5({_Y_TEXT}) AS unique_row_id,
+                  substr(regexp_extract(filename, '_tripdata_([0-9]{{4}})', 1), 1, 4) AS y FROM yellow_trips)
+SELECT filename, line_no, unique_row_id FROM k
+WHERE y = '2020' AND unique_row_id NOT IN (SELECT unique_row_id FROM k WHERE y = '2019')
+"""
+
+ROWSTORE_TARGET_SQL = f"""
+WITH k AS (SELECT *, md5({_Y_TEXT}) AS unique_row_id FROM yellow_trips),
+f AS (SELECT unique_row_id, min(filename) AS first FROM k GROUP BY 1)
+SELECT k.unique_row_id, k.filename, VendorID::VARCHAR AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+       passenger_count::INTEGER AS passenger_count, trip_distance, RatecodeID::VARCHAR AS RatecodeID,
+       store_and_fwd_flag, PULocationID::VARCHAR AS PULocationID, DOLocationID::VARCHAR AS DOLocationID,
+       payment_type::INTEGER AS payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       improvement_surcharge, total_amount, congestion_surcharge
+FROM k JOIN f ON k.unique_row_id = f.unique_row_id AND k.filename = f.first
+"""
+
+KEY_PROFILE_DIFF_SQL = f"""
+WITH k AS (SELECT filename, md5({_Y_TEXT}) AS r, md5({_Y_WTEXT}) AS w FROM yellow_trips),
+fr AS (SELECT r, min(filename) AS f FROM k GROUP BY 1),
+fw AS (SELECT w, min(filename) AS f FROM k GROUP BY 1)
+SELECT k.filename,
+       count(*) FILTER (WHERE k.filename = fr.f) AS inserted_rowstore,
+       count(*) FILTER (WHERE k.filename = fw.f) AS inserted_warehouse
+FROM k JOIN fr USING (r) JOIN fw USING (w) GROUP BY 1
+"""
+
+LOAD_AUDIT_SQL = f"""
+WITH k AS (SELECT filename, 'yellow' AS service, md5({_Y_TEXT}) AS r FROM yellow_trips
+           UNION ALL SELECT filename, 'green', md5({_G_TEXT}) FROM green_trips),
+f AS (SELECT service, r, min(filename) AS first FROM k GROUP BY 1, 2)
+SELECT filename, k.service, count(*) AS rows_read, count(*) FILTER (WHERE filename = first) AS rows_inserted,
+       count(*) FILTER (WHERE filename <> first) AS rows_skipped
+FROM k JOIN f ON k.service = f.service AND k.r = f.r GROUP BY 1, 2
+"""
+
+PARTITION_DAY_COUNTS_SQL = f"""
+WITH k AS (SELECT filename, md5({_G_WTEXT}) AS w, lpep_pickup_datetime::DATE AS pickup_date FROM green_trips),
+f AS (SELECT w, min(filename) AS first FROM k GROUP BY 1)
+SELECT pickup_date, count(*) AS rows FROM k JOIN f ON k.w = f.w AND k.filename = f.first GROUP BY 1
+"""
+
+SCHEDULED_MONTH_LOAD_SQL = f"""
+WITH k AS (SELECT 'yellow' AS service, md5({_Y_TEXT}) AS unique_row_id, filename FROM yellow_trips
+           UNION ALL SELECT 'green', md5({_G_TEXT}), filename FROM green_trips),
+c AS (SELECT service, unique_row_id, filename, count(*) AS copies FROM k
+      WHERE regexp_extract(filename, '_tripdata_([0-9]{{4}}-[0-9]{{2}})', 1) BETWEEN '2019-01' AND '2020-12'
+      GROUP BY 1, 2, 3)
+SELECT service, unique_row_id, filename, copies FROM c
+QUALIFY row_number() OVER (PARTITION BY service, unique_row_id ORDER BY filename) = 1
+"""
+
+REFUND_ROWS_SQL = f"""
+WITH k AS (SELECT filename, line_no, fare_amount, md5({_Y_TEXT}) AS r, md5({_Y_WTEXT}) AS w FROM yellow_trips),
+fr AS (SELECT r, min(filename) AS f FROM k GROUP BY 1),
+fw AS (SELECT w, min(filename) AS f FROM k GROUP BY 1)
+SELECT k.filename, k.line_no, k.r AS unique_row_id, k.filename = fr.f AS inserted_rowstore,
+       k.filename = fw.f AS inserted_warehouse
+FROM k JOIN fr USING (r) JOIN fw USING (w) WHERE k.fare_amount < 0
+"""
+
+_Y_VALUES = ", ".join(T.YELLOW_LAYOUT)
+
+DUPLICATE_ROW_REPORT_SQL = f"""
+SELECT arg_min(filename, (filename, line_no)) AS first_filename, arg_min(line_no, (filename, line_no)) AS first_line_no,
+       count(*) AS copies, count(DISTINCT filename) AS files
+FROM yellow_trips GROUP BY {_Y_VALUES} HAVING count(*) >= 2
+"""
+
+LATE_ROW_REPORT_SQL = """
+WITH t AS (SELECT filename, tpep_pickup_datetime AS p FROM yellow_trips
+           UNION ALL SELECT filename, lpep_pickup_datetime FROM green_trips),
+m AS (SELECT filename, p, strptime(regexp_extract(filename, '_tripdata_([0-9]{4}-[0-9]{2})', 1) || '-01', '%Y-%m-%d') AS s FROM t)
+SELECT filename, count(*) AS rows, count(*) FILTER (WHERE p < s) AS earlier,
+       count(*) FILTER (WHERE p >= s + INTERVAL 1 MONTH) AS later, count(*) FILTER (WHERE p IS NULL) AS null_pickup
+FROM m GROUP BY 1
+"""
+
+CODE_VIOLATION_REPORT_SQL = """
+WITH v AS (
+  SELECT 'yellow' AS service, 'VendorID' AS column_name, VendorID::VARCHAR AS value FROM yellow_trips WHERE VendorID NOT BETWEEN 1 AND 2
+  UNION ALL SELECT 'yellow', 'RatecodeID', RatecodeID::VARCHAR FROM yellow_trips WHERE RatecodeID NOT BETWEEN 1 AND 6
+  UNION ALL SELECT 'yellow', 'payment_type', payment_type::VARCHAR FROM yellow_trips WHERE payment_type NOT BETWEEN 1 AND 6
+  UNION ALL SELECT 'yellow', 'store_and_fwd_flag', store_and_fwd_flag FROM yellow_trips WHERE store_and_fwd_flag NOT IN ('Y', 'N')
+  UNION ALL SELECT 'green', 'VendorID', VendorID::VARCHAR FROM green_trips WHERE VendorID NOT BETWEEN 1 AND 2
+  UNION ALL SELECT 'green', 'RatecodeID', RatecodeID::VARCHAR FROM green_trips WHERE RatecodeID NOT BETWEEN 1 AND 6
+  UNION ALL SELECT 'green', 'payment_type', payment_type::VARCHAR FROM green_trips WHERE payment_type NOT BETWEEN 1 AND 6
+  UNION ALL SELECT 'green', 'store_and_fwd_flag', store_and_fwd_flag FROM green_trips WHERE store_and_fwd_flag NOT IN ('Y', 'N')
+  UNION ALL SELECT 'green', 'trip_type', trip_type::VARCHAR FROM green_trips WHERE trip_type NOT BETWEEN 1 AND 2)
+SELECT service, column_name, value, count(*) AS rows FROM v GROUP BY 1, 2, 3
+"""
+
+ZONE_COVERAGE_SQL = """
+WITH z AS (SELECT LocationID::BIGINT AS location_id, count(*) AS lookup_rows FROM zones WHERE LocationID IS NOT NULL GROUP BY 1),
+u AS (SELECT PULocationID AS id, 1 AS pu, 0 AS dr FROM yellow_trips UNION ALL SELECT DOLocationID, 0, 1 FROM yellow_trips
+      UNION ALL SELECT PULocationID, 1, 0 FROM green_trips UNION ALL SELECT DOLocationID, 0, 1 FROM green_trips),
+t AS (SELECT id AS location_id, sum(pu) AS pickups, sum(dr) AS dropoffs FROM u WHERE id IS NOT NULL GROUP BY 1)
+SELECT location_id, coalesce(lookup_rows, 0) AS lookup_rows, coalesce(pickups, 0) AS pickups,
+       coalesce(dropoffs, 0) AS dropoffs
+FROM z FULL JOIN t USING (location_id)
+"""
+
+AVERAGE_FARE_BY_ZONE_SQL = """
+SELECT PULocationID, count(*) AS trips,
+       round(sum(fare_amount::DECIMAL(38,12)) / count(fare_amount)::DECIMAL(38,0), 2)::DOUBLE AS avg_fare
+FROM yellow_trips GROUP BY 1 ORDER BY avg_fare DESC NULLS LAST, PULocationID ASC NULLS LAST
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT * FROM yellow_trips QUALIFY row_number() OVER (PARTITION BY filename ORDER BY line_no) <= 100
+ORDER BY filename, line_no
+"""
+
+MONTHLY_FILE_SCAN_SQL = """
+SELECT * FROM yellow_trips WHERE regexp_matches(filename, '^yellow_tripdata_2019-01(_[0-9]+)?\\.csv$')
+"""
