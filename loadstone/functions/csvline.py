@@ -39,8 +39,12 @@ def well_formed(text: Column) -> Column:
 
 def raw_fields(text: Column) -> Column:
     """The fields of a well-formed line, quotes still in place; empty and
-    trailing empty fields are kept."""
-    return F.when(text == "", F.array(F.lit(""))).otherwise(F.split(text, _SEPARATOR, -1))
+    trailing empty fields are kept. Lines without quotes take the plain
+    one-character split."""
+    plain = F.instr(text, '"') == 0
+    return (F.when(text == "", F.array(F.lit("")))
+            .when(plain, F.split(text, ",", -1))
+            .otherwise(F.split(text, _SEPARATOR, -1)))
 
 
 def unquoted(fields: Column) -> Column:

@@ -37,19 +37,32 @@ def base_name(filename: Column) -> Column:
 
 def with_headers(lines: DataFrame) -> DataFrame:
     """Lines with ``text`` (carriage return removed), the file's ``header``
-    text and the file's ``service``."""
+    text, its column ``names`` (split once per file, on the header side of
+    the join) and the file's ``service``."""
     cleaned = lines.select("filename", "line_no", C.strip_cr(F.col("line")).alias("text"))
-    headers = cleaned.where(F.col("line_no") == 1).select("filename", F.col("text").alias("header"))
+    headers = cleaned.where(F.col("line_no") == 1).select(
+        "filename", F.col("text").alias("header"), header_names(F.col("text")).alias("names"))
     return cleaned.join(headers, "filename", "left").withColumn("service", T.service_of(F.col("filename")))
 
 
 def parsed(df: DataFrame, text: str = "text") -> DataFrame:
     """Adds ``ok`` (well-formed), ``vals`` (unquoted values) and ``quoted``
-    (per-field flags)."""
+    (per-field flags).
+
+    The parse is produced by a one-row generator, so it is evaluated once per
+    line: filters and projections above read its output, and the optimizer
+    cannot substitute the split back into each of their references."""
     t = F.col(text)
     raw = F.when(C.well_formed(t), C.raw_fields(t))
-    return df.select("*", C.well_formed(t).alias("ok"), C.unquoted(raw).alias("vals"),
-                     C.quoted_flags(raw).alias("quoted"))
+    parse = F.struct(C.well_formed(t).alias("ok"), C.unquoted(raw).alias("vals"), C.quoted_flags(raw).alias("quoted"))
+    return df.select("*", F.inline(F.array(parse)))
+
+
+def evaluate_once(df: DataFrame, keep: list[str], exprs: list[Column]) -> DataFrame:
+    """``df`` projected to ``keep`` plus ``exprs``, the expressions produced
+    by a one-row generator: columns read by several later checks are then
+    computed once per row instead of being substituted into each check."""
+    return df.select(*keep, F.inline(F.array(F.struct(*exprs))))
 
 
 def header_names(header: Column) -> Column:
@@ -66,13 +79,20 @@ def data_rows_by_name(lines: DataFrame, service: T.Service) -> DataFrame:
 def typed_by_name(lines: DataFrame, service: T.Service = T.YELLOW) -> DataFrame:
     """Rows typed by header name (the ``frame`` profile), bad rows left out.
 
-    Columns: ``filename, line_no`` and the service layout."""
-    rows = parsed(data_rows_by_name(lines, service)).withColumn("names", header_names(F.col("header")))
-    cols, checks = [], [F.col("ok"), F.size("vals") <= F.size("names")]
+    Columns: ``filename, line_no`` and the service layout. Each field's value
+    is projected once and then checked and cast, which keeps the generated
+    code of the scan stage small."""
+    rows = parsed(data_rows_by_name(lines, service))
+    values = []
     for c in service.layout:
         pos = F.array_position(F.col("names"), F.lit(c)).cast("int")
         v = F.when(pos > 0, C.at(F.col("vals"), pos))
-        v = F.when(~v.isin("", "NA"), v)
+        values.append(F.when(~v.isin("", "NA"), v).alias(c))
+    fields = evaluate_once(rows, ["filename", "line_no"],
+                           [F.col("ok").alias("ok"), (F.size("vals") <= F.size("names")).alias("fits"), *values])
+    cols, checks = [], [F.col("ok"), F.col("fits")]
+    for c in service.layout:
+        v = F.col(c)
         if c in T.ID_COLUMNS or c in T.SMALL_INT_COLUMNS:
             checks.append(v.isNull() | C.fits_integer(v, "bigint", zero_fraction=True))
             cols.append(C.as_integer(v, "bigint", zero_fraction=True).alias(c))
@@ -85,7 +105,7 @@ def typed_by_name(lines: DataFrame, service: T.Service = T.YELLOW) -> DataFrame:
             checks.append(v.isNull() | C.fits_number(v))
             cols.append(v.try_cast("double").alias(c))
     good = F.coalesce(_all(checks), F.lit(False))
-    return rows.where(good).select("filename", "line_no", *cols)
+    return fields.where(good).select("filename", "line_no", *cols)
 
 
 def _all(conds: list[Column]) -> Column:
@@ -117,13 +137,22 @@ def _field_ok(kind: str, v: Column, quoted: Column) -> Column:
     return null | C.fits_number(v)
 
 
+def _positional(h: DataFrame, width: int) -> DataFrame:
+    """Adds ``v1..vN`` (values) and ``q1..qN`` (quoted flags) by position."""
+    keep = [c for c in h.columns]
+    return evaluate_once(h, keep, [C.at(F.col("vals"), i).alias(f"v{i}") for i in range(1, width + 1)]
+                         + [C.at(F.col("quoted"), i).alias(f"q{i}") for i in range(1, width + 1)])
+
+
 def strict_checks(lines: DataFrame) -> DataFrame:
     """Every data row (each line after line 1) of every file, with
     ``reason``: null for a good row, else a short label of the first
     failure (``malformed``, ``field_count``, ``bad_time``,
     ``bad_integer``, ``bad_number``)."""
     h = parsed(with_headers(lines).where(F.col("line_no") > 1))
-    h = h.withColumn("n_header", F.size(C.raw_fields(F.col("header"))))
+    h = h.withColumn("n_header", F.size("names"))
+    width = max(len(s.layout) for s in T.SERVICES.values())
+    h = _positional(h, width)
     reasons = {}
     for s in T.SERVICES.values():
         r = F.when(~F.col("ok"), F.lit("malformed")).when(
@@ -132,7 +161,7 @@ def strict_checks(lines: DataFrame) -> DataFrame:
             kind = _rowstore_kind(c)
             if kind == "text":
                 continue
-            ok = _field_ok(kind, C.at(F.col("vals"), i), C.at(F.col("quoted"), i))
+            ok = _field_ok(kind, F.col(f"v{i}"), F.col(f"q{i}"))
             r = r.when(~F.coalesce(ok, F.lit(False)), F.lit(f"bad_{kind}"))
         reasons[s.name] = r
     reason = F.when(F.col("service") == "yellow", reasons["yellow"]).when(
@@ -165,8 +194,8 @@ def strict_rowstore_rows(lines: DataFrame, service: T.Service) -> DataFrame:
     good = checks.join(bad_files.select("filename"), "filename", "left_anti")
     cols = []
     for i, c in enumerate(service.layout, start=1):
-        v = C.at(F.col("vals"), i)
-        null = ~C.at(F.col("quoted"), i) & (v == "")
+        v = F.col(f"v{i}")
+        null = ~F.col(f"q{i}") & (v == "")
         v = F.when(~null, v)
         t = T.rowstore_type(c)
         cols.append((v if t == "string" else v.try_cast(t)).alias(c))
@@ -179,13 +208,18 @@ def external_rows(lines: DataFrame, service: T.Service = T.YELLOW) -> tuple[Data
     ``(rows of error-free files, failed files with their first bad line)``."""
     h = parsed(with_headers(lines.where(F.col("filename").startswith(service.name + "_")))
                .where(F.col("line_no") > 1))
-    h = h.withColumn("n_header", F.size(C.raw_fields(F.col("header"))))
-    checks = [F.col("ok"), F.size("vals") >= F.col("n_header")]
-    cols = []
+    h = h.withColumn("n_header", F.size("names"))
+    values = []
     for i, c in enumerate(service.layout, start=1):
         raw = C.at(F.col("vals"), i)
         null = ~C.at(F.col("quoted"), i) & (raw == "")
-        v = F.when(~null, raw)
+        values.append(F.when(~null, raw).alias(c))
+    h = evaluate_once(h, ["filename", "line_no"],
+                      [F.col("ok").alias("ok"), (F.size("vals") >= F.col("n_header")).alias("fits"), *values])
+    checks = [F.col("ok"), F.col("fits")]
+    cols = []
+    for c in service.layout:
+        v = F.col(c)
         t = T.warehouse_type(c)
         if t == "string":
             cols.append(v.alias(c))
