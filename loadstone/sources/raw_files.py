@@ -79,17 +79,14 @@ def data_rows_by_name(lines: DataFrame, service: T.Service) -> DataFrame:
 def typed_by_name(lines: DataFrame, service: T.Service = T.YELLOW) -> DataFrame:
     """Rows typed by header name (the ``frame`` profile), bad rows left out.
 
-    Columns: ``filename, line_no`` and the service layout. Each field's value
-    is projected once and then checked and cast, which keeps the generated
-    code of the scan stage small."""
+    Columns: ``filename, line_no`` and the service layout."""
     rows = parsed(data_rows_by_name(lines, service))
     values = []
     for c in service.layout:
         pos = F.array_position(F.col("names"), F.lit(c)).cast("int")
         v = F.when(pos > 0, C.at(F.col("vals"), pos))
         values.append(F.when(~v.isin("", "NA"), v).alias(c))
-    fields = evaluate_once(rows, ["filename", "line_no"],
-                           [F.col("ok").alias("ok"), (F.size("vals") <= F.size("names")).alias("fits"), *values])
+    fields = rows.select("filename", "line_no", "ok", (F.size("vals") <= F.size("names")).alias("fits"), *values)
     cols, checks = [], [F.col("ok"), F.col("fits")]
     for c in service.layout:
         v = F.col(c)
