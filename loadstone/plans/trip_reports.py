@@ -19,7 +19,6 @@ from loadstone import workspace
 from loadstone.functions import keytext as K
 from loadstone.operators import ordered_load
 from loadstone.operators.aggregate import exact_mean_by, rank_desc
-from loadstone.plans import trip_loads as L
 from loadstone.sources import trips as T
 from loadstone.sources.tables import read_table
 

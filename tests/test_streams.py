@@ -1,7 +1,5 @@
 """Streaming ingest: stopping and restarting, and replayed batches."""
 
-import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 

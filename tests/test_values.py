@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadstone.functions import csvline as C
-from loadstone.functions import jsontext as J
 from loadstone.operators.aggregate import exact_mean_by
 from loadstone.plans import catalogue
 
