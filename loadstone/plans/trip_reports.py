@@ -423,7 +423,7 @@ SELECT filename, line_no, {_Y_TEXT} AS key_text, md5({_Y_TEXT}) AS unique_row_id
 """
 
 FINGERPRINT_BINARY_SQL = f"""
-SELECT filename, line_no, {_G_WTEXT} AS key_text, md5({_G_WTEXT}) AS unique_row_id FROM green_trips
+SELECT filename, line_no, {_G_WTEXT} AS key_text, unhex(md5({_G_WTEXT})) AS unique_row_id FROM green_trips
 """
 
 MERGE_INSERT_ONLY_SQL = f"""
