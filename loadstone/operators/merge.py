@@ -52,15 +52,18 @@ def insert_only_merge(
     key: str,
     day_col: str | None = None,
     probe: str | None = None,
+    probe_source: DataFrame | None = None,
 ) -> None:
     """Merge ``source`` into the catalog table ``target_table``.
 
     ``day_col`` is the target's partition column and ``probe`` a source
     column holding, for each row, the day under which a matching target row
-    is stored (null rows probe the null partition).
+    is stored (null rows probe the null partition). ``probe_source``, when
+    given, is a cheaper frame whose probe days include those of ``source``
+    (such as the staged rows ``source`` was selected from).
     """
     spark = source.sparkSession
     with tables.single_writer(target_table):
-        days = probe_days(source, probe) if (day_col and probe) else None
+        days = probe_days(probe_source if probe_source is not None else source, probe) if (day_col and probe) else None
         keys = target_keys(spark.table(target_table), key, day_col, days)
         tables.append(new_rows(source, keys, key), target_table, partition_by=day_col)

@@ -161,3 +161,83 @@ def extractive_model(messages: list[dict]) -> str:
     if best is None:
         return "The provided context does not contain the answer."
     return best
+
+
+# ---------------------------------------------------------------- approximate
+
+# Upper bound on the number of clusters, which bounds the broadcast centroids.
+MAX_CLUSTERS = 4096
+
+
+def _probe(centers: np.ndarray, sizes: np.ndarray, probes: int, k: int):
+    """A mapInPandas function choosing, per question, the clusters to
+    search: its ``probes`` nearest centroids, extended until they hold at
+    least ``k`` segments."""
+    cn = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-30)
+
+    def choose(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            q = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
+            order = np.argsort(-(q @ cn.T), axis=1, kind="stable")
+            held = np.cumsum(sizes[order], axis=1)
+            before = held - sizes[order]
+            take = (np.arange(order.shape[1])[None, :] < probes) | (before < k)
+            rows, cols = np.nonzero(take)
+            yield pd.DataFrame({"question_id": pdf["question_id"].to_numpy()[rows],
+                                "cluster": order[rows, cols].astype(np.int32)})
+
+    return choose
+
+
+def cosine(a: Column, b: Column) -> Column:
+    """Cosine similarity of two float arrays of equal length."""
+    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda s, x: s + x)
+    na = F.sqrt(F.aggregate(F.transform(a, lambda x: x.cast("double") * x.cast("double")), F.lit(0.0), lambda s, x: s + x))
+    nb = F.sqrt(F.aggregate(F.transform(b, lambda x: x.cast("double") * x.cast("double")), F.lit(0.0), lambda s, x: s + x))
+    return dot / (na * nb)
+
+
+def approx_top_k(store: DataFrame, questions: DataFrame, k: int = 3, clusters: int | None = None,
+                 probe_fraction: float = 0.4, min_probes: int = 2, seed: int = 7) -> DataFrame:
+    """Approximate top-k by an inverted-file index.
+
+    Segments are clustered with k-means under cosine distance
+    (about sqrt(n) clusters, at most :data:`MAX_CLUSTERS`); each question
+    searches its nearest ``probe_fraction`` of the clusters (at least
+    ``min_probes``, and enough clusters to hold ``k`` segments), and the
+    candidates are scored exactly. Work per question is a fraction of the
+    store instead of all of it. Returns ``question_id, rank, article_id,
+    score`` like :func:`top_k`."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    spark = store.sparkSession
+    workspace.ship_package(spark)
+    n = store.count()
+    if n == 0:
+        return spark.createDataFrame([], "question_id bigint, rank int, article_id bigint, score double")
+    c = clusters or max(1, int(round(math.sqrt(n))))
+    c = max(1, min(c, MAX_CLUSTERS, n))
+    feats = store.select("article_id", "embedding", array_to_vector("embedding").alias("features"))
+    if c > 1:
+        model = KMeans(k=c, seed=seed, distanceMeasure="cosine", maxIter=20).fit(feats)
+        centers = np.array([np.asarray(x) for x in model.clusterCenters()], dtype=np.float64)
+        assigned = model.transform(feats).select("article_id", "embedding",
+                                                 F.col("prediction").cast("int").alias("cluster"))
+    else:
+        centers = np.ones((1, len(store.first()["embedding"])), dtype=np.float64)
+        assigned = feats.select("article_id", "embedding", F.lit(0).alias("cluster"))
+    c = len(centers)
+    counts = dict(assigned.groupBy("cluster").count().collect())
+    sizes = np.array([counts.get(i, 0) for i in range(c)], dtype=np.int64)
+    probes = max(min_probes, int(math.ceil(probe_fraction * c)))
+    chosen = questions.select("question_id", "embedding").mapInPandas(
+        _probe(centers, sizes, probes, k), "question_id bigint, cluster int")
+    q = chosen.join(questions.select("question_id", F.col("embedding").alias("q")), "question_id")
+    pairs = q.join(assigned, "cluster")
+    scored = pairs.select("question_id", "article_id", F.round(cosine(F.col("q"), F.col("embedding")), 6).alias("score"))
+    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("article_id").asc())
+    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("question_id", F.col("rank").cast("int").alias("rank"), "article_id", "score")

@@ -170,3 +170,10 @@ def corpus_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     right = a.select(F.col("article_id").alias("duplicate_of"), F.col("text").alias("first_text"))
     return left.join(right, "duplicate_of").where(F.col("text") == F.col("first_text")).select(
         "article_id", "duplicate_of")
+
+
+def retrieve_top_k_approx(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
+    """Approximately the three stored articles closest to every question,
+    searching only the clusters of the store nearest to it."""
+    store, q = _store_and_questions(spark, tables_dir)
+    return RT.approx_top_k(store, q, k)

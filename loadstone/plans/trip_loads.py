@@ -101,8 +101,9 @@ def keyed(rows: DataFrame, target: TripTarget) -> DataFrame:
     return base.select(*cols)
 
 
-def _merge_staged(spark: SparkSession, staged: DataFrame, target: TripTarget) -> None:
-    merge.insert_only_merge(staged, target.table, KEY, day_col=target.day_col, probe=PROBE)
+def _merge_staged(spark: SparkSession, rows: DataFrame, target: TripTarget,
+                  staged: DataFrame | None = None) -> None:
+    merge.insert_only_merge(rows, target.table, KEY, day_col=target.day_col, probe=PROBE, probe_source=staged)
 
 
 def stage(spark: SparkSession, keyed_rows: DataFrame, staging_table: str) -> DataFrame:
@@ -140,7 +141,7 @@ def load_keyed(spark: SparkSession, keyed_rows: DataFrame, target: TripTarget, s
     if file_table:
         keep_per_file(spark, staged, file_table)
     winners = ordered_load.first_file_rows(staged, KEY)
-    _merge_staged(spark, winners, target)
+    _merge_staged(spark, winners, target, staged)
 
 
 def keep_per_file(spark: SparkSession, staged: DataFrame, file_table: str) -> None:

@@ -489,3 +489,24 @@ RAW_CASES = [
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_raw_files_match_brute_force(spark, request, folder, name, job, expected):
     check(spark, request, folder, job, expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_retrieve_top_k_approx_recall(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    exact = list(exp_top_k(d))
+    third = {}
+    for q, _, _, s in exact:
+        third[q] = min(third.get(q, 9.0), s)
+    got = retrieval.retrieve_top_k_approx(spark, d).collect()
+    by_q = defaultdict(list)
+    for r in got:
+        by_q[r.question_id].append(r)
+    store_size = sum(1 for r in table(d, "kb_articles") if r["text"] and embed(r["text"]) is not None)
+    assert set(by_q) == set(third)
+    matched = 0
+    for q, lst in by_q.items():
+        assert len(lst) == min(3, store_size)
+        assert len({r.article_id for r in lst}) == len(lst)
+        matched += sum(1 for r in lst if r.score >= third[q] - 1e-9)
+    assert matched >= 0.9 * len(exact)
