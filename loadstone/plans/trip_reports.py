@@ -107,15 +107,22 @@ def duplicate_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lost_update_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows an ordered load skips although the table holds none of their
-    trip values for the key (a restated tip, a refund under the same key)."""
+    trip values for the key (a restated tip, a refund under the same key).
+
+    Per key and trip-value tuple, the earliest file holding the tuple is a
+    partial minimum; the key's kept file is the least of those. A tuple is
+    held by the table exactly when its earliest file is the kept file, so
+    every row of a tuple whose earliest file is later is a lost update. Only
+    those tuples are joined back to the rows."""
     s = T.YELLOW
     rows = _yellow(spark, tables_dir).select("filename", "line_no", T.rowstore_key(s).alias(KEY),
                                              _trip_tuple(s).alias("t"))
-    r = ordered_load.with_kept_file(rows, KEY)
-    held = r.where(F.col("filename") == F.col("kept_filename")).select(KEY, "t").distinct()
-    skipped = r.where(F.col("filename") != F.col("kept_filename"))
-    cond = (skipped[KEY] == held[KEY]) & skipped["t"].eqNullSafe(held["t"])
-    return skipped.join(held, cond, "left_anti").select("filename", "line_no", KEY, "kept_filename")
+    per_tuple = rows.groupBy(KEY, "t").agg(F.min("filename").alias("tuple_first"))
+    per_key = per_tuple.groupBy(KEY).agg(F.min("tuple_first").alias("kept_filename"))
+    lost = per_tuple.join(per_key, KEY).where(F.col("tuple_first") != F.col("kept_filename")).select(
+        F.col(KEY).alias("_k"), F.col("t").alias("_t"), "kept_filename")
+    cond = (rows[KEY] == lost["_k"]) & rows["t"].eqNullSafe(lost["_t"])
+    return rows.join(lost, cond).select("filename", "line_no", KEY, "kept_filename")
 
 
 def refund_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,9 +240,14 @@ DOCUMENTED_CODES = {
 
 
 def code_violation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Values outside the documented codes, per service, column and value."""
+    """Values outside the documented codes, per service, column and value.
+
+    Each trip table is read once: every row is unpivoted into one
+    ``(column, value)`` cell per checked column that breaks its code, and the
+    cells are counted with a partial aggregate."""
     parts = []
     for rows, s in ((_yellow(spark, tables_dir), T.YELLOW), (_green(spark, tables_dir), T.GREEN)):
+        cells = []
         for col, rule in DOCUMENTED_CODES.items():
             if col not in s.layout:
                 continue
@@ -244,21 +256,26 @@ def code_violation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                 bad = c.isNotNull() & ~c.between(rule[0], rule[1])
             else:
                 bad = c.isNotNull() & ~c.isin(*rule)
-            parts.append(rows.where(bad).select(
-                F.lit(s.name).alias("service"), F.lit(col).alias("column_name"),
-                c.cast("string").alias("value")))
-    unioned = reduce(DataFrame.unionByName, parts)
-    return unioned.groupBy("service", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+            cells.append(F.struct(F.lit(col).alias("column_name"), c.cast("string").alias("value"),
+                                  bad.alias("bad")))
+        exploded = rows.select(F.inline(F.array(*cells))).where(F.col("bad"))
+        parts.append(exploded.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(s.name).alias("service"), "column_name", "value", "rows"))
+    return parts[0].unionByName(parts[1])
 
 
 def zone_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per zone id: lookup rows, pickups and drop-offs of both services."""
+    """Per zone id: lookup rows, pickups and drop-offs of both services.
+
+    Each trip table is read once and unpivoted into pickup and drop-off
+    uses; counts are combined per task before the shuffle."""
     zones = read_table(spark, tables_dir, "zones").where(F.col("LocationID").isNotNull()).groupBy(
         F.col("LocationID").cast("bigint").alias("location_id")).agg(F.count(F.lit(1)).alias("lookup_rows"))
     uses = []
     for rows in (_yellow(spark, tables_dir), _green(spark, tables_dir)):
-        uses.append(rows.select(F.col("PULocationID").alias("location_id"), F.lit(1).alias("pu"), F.lit(0).alias("do")))
-        uses.append(rows.select(F.col("DOLocationID").alias("location_id"), F.lit(0).alias("pu"), F.lit(1).alias("do")))
+        uses.append(rows.select(F.inline(F.array(
+            F.struct(F.col("PULocationID").alias("location_id"), F.lit(1).alias("pu"), F.lit(0).alias("do")),
+            F.struct(F.col("DOLocationID").alias("location_id"), F.lit(0).alias("pu"), F.lit(1).alias("do"))))))
     trips = reduce(DataFrame.unionByName, uses).where(F.col("location_id").isNotNull()).groupBy("location_id").agg(
         F.sum("pu").cast("bigint").alias("pickups"), F.sum("do").cast("bigint").alias("dropoffs"))
     out = zones.join(trips, "location_id", "full")

@@ -510,3 +510,65 @@ def test_retrieve_top_k_approx_recall(spark, request, folder):
         assert len({r.article_id for r in lst}) == len(lst)
         matched += sum(1 for r in lst if r.score >= third[q] - 1e-9)
     assert matched >= 0.9 * len(exact)
+
+
+def key_text(r, pickup="tpep_pickup_datetime", dropoff="tpep_dropoff_datetime"):
+    def num(x):
+        if x is None:
+            return ""
+        if x == 0:
+            return "0"
+        s = repr(x)
+        return s[:-2] if s.endswith(".0") else s
+
+    def ts(x):
+        if x is None:
+            return ""
+        s = x.strftime("%Y-%m-%d %H:%M:%S")
+        return s + ("." + f"{x.microsecond:06d}".rstrip("0") if x.microsecond else "")
+
+    def i(x):
+        return "" if x is None else str(x)
+
+    return (i(r["VendorID"]) + ts(r[pickup]) + ts(r[dropoff]) + i(r["PULocationID"]) + i(r["DOLocationID"])
+            + num(r["fare_amount"]) + num(r["trip_distance"]))
+
+
+def yellow_keyed(d):
+    from loadstone.sources import trips as T
+    out = []
+    for r in table(d, "yellow_trips"):
+        k = hashlib.md5(key_text(r).encode()).hexdigest()
+        t = tuple(0.0 if isinstance(r[c], float) and r[c] == 0 else r[c] for c in T.YELLOW_LAYOUT)
+        out.append((r["filename"], r["line_no"], k, t))
+    return out
+
+
+def exp_collisions(d):
+    from loadstone.sources import trips as T
+    idx = [T.YELLOW_LAYOUT.index(c) for c in ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime",
+                                              "PULocationID", "DOLocationID", "fare_amount", "trip_distance")]
+    by_key = defaultdict(list)
+    for _, _, k, t in yellow_keyed(d):
+        by_key[k].append(t)
+    for k, ts in by_key.items():
+        variants = set(ts)
+        if len(variants) > 1:
+            yield k, len(ts), len(variants), len({tuple(t[i] for i in idx) for t in variants}) > 1
+
+
+def exp_lost(d):
+    rows_ = yellow_keyed(d)
+    kept = {}
+    for f, _, k, _ in rows_:
+        kept[k] = min(kept.get(k, f), f)
+    held = {(k, t) for f, _, k, t in rows_ if f == kept[k]}
+    for f, n, k, t in rows_:
+        if f != kept[k] and (k, t) not in held:
+            yield f, n, k, kept[k]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_key_reports(spark, request, folder):
+    check(spark, request, folder, trip_reports.key_collision_report, exp_collisions)
+    check(spark, request, folder, trip_reports.lost_update_report, exp_lost)
