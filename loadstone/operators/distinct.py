@@ -1,0 +1,36 @@
+"""Distinct counts per group: a sketch for large groups, exact for small ones.
+
+HyperLogLog++ with relative standard deviation ``rsd`` keeps large counts
+well within a few percent, but at a handful of values one register
+collision is already a large relative error. So groups whose estimate is
+below ``exact_below`` are counted exactly in a second pass: only their rows
+are read, each task first reduces them to distinct values, and the shuffle
+carries at most ``exact_below`` values per small group. The list of small
+groups is broadcast; callers use it only for groups whose number is bounded
+(calendar days, table columns).
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def distinct_counts(cells: DataFrame, keys: list[str], value: str, rsd: float = 0.01,
+                    exact_below: int = 2000, rows_col: str | None = None) -> DataFrame:
+    """Per group of ``keys``: ``non_null`` (rows with a value), ``distinct``
+    and, when ``rows_col`` is given, the group's row count under that name."""
+    aggs = [F.count(value).alias("non_null"), F.approx_count_distinct(value, rsd).alias("estimate")]
+    if rows_col:
+        aggs.append(F.count(F.lit(1)).alias(rows_col))
+    est = cells.groupBy(*keys).agg(*aggs)
+    small = est.where(F.col("estimate") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+    cond = reduce(lambda a, b: a & b, [cells[k].eqNullSafe(small[f"_s_{k}"]) for k in keys])
+    few = cells.where(F.col(value).isNotNull()).join(F.broadcast(small), cond, "left_semi")
+    exact = few.select(*keys, value).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("exact"))
+    cond2 = reduce(lambda a, b: a & b, [est[k].eqNullSafe(exact[k]) for k in keys])
+    out = est.join(exact, cond2, "left")
+    cols = [est[k] for k in keys] + ([F.col(rows_col)] if rows_col else [])
+    return out.select(*cols, "non_null", F.coalesce("exact", "estimate").alias("distinct"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from loadstone import workspace
 from loadstone.functions import keytext as K
 from loadstone.operators import ordered_load
+from loadstone.operators.distinct import distinct_counts
 from loadstone.operators.aggregate import exact_mean_by, rank_desc
 from loadstone.sources import trips as T
 from loadstone.sources.tables import read_table
@@ -310,12 +311,13 @@ def fare_quantiles_by_month_approx(spark: SparkSession, tables_dir: str, accurac
 def distinct_keys_per_day_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Rows and estimated distinct rowstore keys per pickup day.
 
-    HyperLogLog++ with relative standard deviation ``rsd``; 1% keeps every
-    estimate within 5% with overwhelming probability."""
+    HyperLogLog++ with relative standard deviation ``rsd`` (1% keeps large
+    estimates within 5% with overwhelming probability); days with few keys
+    are counted exactly (see :mod:`loadstone.operators.distinct`)."""
     rows = _yellow(spark, tables_dir).select(
         F.col("tpep_pickup_datetime").cast("date").alias("pickup_date"), T.rowstore_key(T.YELLOW).alias(KEY))
-    return rows.groupBy("pickup_date").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(KEY, rsd).alias("distinct_keys_estimate"))
+    counts = distinct_counts(rows, ["pickup_date"], KEY, rsd, rows_col="rows")
+    return counts.select("pickup_date", "rows", F.col("distinct").alias("distinct_keys_estimate"))
 
 
 def column_profile_rows(df: DataFrame) -> DataFrame:
@@ -343,9 +345,9 @@ def column_distinct_estimates(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
     Each row is unpivoted into one ``(column, value hash)`` pair per column,
     and one HyperLogLog++ sketch per column combines the hashes in each task
-    before the shuffle. Values are hashed by value, so negative zero counts
-    as zero; two distinct values share a 64-bit hash too rarely to move the
-    estimate."""
+    before the shuffle; columns with few values are counted exactly. Values
+    are hashed by value, so negative zero counts as zero; two distinct values
+    share a 64-bit hash too rarely to move the estimate."""
     pairs = []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
@@ -353,13 +355,12 @@ def column_distinct_estimates(df: DataFrame, rsd: float = 0.01) -> DataFrame:
             c = F.when(c == 0, F.lit(0.0)).otherwise(c)
         pairs.append(F.struct(F.lit(i).alias("i"), F.when(c.isNotNull(), F.xxhash64(c)).alias("h")))
     cells = df.select(F.inline(F.array(*pairs)))
-    per_col = cells.groupBy("i").agg(F.count("h").alias("non_null"),
-                                     F.approx_count_distinct("h", rsd).alias("distinct_estimate"))
+    per_col = distinct_counts(cells, ["i"], "h", rsd)
     names = df.sparkSession.createDataFrame(
         [(i, f.name) for i, f in enumerate(df.schema.fields)], "i int, column_name string")
     return names.join(F.broadcast(per_col), "i", "left").select(
         "column_name", F.coalesce("non_null", F.lit(0)).alias("non_null"),
-        F.coalesce("distinct_estimate", F.lit(0)).alias("distinct_estimate"))
+        F.coalesce("distinct", F.lit(0)).alias("distinct_estimate"))
 
 
 def column_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

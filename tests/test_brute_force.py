@@ -572,3 +572,59 @@ def exp_lost(d):
 def test_key_reports(spark, request, folder):
     check(spark, request, folder, trip_reports.key_collision_report, exp_collisions)
     check(spark, request, folder, trip_reports.lost_update_report, exp_lost)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_column_distinct_estimates_within_five_percent(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    data = pq.read_table(os.path.join(d, "yellow_trips.parquet")).to_pydict()
+    got = {r.column_name: (r.non_null, r.distinct_estimate) for r in trip_reports.column_profile_approx(spark, d).collect()}
+    for c, values in data.items():
+        vals = [0.0 if isinstance(v, float) and v == 0 else v for v in values if v is not None]
+        exact = len(set(vals))
+        assert got[c][0] == len(vals)
+        assert abs(got[c][1] - exact) <= 0.05 * exact, c
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_distinct_keys_per_day_within_five_percent(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    days = defaultdict(list)
+    for r in table(d, "yellow_trips"):
+        day = r["tpep_pickup_datetime"].date() if r["tpep_pickup_datetime"] else None
+        days[day].append(hashlib.md5(key_text(r).encode()).hexdigest())
+    got = {r.pickup_date: (r.rows, r.distinct_keys_estimate) for r in trip_reports.distinct_keys_per_day_approx(spark, d).collect()}
+    assert set(got) == set(days)
+    for day, keys in days.items():
+        exact = len(set(keys))
+        assert got[day][0] == len(keys)
+        assert abs(got[day][1] - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_fare_quantiles_within_one_percent_of_rank(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    months = defaultdict(list)
+    for r in table(d, "yellow_trips"):
+        if r["fare_amount"] is not None:
+            months[re.search(r"_tripdata_([0-9]{4}-[0-9]{2})", r["filename"]).group(1)].append(r["fare_amount"])
+    got = {r.month: r for r in trip_reports.fare_quantiles_by_month_approx(spark, d).collect()}
+    for m, fares in months.items():
+        fares.sort()
+        n = len(fares)
+        assert got[m].fares == n
+        for q, v in ((0.5, got[m].p50), (0.95, got[m].p95)):
+            target = math.ceil(q * n)
+            lo = fares.index(v) + 1
+            hi = n - fares[::-1].index(v)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_raw_landing(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    expected = []
+    for f, lines in files_of(d).items():
+        header = lines[0][1]
+        expected += [(f, t) for n, t in lines if n > 1 and t != header]
+    assert same_rows(rows(raw_files.raw_landing(spark, d)), expected)
