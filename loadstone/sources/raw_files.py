@@ -79,17 +79,19 @@ def data_rows_by_name(lines: DataFrame, service: T.Service) -> DataFrame:
 def typed_by_name(lines: DataFrame, service: T.Service = T.YELLOW) -> DataFrame:
     """Rows typed by header name (the ``frame`` profile), bad rows left out.
 
-    Columns: ``filename, line_no`` and the service layout."""
+    Columns: ``filename, line_no`` and the service layout. Where each layout
+    column sits in a file's header is worked out once per file; each row's
+    values are then put in layout order by one array transform, and each
+    column reads its value at a fixed index."""
     rows = parsed(data_rows_by_name(lines, service))
-    values = []
-    for c in service.layout:
-        pos = F.array_position(F.col("names"), F.lit(c)).cast("int")
-        v = F.when(pos > 0, C.at(F.col("vals"), pos))
-        values.append(F.when(~v.isin("", "NA"), v).alias(c))
-    fields = rows.select("filename", "line_no", "ok", (F.size("vals") <= F.size("names")).alias("fits"), *values)
+    positions = F.array(*[F.array_position(F.col("names"), F.lit(c)).cast("int") for c in service.layout])
+    ordered = F.transform(positions, lambda p: F.when(p > 0, F.try_element_at(F.col("vals"), p)))
+    fields = rows.select("filename", "line_no", "ok", (F.size("vals") <= F.size("names")).alias("fits"),
+                         ordered.alias("ordered"))
     cols, checks = [], [F.col("ok"), F.col("fits")]
-    for c in service.layout:
-        v = F.col(c)
+    for i, c in enumerate(service.layout):
+        raw = F.col("ordered")[i]
+        v = F.when(~raw.isin("", "NA"), raw)
         if c in T.ID_COLUMNS or c in T.SMALL_INT_COLUMNS:
             checks.append(v.isNull() | C.fits_integer(v, "bigint", zero_fraction=True))
             cols.append(C.as_integer(v, "bigint", zero_fraction=True).alias(c))
