@@ -628,3 +628,78 @@ def test_raw_landing(spark, request, folder):
         header = lines[0][1]
         expected += [(f, t) for n, t in lines if n > 1 and t != header]
     assert same_rows(rows(raw_files.raw_landing(spark, d)), expected)
+
+
+def exp_category(d):
+    from decimal import ROUND_HALF_UP, Decimal
+    groups = {}
+    for _, _, p in products(d):
+        cat = "N/A" if "category" not in p else text_of(p["category"])
+        g = groups.setdefault(cat, [Decimal(0), 0])
+        v = price_of(p)
+        if v is not None:
+            g[0] += Decimal(repr(v))
+            g[1] += 1
+    out = [(c, float((s / n).quantize(Decimal("0.01"), ROUND_HALF_UP)) if n else None) for c, (s, n) in groups.items()]
+    return sorted(out, key=lambda r: (r[1] is None, -(r[1] or 0), r[0] is None, r[0] or ""))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_category_average_in_order(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert rows(catalogue.category_average_price(spark, d)) == [tuple(norm(x) for x in r) for r in exp_category(d)]
+
+
+def exp_external(d):
+    import datetime as dt
+    from decimal import Decimal, InvalidOperation
+
+    from loadstone.sources import trips as T
+    for f, lines in files_of(d).items():
+        if not f.startswith("yellow_"):
+            continue
+        header = split_fields(lines[0][1])
+        out, failed = [], False
+        for n, t in lines:
+            if n == 1:
+                continue
+            fs = split_fields(t)
+            if fs is None or len(fs) < len(header):
+                failed = True
+                break
+            row = []
+            for c, (v, q) in zip(T.YELLOW_LAYOUT, fs):
+                if not q and v == "":
+                    row.append(None)
+                    continue
+                kind = T.warehouse_type(c)
+                if kind == "string":
+                    row.append(v)
+                elif kind == "timestamp":
+                    if not valid_time(v):
+                        failed = True
+                        break
+                    row.append(dt.datetime.strptime(v[:19], "%Y-%m-%d %H:%M:%S"))
+                elif kind == "bigint":
+                    if not re.match(r"^[+-]?[0-9]+$", v):
+                        failed = True
+                        break
+                    row.append(int(v))
+                else:
+                    try:
+                        row.append(Decimal(v).quantize(Decimal("0.000000001")) if NUMERIC_TEXT.match(v) else None)
+                    except InvalidOperation:
+                        row.append(None)
+                    if row[-1] is None:
+                        failed = True
+                        break
+            if failed:
+                break
+            out.append((f, n, *row))
+        if not failed:
+            yield from out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_external_table(spark, request, folder):
+    check(spark, request, folder, raw_files.csv_external_table, exp_external)
