@@ -17,10 +17,18 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder configured as ``spark.checkpoint.dir``."""
+    """The shared folder configured as ``spark.checkpoint.dir``.
+
+    A session running in local mode without the setting gets a new folder
+    of its own (one machine, so local storage is shared by every task); any
+    other session must name a shared folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loadstone-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "
