@@ -202,3 +202,24 @@ def backfill_months(spark: SparkSession, tables_dir: str, first: str = "2019-01"
     target = TripTarget(f"{db}.yellow_trips", T.YELLOW, "rowstore")
     backfill(spark, rows, target, f"{db}.yellow_staging")
     return read_target(spark, target)
+
+
+# Order in which a monthly trigger loads the services.
+TRIGGER_ORDER = ("green", "yellow")
+
+
+def run_trigger(spark: SparkSession, month: str, rows: dict[str, DataFrame], targets: dict[str, TripTarget],
+                staging: dict[str, str]) -> None:
+    """One monthly trigger: load the month's own files (``yyyy-mm``, pieces
+    in file-name order) of each service, green first, each file as one run
+    into its service's target. Runs of one target never overlap; running a
+    trigger again inserts nothing."""
+    for name in TRIGGER_ORDER:
+        if name not in rows:
+            continue
+        target = targets[name]
+        year, mon = (int(x) for x in month.split("-"))
+        chosen = T.monthly_file_scan(rows[name], name, year, mon)
+        files = [r[0] for r in chosen.select("filename").distinct().orderBy("filename").collect()]
+        for f in files:
+            load_file(spark, chosen.where(F.col("filename") == f), target, staging[name])

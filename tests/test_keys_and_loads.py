@@ -140,3 +140,13 @@ def test_md5_matches_python(spark):
     for (h, b), s in zip(got, texts):
         assert h == hashlib.md5(s.encode()).hexdigest()
         assert bytes(b) == hashlib.md5(s.encode()).digest()
+
+
+def test_monthly_triggers_equal_backfill(spark):
+    df = spark.createDataFrame(yellow_rows(), YELLOW_SCHEMA)
+    db, _ = workspace.run_database(spark, "test_triggers")
+    target = L.TripTarget(f"{db}.trips", T.YELLOW, "rowstore")
+    for month in ("2019-01", "2019-02", "2019-02"):
+        L.run_trigger(spark, month, {"yellow": df}, {"yellow": target}, {"yellow": f"{db}.staging"})
+    back, _, _ = _backfill(spark, df, T.YELLOW, "rowstore")
+    assert _sorted(L.read_target(spark, target)) == _sorted(back)
