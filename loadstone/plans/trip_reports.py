@@ -75,18 +75,20 @@ def _key_tuple(service: T.Service) -> Column:
 
 def key_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys held by rows that are not all equal, and whether the rows differ
-    in a key field (an unseparated-text collision) or only elsewhere."""
+    in a key field (an unseparated-text collision) or only elsewhere.
+
+    Rows are first counted per key and trip-value tuple (a hash aggregate
+    combined in each task); the key fields are then read from the distinct
+    tuples, so the second level works on tuples, not rows."""
     s = T.YELLOW
-    rows = _yellow(spark, tables_dir).select(T.rowstore_key(s).alias(KEY), _trip_tuple(s).alias("t"),
-                                             _key_tuple(s).alias("k"))
-    variants = rows.groupBy(KEY, "t").agg(F.count(F.lit(1)).alias("n"), F.first("k").alias("k"))
-    per_key = variants.groupBy(KEY).agg(
-        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("variants"),
-        F.min("k").alias("kmin"), F.max("k").alias("kmax"),
-    )
+    rows = _yellow(spark, tables_dir).select(T.rowstore_key(s).alias(KEY), _trip_tuple(s).alias("t"))
+    variants = rows.groupBy(KEY, "t").agg(F.count(F.lit(1)).alias("n"))
+    key_fields = F.struct(*[F.col(f"t.{c}") for c in ("VendorID", s.pickup, s.dropoff, "PULocationID",
+                                                        "DOLocationID", "fare_amount", "trip_distance")])
+    per_key = variants.select(KEY, "n", key_fields.alias("k")).groupBy(KEY).agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("variants"), F.count_distinct("k").alias("key_variants"))
     return per_key.where(F.col("variants") > 1).select(
-        KEY, "rows", "variants", (~F.col("kmin").eqNullSafe(F.col("kmax"))).alias("key_fields_differ")
-    )
+        KEY, "rows", "variants", (F.col("key_variants") > 1).alias("key_fields_differ"))
 
 
 def duplicate_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
