@@ -10,8 +10,9 @@ before the shuffle), and gathered into one 256-value array per text.
 Exact top-k retrieval scores every question against every stored segment,
 but never materialises the pairs: question vectors are broadcast in batches
 of bounded size, each task scores its Arrow batch of segments with one
-matrix product and keeps only each question's best candidates (ties at the
-k-th score included), and a final per-question ranking over those
+matrix product and keeps only each question's best candidates (at most k
+per rounded score, the smallest article ids, so many exact copies of one
+text cannot flood a question), and a final per-question ranking over those
 candidates picks the top k.
 """
 
@@ -77,12 +78,18 @@ def _candidates(ids: np.ndarray, qmat: np.ndarray, k: int):
                 r = np.round(s, 6)
                 kk = min(k, len(part))
                 kth = -np.partition(-r, kk - 1, axis=0)[kk - 1]
-                rows, cols = np.nonzero(r >= kth[None, :] - 1e-6)
-                yield pd.DataFrame({
-                    "question_id": ids[cols],
-                    "article_id": part["article_id"].to_numpy()[rows],
-                    "score": s[rows, cols],
+                rows, cols = np.nonzero(r >= kth[None, :] - 2e-6)
+                cand = pd.DataFrame({
+                    "q": cols, "r": r[rows, cols],
+                    "article_id": part["article_id"].to_numpy()[rows], "score": s[rows, cols],
                 })
+                # Ties are broken by the smaller article id, so per question and
+                # rounded score only the k smallest ids can still make the top k.
+                cand = cand.sort_values(["q", "r", "article_id"], ascending=[True, False, True])
+                cand = cand[cand.groupby(["q", "r"]).cumcount() < k]
+                yield pd.DataFrame({"question_id": ids[cand["q"].to_numpy()],
+                                    "article_id": cand["article_id"].to_numpy(),
+                                    "score": cand["score"].to_numpy()})
 
     return score
 

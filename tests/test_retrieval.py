@@ -94,3 +94,14 @@ def test_model_errors_become_rows(spark):
     got = {r.id: (r.answer, r.error) for r in RT.complete(msgs, flaky, parallelism=2).collect()}
     assert got[1] == ("HI", None)
     assert got[2][0] is None and "model failed" in got[2][1]
+
+
+def test_many_exact_copies_tie_and_stay_bounded(spark):
+    # Made-up store: 3000 copies of one text and a few others.
+    arts = [(i, "loading trips into the warehouse") for i in range(1, 3001)] + [(5000, "zones and pickups")]
+    df = spark.createDataFrame(arts, "article_id bigint, text string").repartition(4)
+    store = RT.embed(df, "article_id", "text").withColumnRenamed("id", "article_id")
+    q = RT.embed(spark.createDataFrame([(1, "warehouse trips")], "question_id bigint, prompt string"),
+                 "question_id", "prompt").withColumnRenamed("id", "question_id")
+    got = [(r.rank, r.article_id) for r in RT.top_k(store, q, 3).orderBy("rank").collect()]
+    assert got == [(1, 1), (2, 2), (3, 3)]
