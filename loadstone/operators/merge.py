@@ -30,12 +30,18 @@ def probe_days(source: DataFrame, probe: str) -> list | None:
     return [r[0] for r in days]
 
 
-def target_keys(target: DataFrame, key: str, day_col: str | None, days: list | None) -> DataFrame:
-    """The target's keys, restricted to the given days and the null day."""
+def target_keys(target: DataFrame, key: str, day_col: str | None, days: list | None,
+                null_always: bool = True) -> DataFrame:
+    """The target's keys, restricted to the given days and the null day.
+
+    With ``null_always`` false the null partition is read only when the
+    source has rows with a null probe day."""
     if day_col is None or days is None:
         return target.select(key)
     known = [d for d in days if d is not None]
-    cond: Column = F.col(day_col).isNull()
+    cond: Column = F.lit(False)
+    if null_always or len(known) < len(days):
+        cond = F.col(day_col).isNull()
     if known:
         cond = cond | F.col(day_col).isin(known)
     return target.where(cond).select(key)
@@ -53,6 +59,7 @@ def insert_only_merge(
     day_col: str | None = None,
     probe: str | None = None,
     probe_source: DataFrame | None = None,
+    null_always: bool = True,
 ) -> None:
     """Merge ``source`` into the catalog table ``target_table``.
 
@@ -60,10 +67,12 @@ def insert_only_merge(
     column holding, for each row, the day under which a matching target row
     is stored (null rows probe the null partition). ``probe_source``, when
     given, is a cheaper frame whose probe days include those of ``source``
-    (such as the staged rows ``source`` was selected from).
+    (such as the staged rows ``source`` was selected from). ``null_always``
+    says whether a target row in the null partition can match a source row
+    whose probe day is known.
     """
     spark = source.sparkSession
     with tables.single_writer(target_table):
         days = probe_days(probe_source if probe_source is not None else source, probe) if (day_col and probe) else None
-        keys = target_keys(spark.table(target_table), key, day_col, days)
+        keys = target_keys(spark.table(target_table), key, day_col, days, null_always)
         tables.append(new_rows(source, keys, key), target_table, partition_by=day_col)

@@ -63,6 +63,14 @@ class TripTarget:
     def day_col(self) -> str:
         return "key_month" if self.profile == "rowstore" else "pickup_date"
 
+    @property
+    def null_always(self) -> bool:
+        """Whether rows of the null partition can match rows with a known
+        probe date: in the warehouse table a row without pickup is stored
+        there but can share its key with a row picked up on its drop-off
+        time; in the rowstore table only rows without both times are."""
+        return self.profile != "rowstore"
+
     def columns(self) -> list[tuple[str, str]]:
         if self.profile == "rowstore":
             return T.rowstore_schema(self.service) + [("key_month", "date")]
@@ -103,7 +111,8 @@ def keyed(rows: DataFrame, target: TripTarget) -> DataFrame:
 
 def _merge_staged(spark: SparkSession, rows: DataFrame, target: TripTarget,
                   staged: DataFrame | None = None) -> None:
-    merge.insert_only_merge(rows, target.table, KEY, day_col=target.day_col, probe=PROBE, probe_source=staged)
+    merge.insert_only_merge(rows, target.table, KEY, day_col=target.day_col, probe=PROBE, probe_source=staged,
+                            null_always=target.null_always)
 
 
 def stage(spark: SparkSession, keyed_rows: DataFrame, staging_table: str) -> DataFrame:
