@@ -413,7 +413,7 @@ def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 #
 # DuckDB statements over the input tables (registered as views under their
 # names) that state what some of the jobs above return; tests compare the

@@ -1,4 +1,4 @@
-"""Comparing job results with DuckDB reference SQL over the same tables."""
+"""Comparing job results with DuckDB statements over the same tables."""
 
 import datetime
 import decimal
