@@ -64,18 +64,18 @@ _SHIPPED: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``loadstone`` importable in Python workers.
+    """Make ``loadstone`` importable in Python workers of a local session.
 
-    Jobs that run Python inside tasks (pandas functions) call this once per
-    application: the package is zipped on the driver and distributed with
-    ``addPyFile``, as ``--py-files`` would. Nothing happens when the package
-    is already shipped in this context.
+    Jobs that run Python inside tasks (pandas functions) call this. In local
+    mode the package is zipped once and added with ``addPyFile``; on a
+    cluster the package is deployed with the application (``--py-files`` or
+    installed on the nodes), so nothing is written here.
     """
     import tempfile
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if id(sc) in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out = os.path.join(tempfile.mkdtemp(prefix="loadstone-py-"), "loadstone.zip")
