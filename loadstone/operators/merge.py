@@ -12,6 +12,8 @@ source; their number is bounded by the calendar, not by the data.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,21 +32,52 @@ def probe_days(source: DataFrame, probe: str) -> list | None:
     return [r[0] for r in days]
 
 
+def day_ranges(days: list) -> list[tuple]:
+    """Known days merged into ``(first, day after last)`` runs."""
+    out: list[list] = []
+    for d in sorted(d for d in days if d is not None):
+        if out and d == out[-1][1]:
+            out[-1][1] = d + datetime.timedelta(days=1)
+        else:
+            out.append([d, d + datetime.timedelta(days=1)])
+    return [tuple(r) for r in out]
+
+
+def _utc(d: datetime.date) -> datetime.datetime:
+    return datetime.datetime(d.year, d.month, d.day, tzinfo=datetime.timezone.utc)
+
+
 def target_keys(target: DataFrame, key: str, day_col: str | None, days: list | None,
-                null_always: bool = True) -> DataFrame:
+                null_always: bool = True, null_time: str | None = None) -> DataFrame:
     """The target's keys, restricted to the given days and the null day.
 
     With ``null_always`` false the null partition is read only when the
-    source has rows with a null probe day."""
+    source has rows with a null probe day. ``null_time`` names a timestamp
+    column of the null partition whose UTC date is the probe day of the rows
+    stored there; the null partition is then limited to those days by time
+    ranges that the Parquet scan can use to skip row groups."""
     if day_col is None or days is None:
         return target.select(key)
     known = [d for d in days if d is not None]
-    cond: Column = F.lit(False)
-    if null_always or len(known) < len(days):
-        cond = F.col(day_col).isNull()
+    has_null = len(known) < len(days)
+    parts = []
     if known:
-        cond = cond | F.col(day_col).isin(known)
-    return target.where(cond).select(key)
+        parts.append(target.where(F.col(day_col).isin(known)).select(key))
+    if null_always or has_null:
+        null_part = target.where(F.col(day_col).isNull())
+        if null_time is not None:
+            t = F.col(null_time)
+            within: Column = t.isNull() if has_null else F.lit(False)
+            for start, end in day_ranges(known):
+                within = within | ((t >= F.lit(_utc(start))) & (t < F.lit(_utc(end))))
+            null_part = null_part.where(within)
+        parts.append(null_part.select(key))
+    if not parts:
+        return target.where(F.lit(False)).select(key)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def new_rows(source: DataFrame, target_keys_df: DataFrame, key: str) -> DataFrame:
@@ -60,6 +93,7 @@ def insert_only_merge(
     probe: str | None = None,
     probe_source: DataFrame | None = None,
     null_always: bool = True,
+    null_time: str | None = None,
 ) -> None:
     """Merge ``source`` into the catalog table ``target_table``.
 
@@ -69,10 +103,11 @@ def insert_only_merge(
     given, is a cheaper frame whose probe days include those of ``source``
     (such as the staged rows ``source`` was selected from). ``null_always``
     says whether a target row in the null partition can match a source row
-    whose probe day is known.
+    whose probe day is known, and ``null_time`` which timestamp column
+    bounds it (see :func:`target_keys`).
     """
     spark = source.sparkSession
     with tables.single_writer(target_table):
         days = probe_days(probe_source if probe_source is not None else source, probe) if (day_col and probe) else None
-        keys = target_keys(spark.table(target_table), key, day_col, days, null_always)
+        keys = target_keys(spark.table(target_table), key, day_col, days, null_always, null_time)
         tables.append(new_rows(source, keys, key), target_table, partition_by=day_col)

@@ -71,6 +71,12 @@ class TripTarget:
         time; in the rowstore table only rows without both times are."""
         return self.profile != "rowstore"
 
+    @property
+    def null_time(self) -> str | None:
+        """In the warehouse table a row without pickup can only match rows
+        whose probe date is its drop-off's date."""
+        return self.service.dropoff if self.profile == "warehouse" else None
+
     def columns(self) -> list[tuple[str, str]]:
         if self.profile == "rowstore":
             return T.rowstore_schema(self.service) + [("key_month", "date")]
@@ -112,7 +118,7 @@ def keyed(rows: DataFrame, target: TripTarget) -> DataFrame:
 def _merge_staged(spark: SparkSession, rows: DataFrame, target: TripTarget,
                   staged: DataFrame | None = None) -> None:
     merge.insert_only_merge(rows, target.table, KEY, day_col=target.day_col, probe=PROBE, probe_source=staged,
-                            null_always=target.null_always)
+                            null_always=target.null_always, null_time=target.null_time)
 
 
 def stage(spark: SparkSession, keyed_rows: DataFrame, staging_table: str) -> DataFrame:

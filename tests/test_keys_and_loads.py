@@ -150,3 +150,27 @@ def test_monthly_triggers_equal_backfill(spark):
         L.run_trigger(spark, month, {"yellow": df}, {"yellow": target}, {"yellow": f"{db}.staging"})
     back, _, _ = _backfill(spark, df, T.YELLOW, "rowstore")
     assert _sorted(L.read_target(spark, target)) == _sorted(back)
+
+
+def test_warehouse_row_without_pickup_blocks_its_swapped_twin(spark):
+    a, b = "yellow_tripdata_2019-01.csv", "yellow_tripdata_2019-02.csv"
+    base = (1, 1.0, 1, "N", 4, 5, 2, 8.0, 0.0, 0.5, 0.0, 0.0, 0.3, 8.8, 0.0)
+    rows = [
+        (a, 2, 1, None, t("2019-01-08 11:00:00"), *base),
+        (b, 2, 1, t("2019-01-08 11:00:00"), None, *base),
+        (b, 3, 1, t("2019-01-09 11:00:00"), None, *base),
+    ]
+    df = spark.createDataFrame(rows, YELLOW_SCHEMA)
+    db, _ = workspace.run_database(spark, "test_null_part")
+    target = L.TripTarget(f"{db}.trips", T.YELLOW, "warehouse")
+    for name in (a, b):
+        L.load_file(spark, df.where(F.col("filename") == name), target, f"{db}.staging")
+    got = sorted((r.filename, r.tpep_pickup_datetime is None) for r in L.read_target(spark, target).collect())
+    assert got == [(a, True), (b, False)]
+    from loadstone.operators import merge
+    keys = merge.target_keys(spark.table(target.table), "unique_row_id", "pickup_date", [dt.date(2019, 1, 8)],
+                             True, "tpep_dropoff_datetime")
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    pushed = [part.split("]")[0] for part in plan.split("PushedFilters: [")[1:]]
+    assert any("tpep_dropoff_datetime" in p for p in pushed)
+    assert keys.count() == 1
