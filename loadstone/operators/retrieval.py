@@ -60,12 +60,15 @@ def embed(df: DataFrame, id_col: str, text_col: str, dims: int = DIMENSIONS) ->
     return per.select("id", vec.alias("embedding"))
 
 
-def _candidates(ids: np.ndarray, qmat: np.ndarray, k: int):
+def _candidates(batch, k: int):
     """A mapInPandas function scoring segment batches against the broadcast
-    questions, emitting each question's candidates for its top k."""
-    qn = qmat / np.linalg.norm(qmat, axis=1, keepdims=True)
+    questions ``batch`` (ids and stored vectors), emitting each question's
+    candidates for its top k."""
 
     def score(batches):
+        ids, q = batch.value
+        q = q.astype(np.float64)
+        qn = q / np.linalg.norm(q, axis=1, keepdims=True)
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -114,9 +117,10 @@ def top_k(store: DataFrame, questions: DataFrame, k: int = 3) -> DataFrame:
         if not rows:
             continue
         ids = np.array([r[0] for r in rows], dtype=np.int64)
-        qmat = np.array([r[1] for r in rows], dtype=np.float64)
+        qmat = np.array([r[1] for r in rows], dtype=np.float32)
+        shared = spark.sparkContext.broadcast((ids, qmat))
         parts.append(store.select("article_id", "embedding").mapInPandas(
-            _candidates(ids, qmat, k), "question_id bigint, article_id bigint, score double"))
+            _candidates(shared, k), "question_id bigint, article_id bigint, score double"))
     cand = parts[0]
     for p in parts[1:]:
         cand = cand.unionByName(p)
