@@ -34,14 +34,29 @@ def with_kept_file(rows: DataFrame, key: str, file: str = "filename", out: str =
     return rows.join(firsts, on=key, how="inner")
 
 
+def counts_per_key_and_file(rows: DataFrame, key: str, file: str = "filename") -> DataFrame:
+    """``(key, file, copies)``: rows per key and file, combined per task."""
+    return rows.groupBy(key, file).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def kept_from_counts(per_file: DataFrame, key: str, file: str = "filename") -> DataFrame:
+    """Per key, from ``(key, file, copies)``: the earliest file and its copies."""
+    first = per_file.groupBy(key).agg(F.min(F.struct(file, "copies")).alias("_first"))
+    return first.select(key, F.col(f"_first.{file}").alias(file), F.col("_first.copies").alias("copies"))
+
+
 def kept_counts(rows: DataFrame, key: str, file: str = "filename") -> DataFrame:
     """Per key: the earliest file holding it and that file's row count with
     the key, as ``(key, file, copies)``."""
-    per_file = rows.groupBy(key, file).agg(F.count(F.lit(1)).alias("copies"))
-    first = per_file.groupBy(key).agg(F.min(F.struct(file, "copies")).alias("_first"))
-    return first.select(key, F.col(f"_first.{file}").alias(file), F.col("_first.copies").alias("copies"))
+    return kept_from_counts(counts_per_key_and_file(rows, key, file), key, file)
+
+
+def inserted_from_counts(per_file: DataFrame, key: str, file: str = "filename",
+                         out: str = "rows_inserted") -> DataFrame:
+    """Per file, from ``(key, file, copies)``: rows an ordered load inserts."""
+    return kept_from_counts(per_file, key, file).groupBy(file).agg(F.sum("copies").alias(out))
 
 
 def inserted_per_file(rows: DataFrame, key: str, file: str = "filename", out: str = "rows_inserted") -> DataFrame:
     """Per file: how many of its rows an ordered load inserts."""
-    return kept_counts(rows, key, file).groupBy(file).agg(F.sum("copies").alias(out))
+    return inserted_from_counts(counts_per_key_and_file(rows, key, file), key, file, out)

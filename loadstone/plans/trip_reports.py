@@ -147,13 +147,19 @@ def refund_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def key_profile_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per yellow file, rows inserted by an ordered load under each key."""
+    """Per yellow file, rows inserted by an ordered load under each key.
+
+    Rows are counted once per (rowstore key, warehouse key, file); both
+    ordered-load results and the file list derive from those counts."""
     s = T.YELLOW
     rows = _yellow(spark, tables_dir).select("filename", T.rowstore_key(s).alias(KEY),
                                              T.warehouse_key(s).alias("wkey"))
-    files = rows.select("filename").distinct()
-    r = ordered_load.inserted_per_file(rows, KEY, out="inserted_rowstore")
-    w = ordered_load.inserted_per_file(rows, "wkey", out="inserted_warehouse")
+    per = rows.groupBy(KEY, "wkey", "filename").agg(F.count(F.lit(1)).alias("copies"))
+    files = per.select("filename").distinct()
+    r = ordered_load.inserted_from_counts(
+        per.groupBy(KEY, "filename").agg(F.sum("copies").alias("copies")), KEY, out="inserted_rowstore")
+    w = ordered_load.inserted_from_counts(
+        per.groupBy("wkey", "filename").agg(F.sum("copies").alias("copies")), "wkey", out="inserted_warehouse")
     return files.join(r, "filename", "left").join(w, "filename", "left").select(
         "filename",
         F.coalesce("inserted_rowstore", F.lit(0)).cast("bigint").alias("inserted_rowstore"),
@@ -162,8 +168,9 @@ def key_profile_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _audit(rows: DataFrame, service: str, key: str) -> DataFrame:
-    read = rows.groupBy("filename").agg(F.count(F.lit(1)).alias("rows_read"))
-    ins = ordered_load.inserted_per_file(rows, key)
+    per = ordered_load.counts_per_key_and_file(rows, key)
+    read = per.groupBy("filename").agg(F.sum("copies").cast("bigint").alias("rows_read"))
+    ins = ordered_load.inserted_from_counts(per, key)
     return read.join(ins, "filename", "left").select(
         "filename", F.lit(service).alias("service"), "rows_read",
         F.coalesce("rows_inserted", F.lit(0)).cast("bigint").alias("rows_inserted"),
