@@ -28,12 +28,6 @@ def first_file_rows(rows: DataFrame, key: str, file: str = "filename") -> DataFr
     return rows.join(first_files(rows, key, file), on=[key, file], how="left_semi")
 
 
-def with_kept_file(rows: DataFrame, key: str, file: str = "filename", out: str = "kept_filename") -> DataFrame:
-    """Rows with the earliest file holding their key."""
-    firsts = first_files(rows, key, file).withColumnRenamed(file, out)
-    return rows.join(firsts, on=key, how="inner")
-
-
 def counts_per_key_and_file(rows: DataFrame, key: str, file: str = "filename") -> DataFrame:
     """``(key, file, copies)``: rows per key and file, combined per task."""
     return rows.groupBy(key, file).agg(F.count(F.lit(1)).alias("copies"))

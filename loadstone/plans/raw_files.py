@@ -57,10 +57,6 @@ def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(f"{db}.quarantined_lines")
 
 
-# Type names used when inferring a column's type.
-INFERRED_TYPES = ("bigint", "double", "timestamp", "string")
-
-
 def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and header column, the type its values support."""
     h = R.with_headers(_lines(spark, tables_dir))

@@ -68,11 +68,6 @@ def _trip_tuple(service: T.Service) -> Column:
     return F.struct(*[F.col(c) for c in T.trip_values(service)])
 
 
-def _key_tuple(service: T.Service) -> Column:
-    return F.struct(*[F.col(c) for c in ("VendorID", service.pickup, service.dropoff,
-                                          "PULocationID", "DOLocationID", "fare_amount", "trip_distance")])
-
-
 def key_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys held by rows that are not all equal, and whether the rows differ
     in a key field (an unseparated-text collision) or only elsewhere.

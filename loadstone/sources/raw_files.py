@@ -27,9 +27,6 @@ from pyspark.sql import functions as F
 from loadstone.functions import csvline as C
 from loadstone.sources import trips as T
 
-FILE_NAME = T.FILE_NAME
-
-
 def base_name(filename: Column) -> Column:
     """The file name without directory or ``.gz``."""
     return F.regexp_replace(F.regexp_extract(filename, r"([^/]*)$", 1), r"\.gz$", "")

@@ -63,10 +63,6 @@ class Service:
     def table(self) -> str:
         return f"{self.name}_trips"
 
-    def money_columns(self) -> list[str]:
-        return [c for c in self.layout if c not in ID_COLUMNS | SMALL_INT_COLUMNS | TEXT_COLUMNS
-                and c not in (self.pickup, self.dropoff)]
-
 
 YELLOW = Service("yellow", tuple(YELLOW_LAYOUT))
 GREEN = Service("green", tuple(GREEN_LAYOUT))
@@ -156,27 +152,6 @@ def warehouse_schema(service: Service) -> list[tuple[str, str]]:
     ] + [("pickup_date", "date")]
 
 
-def to_rowstore(rows: DataFrame, service: Service) -> DataFrame:
-    """Typed trip rows as rowstore rows, keyed."""
-    cols = [rowstore_key(service).alias("unique_row_id"), F.col("filename")]
-    for c in service.layout:
-        cols.append(F.col(c).cast(rowstore_type(c)).alias(c))
-    return rows.select(*cols)
-
-
-def to_warehouse(rows: DataFrame, service: Service) -> DataFrame:
-    """Typed trip rows as warehouse rows, keyed, with ``pickup_date``."""
-    cols = [warehouse_key(service).alias("unique_row_id"), F.col("filename")]
-    for c in service.layout:
-        t = warehouse_type(c)
-        if t == "timestamp":
-            cols.append(utc_instant(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c).cast(t).alias(c))
-    cols.append(F.col(service.pickup).cast("date").alias("pickup_date"))
-    return rows.select(*cols)
-
-
 def trip_values(service: Service) -> list[str]:
     """The trip value columns: every layout column (not file or line)."""
     return list(service.layout)

@@ -54,9 +54,11 @@ def run_database(spark: SparkSession, job: str) -> tuple[str, str]:
     Returns ``(database name, folder)``. Tables created in the database
     without a location live in the folder.
     """
+    from loadstone.operators.tables import create_namespace
+
     folder = run_folder(spark, job)
     name = re.sub(r"[^a-z0-9_]", "_", f"{job}_{os.path.basename(folder)}".lower())
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{folder}'")
+    create_namespace(spark, name, folder)
     return name, folder
 
 

@@ -174,3 +174,19 @@ def test_warehouse_row_without_pickup_blocks_its_swapped_twin(spark):
     pushed = [part.split("]")[0] for part in plan.split("PushedFilters: [")[1:]]
     assert any("tpep_dropoff_datetime" in p for p in pushed)
     assert keys.count() == 1
+
+
+def test_rewriting_a_month_replaces_only_that_month(spark):
+    from loadstone.plans import trip_reports
+    df = spark.createDataFrame(yellow_rows(), YELLOW_SCHEMA)
+    folder = workspace.run_folder(spark, "test_months")
+    trip_reports.write_months(df, folder)
+    schema = df.schema.add("month", "string")
+    first = _sorted(spark.read.schema(schema).parquet(folder))
+    feb = df.where(F.col("filename") == "yellow_tripdata_2019-02.csv")
+    trip_reports.write_month(feb, "2019-02", folder)
+    assert _sorted(spark.read.schema(schema).parquet(folder)) == first
+    trip_reports.write_month(feb.limit(1), "2019-02", folder)
+    again = spark.read.schema(schema).parquet(folder)
+    assert again.where(F.col("month") == "2019-01").count() == 5
+    assert again.where(F.col("month") == "2019-02").count() == 1
