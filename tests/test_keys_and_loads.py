@@ -190,3 +190,21 @@ def test_rewriting_a_month_replaces_only_that_month(spark):
     again = spark.read.schema(schema).parquet(folder)
     assert again.where(F.col("month") == "2019-01").count() == 5
     assert again.where(F.col("month") == "2019-02").count() == 1
+
+
+def test_failed_run_leaves_target_unchanged(spark):
+    import pytest
+    df = spark.createDataFrame(yellow_rows(), YELLOW_SCHEMA)
+    db, _ = workspace.run_database(spark, "test_failed_run")
+    target = L.TripTarget(f"{db}.trips", T.YELLOW, "rowstore")
+    L.load_file(spark, df.where(F.col("filename") == "yellow_tripdata_2019-01.csv"), target, f"{db}.staging")
+    before = _sorted(L.read_target(spark, target))
+    feb = df.where(F.col("filename") == "yellow_tripdata_2019-02.csv")
+    # A value that fails while the run's rows are computed.
+    broken = feb.withColumn("fare_amount", F.when(F.col("line_no") == 6, F.raise_error(F.lit("bad value")))
+                            .otherwise(F.col("fare_amount")).cast("double"))
+    with pytest.raises(Exception):
+        L.load_file(spark, broken, target, f"{db}.staging")
+    assert _sorted(L.read_target(spark, target)) == before
+    L.load_file(spark, feb, target, f"{db}.staging")
+    assert L.read_target(spark, target).count() == 7

@@ -72,3 +72,29 @@ def test_landing_drops_headers_and_round_trips(spark):
     expected = sorted([("yellow_tripdata_2021-01.csv", t.rstrip("\r")) for t in FILE_A[1:] if t.rstrip("\r") != HEADER]
                       + [("yellow_tripdata_2021-02.csv", GOOD)])
     assert got == expected
+
+
+def test_raw_loads_insert_clean_files_and_skip_bad_ones(spark):
+    import hashlib
+
+    from loadstone.plans import trip_loads as L
+    lines = _lines(spark)
+    db, _ = workspace.run_database(spark, "test_raw_loads")
+    row_target = L.TripTarget(f"{db}.rowstore", T.YELLOW, "rowstore")
+    rejected = P.load_raw_rowstore(spark, lines, row_target, f"{db}.staging")
+    assert {r.filename: r.first_bad_line for r in rejected.collect()} == {"yellow_tripdata_2021-01.csv": 3}
+    got = L.read_target(spark, row_target).collect()
+    text = "12021-01-05 08:00:002021-01-05 08:10:001012271.5"
+    assert [(r.filename, r.unique_row_id, r.VendorID, r.fare_amount) for r in got] == [
+        ("yellow_tripdata_2021-02.csv", hashlib.md5(text.encode()).hexdigest(), "1", 7.0)]
+    # Loading the same files again inserts nothing.
+    P.load_raw_rowstore(spark, lines, row_target, f"{db}.staging")
+    assert L.read_target(spark, row_target).count() == 1
+
+    wh_target = L.TripTarget(f"{db}.warehouse", T.YELLOW, "warehouse")
+    failed = P.load_raw_warehouse(spark, lines, wh_target, f"{db}.staging2", f"{db}.keyed_files")
+    assert failed.count() == 1
+    w = L.read_target(spark, wh_target).first()
+    wtext = "12021-01-05 08:00:00+002021-01-05 08:10:00+0010122"
+    assert bytes(w.unique_row_id) == hashlib.md5(wtext.encode()).digest()
+    assert str(w.fare_amount) == "7.000000000" and str(w.pickup_date) == "2021-01-05"
