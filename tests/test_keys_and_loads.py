@@ -24,6 +24,8 @@ def t(s):
 
 
 def yellow_rows():
+    # Made-up trips for the test: a repeat, a restated tip, a refund, colliding
+    # zones and a trip without pickup, across two monthly files.
     jan, feb = "yellow_tripdata_2019-01.csv", "yellow_tripdata_2019-02.csv"
     return [
         (jan, 2, 1, t("2019-01-05 08:00:00"), t("2019-01-05 08:10:00"), 1, 1.5, 1, "N", 101, 22, 1, 7.0, 0.5, 0.5, 1.0, 0.0, 0.3, 9.3, None),
