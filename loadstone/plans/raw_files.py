@@ -246,3 +246,29 @@ def bulk_load_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("Zone").cast("string").alias("Zone"), F.col("service_zone").cast("string").alias("service_zone"))
     tables.replace_table(zones, f"{db}.zones")
     return spark.table(f"{db}.zones")
+
+
+# Labels of the strict check, in report column order.
+STRICT_REASONS = ["field_count", "malformed", "bad_time", "bad_integer", "bad_number", "unknown_service"]
+
+
+def file_quality(lines: DataFrame) -> DataFrame:
+    """Per raw file: data lines, blank lines, copies of the header, and how
+    many data lines a strict load rejects for each reason (the first failing
+    rule of a line), so files can be repaired before they are loaded."""
+    checks = R.strict_checks(lines)
+    per = checks.groupBy("filename").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if(F.col("text") == "").alias("blank_lines"),
+        F.count_if(F.col("text") == F.col("header")).alias("header_copies"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in STRICT_REASONS],
+    )
+    files = lines.select("filename").distinct()
+    cols = ["data_lines", "blank_lines", "header_copies", *STRICT_REASONS]
+    return files.join(per, "filename", "left").select(
+        "filename", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
+def raw_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each kind of bad line per raw trip file."""
+    return file_quality(_lines(spark, tables_dir))

@@ -703,3 +703,33 @@ def exp_external(d):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_external_table(spark, request, folder):
     check(spark, request, folder, raw_files.csv_external_table, exp_external)
+
+
+def exp_quality(d):
+    from loadstone.sources import trips as T
+    for f, lines in files_of(d).items():
+        service = T.SERVICES.get(f.split("_tripdata")[0])
+        header = lines[0][1]
+        hfields = split_fields(header)
+        counts = Counter()
+        data = [(n, t) for n, t in lines if n > 1]
+        for n, t in data:
+            fs = split_fields(t)
+            if service is None:
+                reason = "unknown_service"
+            elif fs is None:
+                reason = "malformed"
+            elif len(fs) != len(hfields):
+                reason = "field_count"
+            else:
+                reason = next((f"bad_{kind_of(c)}" for c, (v, q) in zip(service.layout, fs)
+                               if not fits(kind_of(c), v, q)), None)
+            counts[reason] += 1
+        yield (f, len(data), sum(1 for _, t in data if t == ""), sum(1 for _, t in data if t == header),
+               counts["field_count"], counts["malformed"], counts["bad_time"], counts["bad_integer"],
+               counts["bad_number"], counts["unknown_service"])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_raw_file_quality(spark, request, folder):
+    check(spark, request, folder, raw_files.raw_file_quality, exp_quality)
