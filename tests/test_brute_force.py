@@ -733,3 +733,46 @@ def exp_quality(d):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_raw_file_quality(spark, request, folder):
     check(spark, request, folder, raw_files.raw_file_quality, exp_quality)
+
+
+def exp_bulk_month(d):
+    typed = sorted((r for r in exp_typed(d) if re.match(r"^yellow_tripdata_2021-01(_[0-9]+)?\.csv$", r[0])),
+                   key=lambda r: (r[0], r[1]))
+    return [(i, *r[2:]) for i, r in enumerate(typed)]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_bulk_load_month_and_chunks(spark, request, folder):
+    check(spark, request, folder, raw_files.bulk_load_month, exp_bulk_month)
+    d = request.getfixturevalue(folder)
+    n = len(exp_bulk_month(d))
+    chunks = [(c + 1, min(100000, n - c * 100000)) for c in range(math.ceil(n / 100000))]
+    assert [tuple(r) for r in raw_files.chunk_sizes(spark, d).collect()] == chunks
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_identity_jobs(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    trips = [tuple(r.values()) for r in table(d, "yellow_trips")]
+    month = [t + (re.search(r"_tripdata_([0-9]{4}-[0-9]{2})", t[0]).group(1),) for t in trips]
+    assert same_rows(rows(trip_reports.parquet_sink(spark, d)), [tuple(norm(x) for x in r) for r in month])
+    zones = [tuple(r.values()) for r in table(d, "zones")]
+    assert same_rows(rows(raw_files.bulk_load_zones(spark, d)), [tuple(norm(x) for x in r) for r in zones])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_embeddings_and_store(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    expected = {}
+    for src, name, id_col, text_col in (("article", "kb_articles", "article_id", "text"),
+                                        ("question", "questions", "question_id", "prompt")):
+        for r in table(d, name):
+            e = embed(r[text_col]) if r[text_col] else None
+            if e is not None:
+                expected[(src, r[id_col])] = e
+    got = {(r.source, r.id): np.array(r.embedding) for r in retrieval.embed_text(spark, d).collect()}
+    assert set(got) == set(expected)
+    assert all(np.allclose(got[k], expected[k], atol=1e-6) for k in got)
+    store = {r.article_id: (r.segment_id, r.text) for r in retrieval.document_index_build(spark, d).collect()}
+    texts = {r["article_id"]: r["text"] for r in table(d, "kb_articles")}
+    assert store == {a: (0, texts[a]) for (s, a) in expected if s == "article"}
