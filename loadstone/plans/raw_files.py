@@ -272,3 +272,30 @@ def file_quality(lines: DataFrame) -> DataFrame:
 def raw_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of each kind of bad line per raw trip file."""
     return file_quality(_lines(spark, tables_dir))
+
+
+# DuckDB statements over the input tables of the routing and inventory
+# reports, used by tests.
+ROUTE_BY_SERVICE_SQL = f"""
+WITH l AS (SELECT filename, line_no, regexp_replace(line, '\\r$', '') AS t FROM trip_lines)
+SELECT filename, regexp_extract(filename, '^(.*?)_tripdata', 1) AS service,
+       coalesce(max(CASE WHEN line_no = 1 THEN t END) =
+                CASE regexp_extract(filename, '^(.*?)_tripdata', 1)
+                     WHEN 'yellow' THEN '{",".join(T.YELLOW_LAYOUT)}'
+                     WHEN 'green' THEN '{",".join(T.GREEN_LAYOUT)}' END, false) AS header_matches,
+       count(*) FILTER (WHERE line_no > 1) AS data_lines
+FROM l GROUP BY filename
+"""
+
+MONTH_FILE_INVENTORY_SQL = f"""
+WITH l AS (SELECT filename, line_no, regexp_replace(line, '\\r$', '') AS t FROM trip_lines),
+h AS (SELECT filename, t AS header FROM l WHERE line_no = 1),
+f AS (SELECT l.filename, count(*) AS lines,
+             count(*) FILTER (WHERE line_no > 1 AND t <> '' AND t <> header) AS data
+      FROM l JOIN h USING (filename) GROUP BY l.filename)
+SELECT regexp_extract(filename, '{T.FILE_NAME}', 1) AS service,
+       CAST(regexp_extract(filename, '{T.FILE_NAME}', 2) AS INTEGER) AS year,
+       CAST(regexp_extract(filename, '{T.FILE_NAME}', 3) AS INTEGER) AS month,
+       count(*) AS files, sum(data) AS data_lines, count(*) FILTER (WHERE lines = 1) AS header_only_files
+FROM f WHERE regexp_matches(filename, '{T.FILE_NAME}') GROUP BY 1, 2, 3
+"""

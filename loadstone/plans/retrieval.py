@@ -177,3 +177,12 @@ def retrieve_top_k_approx(spark: SparkSession, tables_dir: str, k: int = K) -> D
     searching only the clusters of the store nearest to it."""
     store, q = _store_and_questions(spark, tables_dir)
     return RT.approx_top_k(store, q, k)
+
+
+# DuckDB statement of the exact-copy report over the input tables, used by tests.
+CORPUS_DUPLICATES_SQL = r"""
+WITH a AS (SELECT article_id, text FROM kb_articles
+           WHERE text IS NOT NULL AND NOT regexp_matches(text, '^\s*$'))
+SELECT a.article_id, min(b.article_id) AS duplicate_of
+FROM a JOIN a AS b ON a.text = b.text AND b.article_id < a.article_id GROUP BY a.article_id
+"""
