@@ -565,3 +565,23 @@ ORDER BY filename, line_no
 MONTHLY_FILE_SCAN_SQL = """
 SELECT * FROM yellow_trips WHERE regexp_matches(filename, '^yellow_tripdata_2019-01(_[0-9]+)?\\.csv$')
 """
+
+_Y_TUPLE = "row(" + _Y_VALUES + ")"
+_Y_KEY_FIELDS = ("row(VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, "
+                 "fare_amount, trip_distance)")
+
+KEY_COLLISION_REPORT_SQL = f"""
+WITH k AS (SELECT md5({_Y_TEXT}) AS unique_row_id, {_Y_TUPLE} AS t, {_Y_KEY_FIELDS} AS kf FROM yellow_trips)
+SELECT unique_row_id, count(*) AS rows, count(DISTINCT t) AS variants, count(DISTINCT kf) > 1 AS key_fields_differ
+FROM k GROUP BY unique_row_id HAVING count(DISTINCT t) > 1
+"""
+
+LOST_UPDATE_REPORT_SQL = f"""
+WITH k AS (SELECT filename, line_no, md5({_Y_TEXT}) AS unique_row_id, {_Y_TUPLE} AS t FROM yellow_trips),
+kept AS (SELECT unique_row_id, min(filename) AS kept_filename FROM k GROUP BY unique_row_id),
+held AS (SELECT DISTINCT k.unique_row_id, k.t FROM k JOIN kept USING (unique_row_id) WHERE k.filename = kept.kept_filename)
+SELECT k.filename, k.line_no, k.unique_row_id, kept.kept_filename
+FROM k JOIN kept USING (unique_row_id)
+WHERE k.filename <> kept.kept_filename
+  AND NOT EXISTS (SELECT 1 FROM held h WHERE h.unique_row_id = k.unique_row_id AND h.t IS NOT DISTINCT FROM k.t)
+"""
