@@ -60,8 +60,9 @@ def _slices(data: bytes) -> Iterator[bytes]:
         start = end
 
 
-def _hash_slice(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of a slice, and the byte at which each starts."""
+def _hash_slice(data: bytes, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a slice, or of their first ``prefix`` bytes, and
+    the byte at which each word starts."""
     raw = np.frombuffer(data, dtype=np.uint8)
     solid = ~_GAP[raw]
     edges = np.flatnonzero(np.diff(np.concatenate(([False], solid, [False])).view(np.int8)))
@@ -72,16 +73,21 @@ def _hash_slice(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     chars = _BYTE[raw[solid]]
     place = np.arange(len(chars)) - np.repeat(offsets, lengths)
     chars *= _position_factors(int(lengths.max()))[place]
+    if prefix:
+        chars[place >= prefix] = 0
+        lengths = np.minimum(lengths, prefix)
     return mix(np.add.reduceat(chars, offsets) + lengths.astype(np.uint64)), starts
 
 
-def word_hashes(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of all texts in order, and each text's word count."""
+def word_hashes(texts: Iterable[bytes], prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all texts in order, and each text's word count.
+
+    With ``prefix``, words that share their first ``prefix`` bytes hash alike."""
     parts, counts, short = [], [], []
 
     def flush() -> None:
         if short:
-            hashes, starts = _hash_slice(b"\n".join(short))
+            hashes, starts = _hash_slice(b"\n".join(short), prefix)
             ends = np.cumsum([len(text) + 1 for text in short])
             upto = np.searchsorted(starts, ends)
             parts.append(hashes)
@@ -93,7 +99,7 @@ def word_hashes(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if len(text) > _SLICE:
             flush()
             size = 0
-            long = [_hash_slice(piece)[0] for piece in _slices(text)]
+            long = [_hash_slice(piece, prefix)[0] for piece in _slices(text)]
             parts.extend(long)
             counts.append(sum(map(len, long)))
             continue
