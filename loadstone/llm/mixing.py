@@ -85,8 +85,10 @@ def _settle_pair(state: Column, other: Column) -> Column:
 def _settle_groups(open_parts: DataFrame, level: int) -> DataFrame:
     """One level of the reduction tree: settle each group down to at most one
     open document. A source's documents are dealt to ``groups`` groups."""
-    group = F.pmod(F.xxhash64("doc_id", F.lit(level)), "groups").alias("group")
-    grouped = open_parts.groupBy("source", "groups", group).agg(
+    group = F.pmod(F.xxhash64("doc_id", F.lit(level)), "groups")
+    # Dealt by source and group, since one source may hold most documents.
+    dealt = open_parts.withColumn("group", group).repartition("source", "group")
+    grouped = dealt.groupBy("source", "groups", "group").agg(
         F.array_sort(F.collect_list(F.struct("doc_id", "size", "part"))).alias("docs"))
     doc = "struct<doc_id:bigint,size:bigint,part:double>"
     start = F.struct(F.lit(None).cast(doc).alias("open"), F.array().cast(f"array<{doc}>").alias("settled"))

@@ -31,7 +31,7 @@ DEPTH = 3
 """Values that candidates of a tree share: at a similarity of 0.85, two sets
 miss each other in all trees once in 90,000 times."""
 MOST_DEPTH = 8
-REGION_SETS = 4096
+REGION_SETS = 1024
 """Sets that one task compares; denser regions are split by deeper values."""
 
 _FACTORS = stream(11, TREES * MOST_DEPTH) | np.uint64(1)
