@@ -22,6 +22,8 @@ WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 """Words to take from all sources, as a share of all words."""
 MOST_COPIES = 2
+BROADCAST_SOURCES = 50_000
+"""Up to this many sources, their targets are sent to all tasks."""
 GROUP = 128
 """Open fractions that are settled together, on average."""
 
@@ -119,6 +121,9 @@ def plan_copies(docs: DataFrame, weights=WEIGHTS, total_share: float = TOTAL_SHA
     targets = source_targets(sources.drop("docs"), weights, total_share, most).withColumnRenamed("source", "name")
     counted = sources.select("source", F.ceil(F.col("docs") / GROUP).alias("groups"))
     of_source = targets.join(counted, F.col("name").eqNullSafe(F.col("source"))).drop("source")
+    groups, names = counted.agg(F.max("groups"), F.count("*")).first()
+    if names <= BROADCAST_SOURCES:
+        of_source = F.broadcast(of_source)
     share = F.col("target") / F.greatest("source_size", F.lit(1))
     planned = sized.join(of_source, F.col("source").eqNullSafe(F.col("name"))).select(
         "doc_id", "source", "size", "source_size", "target", "groups",
@@ -126,7 +131,7 @@ def plan_copies(docs: DataFrame, weights=WEIGHTS, total_share: float = TOTAL_SHA
 
     open_parts = planned.filter("size > 0 and part > 0").select("doc_id", "source", "size", "part", "groups")
     settled = open_parts.limit(0)
-    groups, level = counted.agg(F.max("groups")).first()[0], 0
+    level = 0
     while groups:
         after = _settle_groups(open_parts, level).checkpoint()
         settled = settled.unionByName(after.filter("part in (0, 1)"))

@@ -1,11 +1,11 @@
 """Exact top-k search by inner product with the threshold algorithm.
 
 Vectors are cut into blocks, and each block keeps one list per dimension,
-sorted by that component. A query walks all lists of a block in step, from
-the end that its own component favours, scores every vector it meets, and
-stops as soon as the best score that any unseen vector could still have is
-below its k-th result. Each task holds one block of vectors and one chunk of
-the stated queries; a last ranking merges the k best of every block.
+sorted by that component. The queries of a chunk walk all lists of a block in
+step from both ends and score every vector they meet. A query stops as soon as
+its bound, the best score that any unseen vector could still have, is below
+its k-th result. Each task holds one block of vectors and one chunk of the
+stated queries; a last ranking merges the k best of every block.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadstone.llm.packing import found_in
 from loadstone.sources.tables import read_table
 from loadstone.workspace import ship_package
 
@@ -36,35 +35,35 @@ def _matrix(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     return table["id"].to_numpy(), matrix
 
 
-def threshold_top_k(vectors: np.ndarray, lists: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
-    """Places of the ``k`` best rows of ``vectors`` for ``query``, ties to the
-    smaller place. ``lists`` has per column the places sorted by component."""
-    used = np.flatnonzero(query)
-    n = len(vectors)
-    if not len(used):
-        return np.arange(min(k, n))
-    # Ascending lists serve negative components, descending ones positive.
-    walk = np.where(query[used] > 0, -1, 1)
-    seen = np.zeros(n, dtype=bool)
-    best, scores = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+def threshold_top_k(vectors: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
+    """Per query, the places of its ``k`` best rows of ``vectors``, ties to the
+    smaller place. Scores must stay below 2^48 in size."""
+    n, width = vectors.shape
+    if not n or not width:
+        return [np.arange(min(k, n))] * len(queries)
+    lists, dims = np.argsort(vectors, axis=0, kind="stable"), np.arange(width)
+    # Whole numbers of this size are exact in double precision.
+    exact, asked = vectors.astype(float), queries.astype(float)
+    bits = int(n).bit_length()
+    # A result is one number: its score, then its place from the end.
+    best = np.full((len(queries), k), np.iinfo(np.int64).min)
+    waiting, unseen = np.arange(len(queries)), np.ones(n, dtype=bool)
     depth, step = 0, FIRST_STEP
-    while depth < n:
+    while len(waiting) and unseen.any():
         upto = min(depth + step, n)
-        reach = np.arange(depth, upto)[:, None]
-        places = lists[np.where(walk > 0, reach, n - 1 - reach), used]
-        fresh = np.zeros(n, dtype=bool)
-        fresh[places] = True
-        new = np.flatnonzero(fresh & ~seen)
-        seen |= fresh
-        best = np.concatenate((best, new))
-        scores = np.concatenate((scores, vectors[new] @ query))
-        order = np.lexsort((best, -scores))[:k]
-        best, scores = best[order], scores[order]
-        bound = int(query[used] @ vectors[places[-1], used])
-        if len(best) == k and scores[-1] > bound:
-            break
+        met = np.zeros(n, dtype=bool)
+        met[lists[depth:upto]] = met[lists[n - upto:n - depth]] = True
+        new = np.flatnonzero(met & unseen)
+        unseen[new] = False
+        scores = (asked[waiting] @ exact[new].T).astype(np.int64)
+        found = np.concatenate((best[waiting], (scores << bits) + (n - 1 - new)), axis=1)
+        best[waiting] = found = np.partition(found, -k, axis=1)[:, -k:]
+        low, high = exact[lists[upto - 1], dims], exact[lists[n - upto], dims]
+        bound = np.maximum(asked[waiting] * low, asked[waiting] * high).sum(axis=1)
+        waiting = waiting[(found.min(axis=1) >> bits) <= bound]
         depth, step = upto, step * 2
-    return best
+    best = -np.sort(-best, axis=1)
+    return [n - 1 - (row[row != np.iinfo(np.int64).min] & ((1 << bits) - 1)) for row in best]
 
 
 def _search(k: int, width: int):
@@ -72,10 +71,9 @@ def _search(k: int, width: int):
         found: list[tuple[np.ndarray, ...]] = []
         if vectors.num_rows and queries.num_rows:
             ids, matrix = _matrix(vectors, width)
-            lists = np.argsort(matrix, axis=0, kind="stable")
-            for query_id, query in zip(*_matrix(queries, width)):
-                # One more than k, since a query may find itself.
-                best = threshold_top_k(matrix, lists, query, k + int(found_in(np.array([query_id]), ids)[0]))
+            query_ids, asked = _matrix(queries, width)
+            # One more than k, since a query may find itself.
+            for query_id, query, best in zip(query_ids, asked, threshold_top_k(matrix, asked, k + 1)):
                 best = best[ids[best] != query_id][:k]
                 found.append((np.full(len(best), query_id), ids[best], matrix[best] @ query))
         columns = [np.concatenate(x) for x in zip(*found)] if found else [np.empty(0, np.int64)] * 3
