@@ -21,12 +21,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).filter(
         "high > low").distinct().checkpoint()
     while True:
-        both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        smallest = both.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least")).select(
+        both = edges.select(F.explode(F.array(
+            F.struct(F.col("high").alias("node"), F.col("low").alias("other")),
+            F.struct(F.col("low").alias("node"), F.col("high").alias("other")))).alias("end")).select("end.*")
+        smallest = both.groupBy("node").agg(F.min("other").alias("least")).select(
             "node", F.least("node", "least").alias("least"))
         # Larger neighbours of a node go to the smallest id around it.
-        lifted = both.withColumnsRenamed({"high": "node", "low": "other"}).filter("other > node").join(
-            smallest, "node").select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
+        lifted = both.filter("other > node").join(smallest, "node").select(
+            F.col("other").alias("high"), F.col("least").alias("low")).distinct()
         # Smaller neighbours of a node, and the node, go to the smallest of them.
         least = lifted.groupBy("high").agg(F.min("low").alias("least"))
         joined = lifted.join(least, "high")

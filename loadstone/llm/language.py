@@ -39,7 +39,7 @@ INDEPENDENT_TRIGRAMS = 60
 """Neighbouring trigrams overlap, so a long text counts as this many."""
 LEAST_CONFIDENCE = 0.4
 
-_SLOTS = 1 << 13
+_SLOTS = 1 << 15
 # ASCII letters in lower case and all other bytes of letters; the rest are gaps.
 _LETTERS = bytes(b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalpha() else 0x20 for b in range(256))
 
