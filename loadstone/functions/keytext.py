@@ -34,17 +34,23 @@ def double_text(c: Column | str) -> Column:
     """A double in shortest plain decimal form: ``7``, ``7.5``, ``-8.3``,
     ``10000000``, ``0.97``; zero (also negative zero) is ``0``.
 
-    Spark turns a double into a decimal through the shortest digits that
-    identify it, so a wide decimal cast followed by stripping trailing zeros
-    gives the shortest plain form without an exponent.
+    Spark writes a double with the shortest digits that identify it, plainly
+    from a thousandth to ten million and with an exponent elsewhere. Small
+    numbers get their zeros back, large ones go through a wide decimal.
     """
     x = _col(c)
+    text = x.cast("string")
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.0$|\.", "")
+    zeros = F.regexp_extract(text, r"E-([0-9]+)$", 1).try_cast("int") - 1
+    tiny = F.concat(F.when(x < 0, F.lit("-0.")).otherwise(F.lit("0.")), F.repeat(F.lit("0"), zeros), digits)
     small = F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
     big = x.cast("decimal(38,0)").cast("string")
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(x == 0, F.lit("0"))
         .when(F.isnan(x) | (F.abs(x) == float("inf")), x.cast("string"))
+        .when(F.abs(x) < 1e-3, tiny)
+        .when(F.abs(x) < 1e7, F.regexp_replace(text, r"\.0$", ""))
         .when(F.abs(x) < _PLAIN_LIMIT, small)
         .when(F.abs(x) < 1e38, big)
         .otherwise(x.cast("string"))

@@ -44,7 +44,17 @@ WAREHOUSE_COMMENTS = {
     "DOLocationID": "Zone where the meter was disengaged",
     "passenger_count": "Number of passengers, as entered by the driver",
     "trip_distance": "Trip distance in miles",
+    "lpep_pickup_datetime": "When the meter was engaged",
+    "lpep_dropoff_datetime": "When the meter was disengaged",
     "fare_amount": "Time-and-distance fare",
+    "extra": "Rush-hour and overnight charges",
+    "mta_tax": "Tax charged by metered rate",
+    "tip_amount": "Tips paid by card",
+    "tolls_amount": "Tolls paid during the trip",
+    "ehail_fee": "Fee for an electronic hail",
+    "improvement_surcharge": "Surcharge at the start of the trip",
+    "total_amount": "Total charged, cash tips excluded",
+    "congestion_surcharge": "Surcharge for trips in the congestion zone",
     "payment_type": "How the passenger paid",
     "trip_type": "Street hail or dispatch",
     "pickup_date": "Date of the pickup time; null when it is missing",

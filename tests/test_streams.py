@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from loadstone import workspace
 from loadstone.plans import trip_loads as L
 from loadstone.sources import trips as T
-from loadstone.streaming import trip_ingest
+from loadstone.plans import streams
+from loadstone.streaming import landing, trip_ingest
 from tests.test_keys_and_loads import YELLOW_SCHEMA, yellow_rows
 
 
@@ -44,3 +45,20 @@ def test_replayed_batch_inserts_nothing(spark):
     trip_ingest.merge_batch(df, 0, target, f"{db}.staging", audit_table=f"{db}.audit")
     assert L.read_target(spark, target).count() == 7
     assert spark.table(f"{db}.audit").count() == 2
+
+
+def test_landing_for_streams_keeps_each_row_once(spark):
+    folder = workspace.run_folder(spark, "test_landing")
+    streams.land_in_order(spark.range(200_000).withColumn("at", F.xxhash64("id")), folder, ["at"])
+    landed = spark.read.parquet(folder)
+    assert landed.count() == landed.distinct().count() == 200_000
+
+
+def test_raw_file_in_two_parts_lands_whole(spark):
+    """Made-up lines of one file, the part without the header first."""
+    folder = workspace.run_folder(spark, "test_raw_parts")
+    name = "yellow_tripdata_2021-01.csv"
+    for batch, rows in enumerate([[(3, "c,d"), (4, "e,f")], [(1, "A,B"), (2, "a,b")], [(1, "A,B"), (2, "a,b")]]):
+        part = spark.createDataFrame([(*row, name) for row in rows], "line_no bigint, line string, filename string")
+        landing.land_batch(part, min(batch, 1), f"{folder}/landed", f"{folder}/arrived")
+    assert sorted(r.value for r in spark.read.text(f"{folder}/landed").collect()) == ["a,b", "c,d", "e,f"]

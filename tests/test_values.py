@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadstone.functions import csvline as C
+from loadstone.functions import jsontext, keytext
 from loadstone.operators.aggregate import exact_mean_by
-from loadstone.plans import catalogue
+from loadstone.plans import api, catalogue
 
 
 def test_mean_rounds_ties_away_from_zero(spark):
@@ -70,3 +71,32 @@ def test_value_checks(spark):
     assert got["1.0"] == (False, False, True, True)
     assert got["two"] == (False, False, False, False)
     assert got["-3"][1] is True and got["1e3"][3] is True and got[".5"][3] is True
+
+
+def test_means_and_texts_keep_all_digits(spark):
+    df = spark.createDataFrame([("near", 1.0049999999), ("huge", 1e30), ("tie", 1.0), ("tie", 1.01), ("minus", -1.005)],
+                               "k string, v double")
+    assert dict(exact_mean_by(df, ["k"], F.col("v"), "m").collect()) == {"near": 1.0, "huge": 1e30, "tie": 1.01, "minus": -1.01}
+    values = {0.0010000000000000002: "0.0010000000000000002", 1.25e-7: "0.000000125", -2e-5: "-0.00002", 1e7: "10000000",
+              12345678.25: "12345678.25", 7.0: "7", -8.3: "-8.3", 1e-4: "0.0001"}
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert dict(df.select("v", keytext.double_text("v")).collect()) == values
+
+
+def test_json_fields_of_any_name(spark):
+    df = spark.createDataFrame([('{"a-b": 1, "c d": 2, "it\'s": 3, "x.y": 4, "plain": 5}',)], "body string")
+    v = jsontext.parse(F.col("body"))
+    names = ["a-b", "c d", "it's", "x.y", "plain", "none"]
+    assert list(df.select(*(jsontext.as_text(jsontext.field(v, n)).alias(f"f{i}") for i, n in enumerate(names))).first()) == [
+        "1", "2", "3", "4", "5", None]
+
+
+def test_only_web_addresses_are_fetched(spark):
+    assert api.urllib_transport("file:///etc/hostname", 1.0)[:2] == (None, None)
+    urls = spark.createDataFrame([("http://a",), ("http://b",)], "url string")
+
+    def answer(url, timeout):  # stands in for the network
+        return 200, f"page of {url}", None
+
+    got = api.fetch_urls(urls, transport=answer, concurrency=2).collect()
+    assert {(r.url, r.status, r.body) for r in got} == {(u, 200, f"page of {u}") for u in ("http://a", "http://b")}
