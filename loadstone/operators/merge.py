@@ -19,17 +19,10 @@ from pyspark.sql import functions as F
 
 from loadstone.operators import tables
 
-# Above this many distinct days the target is read whole instead of pruned.
-MAX_PROBE_DAYS = 20000
 
-
-def probe_days(source: DataFrame, probe: str) -> list | None:
-    """Distinct values of the source's probe-day column, or None when there
-    are more than :data:`MAX_PROBE_DAYS`."""
-    days = source.select(probe).distinct().limit(MAX_PROBE_DAYS + 1).collect()
-    if len(days) > MAX_PROBE_DAYS:
-        return None
-    return [r[0] for r in days]
+def probe_days(source: DataFrame, probe: str) -> list:
+    """Distinct values of the source's probe-day column."""
+    return [r[0] for r in source.select(probe).distinct().collect()]
 
 
 def day_ranges(days: list) -> list[tuple]:

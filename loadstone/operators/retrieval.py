@@ -9,7 +9,7 @@ before the shuffle), and gathered into one 256-value array per text.
 
 Exact top-k retrieval scores every question against every stored segment,
 but never materialises the pairs: question vectors are broadcast in batches
-of bounded size, each task scores its Arrow batch of segments with one
+of bounded size, whose results are written before the next one, each task scores its Arrow batch of segments with one
 matrix product and keeps only each question's best candidates (at most k
 per rounded score, the smallest article ids, so many exact copies of one
 text cannot flood a question), and a final per-question ranking over those
@@ -110,24 +110,20 @@ def top_k(store: DataFrame, questions: DataFrame, k: int = 3) -> DataFrame:
     if n == 0:
         return spark.createDataFrame([], "question_id bigint, rank int, article_id bigint, score double")
     batches = max(1, math.ceil(n / QUESTION_BATCH))
-    parts = []
+    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("article_id").asc())
+    folder = workspace.run_folder(spark, "nearest")
     for b in range(batches):
         chosen = questions.where(F.pmod(F.xxhash64("question_id"), F.lit(batches)) == b)
         rows = chosen.select("question_id", "embedding").collect()
-        if not rows:
-            continue
         ids = np.array([r[0] for r in rows], dtype=np.int64)
-        qmat = np.array([r[1] for r in rows], dtype=np.float32)
+        qmat = np.array([r[1] for r in rows], dtype=np.float32).reshape(len(rows), -1)
         shared = spark.sparkContext.broadcast((ids, qmat))
-        parts.append(store.select("article_id", "embedding").mapInPandas(
-            _candidates(shared, k), "question_id bigint, article_id bigint, score double"))
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
-    cand = cand.withColumn("score", F.round("score", 6))
-    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("article_id").asc())
-    ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("question_id", F.col("rank").cast("int").alias("rank"), "article_id", "score")
+        found = store.select("article_id", "embedding").mapInPandas(
+            _candidates(shared, k), "question_id bigint, article_id bigint, score double")
+        ranked = found.withColumn("score", F.round("score", 6)).withColumn("rank", F.row_number().over(w).cast("int"))
+        ranked.where(F.col("rank") <= k).select("question_id", "rank", "article_id", "score").write.mode("append").parquet(folder)
+        shared.destroy()
+    return spark.read.schema("question_id bigint, rank int, article_id bigint, score double").parquet(folder)
 
 
 # ---------------------------------------------------------------- model calls
@@ -142,14 +138,13 @@ def complete(messages: DataFrame, model: Callable[[list[dict]], str], parallelis
     the model's text or the error of a failed call."""
     def call(batches):
         for pdf in batches:
-            out = []
-            for i, msgs in zip(pdf[id_col], pdf[messages_col]):
+            for i, msgs in zip(pdf[id_col], pdf[messages_col]):  # one answer in memory at a time
                 conv = [{"role": m["role"], "content": m["content"]} for m in msgs]
                 try:
-                    out.append((i, model(conv), None))
+                    out = (i, model(conv), None)
                 except Exception as e:
-                    out.append((i, None, f"{type(e).__name__}: {e}"))
-            yield pd.DataFrame(out, columns=["id", "answer", "error"])
+                    out = (i, None, f"{type(e).__name__}: {e}")
+                yield pd.DataFrame([out], columns=["id", "answer", "error"])
 
     workspace.ship_package(messages.sparkSession)
     return (messages.select(F.col(id_col).alias(id_col), F.col(messages_col))

@@ -66,9 +66,14 @@ def replace_table(df: DataFrame, table: str, partition_by: str | None = None) ->
 
 def replace_partitions(df: DataFrame, table: str) -> None:
     """Replace only the partitions of ``table`` that ``df`` holds rows for."""
-    cols = df.sparkSession.table(table).columns
-    (df.select(*cols).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").insertInto(table))
+    spark, setting = df.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    # Inserts into a table take the mode from the session, not from the writer.
+    spark.conf.set(setting, "dynamic")
+    try:
+        df.select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(setting, before)
 
 
 def append(df: DataFrame, table: str, partition_by: str | None = None) -> None:

@@ -1,13 +1,16 @@
 """Jobs over raw trip files: scans, validation, landing, routing and loads.
 
-The input is the ``trip_lines`` table: every physical line of every raw CSV
-file, with its file name and line number. All parsing is done with column
+The input is a table such as ``trip_lines``: every physical line of every raw
+CSV file, with its file name and line number. ``csv_files.read_lines`` makes one
+from files. All parsing is done with column
 expressions (see :mod:`loadstone.functions.csvline`), so files of any size
 split across tasks by line, and no file is read by one task alone.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from loadstone.functions import csvline as C
 from loadstone.functions import keytext as K
 from loadstone.operators import row_index, tables
 from loadstone.plans import trip_loads as L
+from loadstone.sources import csv_files
 from loadstone.sources import raw_files as R
 from loadstone.sources import trips as T
 from loadstone.sources.tables import read_table
@@ -40,11 +44,9 @@ def csv_scan_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split data rows into rejected lines (with a reason) and good lines."""
-    checks = R.strict_checks(lines)
-    bad = checks.where(F.col("reason").isNotNull()).select(
-        "filename", "line_no", F.col("text").alias("line"), "reason")
-    good = checks.where(F.col("reason").isNull()).select("filename", "line_no", F.col("text").alias("line"))
-    return bad, good
+    workspace.ensure_checkpoint_dir(lines.sparkSession)
+    checks = R.strict_checks(lines).select("filename", "line_no", F.col("text").alias("line"), "reason").checkpoint()
+    return checks.where(F.col("reason").isNotNull()), checks.where(F.col("reason").isNull()).drop("reason")
 
 
 def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,20 +83,22 @@ def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
 def external_table(spark: SparkSession, lines: DataFrame, service: T.Service = T.YELLOW
                    ) -> tuple[DataFrame, DataFrame]:
     """The service's files exposed in place: rows of error-free files typed
-    with the warehouse profile (times as UTC instants), and the failed files
-    with their first bad line."""
+    with the warehouse profile, and the failed files with their first bad line.
+
+    Each call replaces the definitions, the temporary views
+    ``<service>_external`` (with times as UTC instants) and
+    ``<service>_external_failures``; the rows returned keep wall-clock times."""
     rows, failed = R.external_rows(lines, service)
     cols = [T.utc_instant(F.col(c)).alias(c) if c in (service.pickup, service.dropoff) else F.col(c)
             for c in service.layout]
-    return rows.select("filename", "line_no", *cols), failed
+    rows.select("filename", "line_no", *cols).createOrReplaceTempView(f"{service.name}_external")
+    failed.createOrReplaceTempView(f"{service.name}_external_failures")
+    return rows, failed
 
 
 def csv_external_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Yellow files read as external tables; the definition is replaced on
-    each run (a temporary view) and failed files are reported in another."""
-    rows, failed = external_table(spark, _lines(spark, tables_dir))
-    rows.createOrReplaceTempView("yellow_external")
-    failed.createOrReplaceTempView("yellow_external_failures")
+    """Yellow files read as external tables."""
+    external_table(spark, _lines(spark, tables_dir))
     return spark.table("yellow_external")
 
 
@@ -178,11 +182,37 @@ def load_raw_rowstore(spark: SparkSession, lines: DataFrame, target: L.TripTarge
     return rejected
 
 
+def load_csv_files(spark: SparkSession, paths: list[str] | str, targets: list[L.TripTarget],
+                   staging: str) -> DataFrame:
+    """Load CSV files, plain or gzipped and with columns in any order, into the
+    rowstore target of their service, in file-name order. A file with any bad
+    row loads nothing. Returns the rejected files with their first bad line."""
+    lines, rejected = csv_files.read_lines(spark, paths), []
+    for target in targets:
+        rows, bad = R.strict_by_name(lines, target.service)
+        keyed = _raw_rowstore_keyed(rows, target.service)
+        L.load_keyed(spark, keyed, target, f"{staging}_{target.service.name}",
+                     named=lambda winners: winners.withColumn("filename", R.base_name(F.col("filename"))))
+        rejected.append(bad)
+    return reduce(DataFrame.unionByName, rejected)
+
+
+def trips_of_all_services(spark: SparkSession, targets: list[L.TripTarget]) -> DataFrame:
+    """Rows of rowstore targets in one layout: the times are named alike, and
+    columns that a service lacks are null."""
+    parts = []
+    for target in targets:
+        s = target.service
+        parts.append(L.read_target(spark, target).withColumnsRenamed(
+            {s.pickup: "pickup_datetime", s.dropoff: "dropoff_datetime"}).withColumn("service", F.lit(s.name)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def load_raw_warehouse(spark: SparkSession, lines: DataFrame, target: L.TripTarget, staging: str,
                        file_table: str) -> DataFrame:
     """Load raw files read in place into a warehouse target, in file order;
     unreadable files load nothing. Returns the failed files."""
-    rows, failed = R.external_rows(lines, target.service)
+    rows, failed = external_table(spark, lines, target.service)
     L.load_keyed(spark, _raw_warehouse_keyed(rows, target.service), target, staging, file_table)
     return failed
 
@@ -217,10 +247,12 @@ def month_rows(lines: DataFrame, year: int, month: int, service: T.Service = T.Y
 
 def bulk_load(spark: SparkSession, rows: DataFrame, table: str, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Replace ``table`` with ``rows``: recreate it empty with their schema,
-    then append them. Returns the rows per chunk of ``chunk_size``."""
+    then append them in files of at most ``chunk_size`` rows. The rows per chunk
+    of ``chunk_size`` are kept in ``<table>_chunks`` and returned."""
     tables.replace_table(rows.limit(0), table)
-    rows.write.insertInto(table)
-    return row_index.chunk_sizes(spark.table(table), chunk_size)
+    rows.write.option("maxRecordsPerFile", chunk_size).insertInto(table)
+    tables.replace_table(row_index.chunk_sizes(spark.table(table), chunk_size), f"{table}_chunks")
+    return spark.table(f"{table}_chunks").orderBy("chunk")
 
 
 def bulk_load_month(spark: SparkSession, tables_dir: str, year: int = 2021, month: int = 1) -> DataFrame:

@@ -67,7 +67,7 @@ def _store_and_questions(spark: SparkSession, tables_dir: str) -> tuple[DataFram
     db, _ = workspace.run_database(spark, "retrieval")
     store = build_store(spark, _articles(spark, tables_dir), f"{db}.embedding_store")
     q = RT.embed(_questions(spark, tables_dir), "question_id", "prompt").withColumnRenamed("id", "question_id")
-    return store, q
+    return store, workspace.stored(q, "question_vectors")
 
 
 def retrieve_top_k(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
@@ -160,16 +160,11 @@ def corpus_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles whose text exactly repeats that of an article with a smaller
     id, with the smallest such id.
 
-    Texts are grouped by their SHA-256, so only hashes and ids are shuffled;
-    the texts of each candidate pair are then compared byte for byte."""
+    Texts are told apart by their SHA-256, so only hashes and ids are shuffled."""
     a = _articles(spark, tables_dir).where(F.col("text").isNotNull() & ~F.col("text").rlike(BLANK))
     h = a.select("article_id", F.sha2(F.col("text"), 256).alias("h"))
-    first = h.groupBy("h").agg(F.min("article_id").alias("duplicate_of"))
-    cand = h.join(first, "h").where(F.col("article_id") != F.col("duplicate_of"))
-    left = cand.join(a, "article_id")
-    right = a.select(F.col("article_id").alias("duplicate_of"), F.col("text").alias("first_text"))
-    return left.join(right, "duplicate_of").where(F.col("text") == F.col("first_text")).select(
-        "article_id", "duplicate_of")
+    first = h.groupBy("h").agg(F.min("article_id").alias("duplicate_of"), F.count("*").alias("n")).where("n > 1")
+    return h.join(first, "h").where("article_id != duplicate_of").select("article_id", "duplicate_of")
 
 
 def retrieve_top_k_approx(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:

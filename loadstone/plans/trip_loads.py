@@ -20,6 +20,7 @@ reads only the partitions its rows touch:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -158,15 +159,16 @@ def backfill(spark: SparkSession, rows: DataFrame, target: TripTarget, staging_t
 
 
 def load_keyed(spark: SparkSession, keyed_rows: DataFrame, target: TripTarget, staging_table: str,
-               file_table: str | None = None) -> None:
+               file_table: str | None = None, named: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """:func:`backfill` for rows that already carry the target's columns and
-    the probe day (as made by :func:`keyed`, or by a raw-file reader)."""
+    the probe day (as made by :func:`keyed`, or by a raw-file reader).
+    ``named`` may change the file names once it is settled which rows enter."""
     create_target(spark, target)
     staged = stage(spark, keyed_rows, staging_table)
     if file_table:
         keep_per_file(spark, staged, file_table)
     winners = ordered_load.first_file_rows(staged, KEY)
-    _merge_staged(spark, winners, target, staged)
+    _merge_staged(spark, named(winners), target, staged)
 
 
 def keep_per_file(spark: SparkSession, staged: DataFrame, file_table: str) -> None:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from loadstone import workspace
 from loadstone.functions import keytext as K
 from loadstone.operators import ordered_load
-from loadstone.operators.distinct import distinct_counts
-from loadstone.operators.aggregate import exact_mean_by, rank_desc
+from loadstone.operators.aggregate import distinct_estimate, exact_mean_by, rank_desc
+from loadstone.plans import trip_loads
 from loadstone.sources import trips as T
 from loadstone.sources.tables import read_table
 
@@ -68,16 +68,23 @@ def _trip_tuple(service: T.Service) -> Column:
     return F.struct(*[F.col(c) for c in T.trip_values(service)])
 
 
+def contested_keys(rows: DataFrame, values: list[str]) -> DataFrame:
+    """Keys whose rows are not all equal in ``values``.
+
+    Found from one hash per row, so full rows need to be read only for these
+    few keys. Whether a value is null is hashed too, since a null adds nothing
+    to a hash."""
+    row = F.xxhash64(*[F.col(c) for c in values], *[F.col(c).isNull() for c in values])
+    return rows.groupBy(KEY).agg(F.min(row).alias("a"), F.max(row).alias("b")).where("a != b").select(KEY)
+
+
 def key_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys held by rows that are not all equal, and whether the rows differ
-    in a key field (an unseparated-text collision) or only elsewhere.
-
-    Rows are first counted per key and trip-value tuple (a hash aggregate
-    combined in each task); the key fields are then read from the distinct
-    tuples, so the second level works on tuples, not rows."""
+    in a key field (an unseparated-text collision) or only elsewhere."""
     s = T.YELLOW
-    rows = _yellow(spark, tables_dir).select(T.rowstore_key(s).alias(KEY), _trip_tuple(s).alias("t"))
-    variants = rows.groupBy(KEY, "t").agg(F.count(F.lit(1)).alias("n"))
+    rows = _yellow(spark, tables_dir).withColumn(KEY, T.rowstore_key(s))
+    rows = rows.join(contested_keys(rows, T.trip_values(s)), KEY, "left_semi")
+    variants = rows.groupBy(KEY, _trip_tuple(s).alias("t")).agg(F.count(F.lit(1)).alias("n"))
     key_fields = F.struct(*[F.col(f"t.{c}") for c in ("VendorID", s.pickup, s.dropoff, "PULocationID",
                                                         "DOLocationID", "fare_amount", "trip_distance")])
     per_key = variants.select(KEY, "n", key_fields.alias("k")).groupBy(KEY).agg(
@@ -111,10 +118,11 @@ def lost_update_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     partial minimum; the key's kept file is the least of those. A tuple is
     held by the table exactly when its earliest file is the kept file, so
     every row of a tuple whose earliest file is later is a lost update. Only
-    those tuples are joined back to the rows."""
+    keys with differing rows are looked at."""
     s = T.YELLOW
-    rows = _yellow(spark, tables_dir).select("filename", "line_no", T.rowstore_key(s).alias(KEY),
-                                             _trip_tuple(s).alias("t"))
+    rows = _yellow(spark, tables_dir).withColumn(KEY, T.rowstore_key(s))
+    rows = rows.join(contested_keys(rows, T.trip_values(s)), KEY, "left_semi").select(
+        "filename", "line_no", KEY, _trip_tuple(s).alias("t"))
     per_tuple = rows.groupBy(KEY, "t").agg(F.min("filename").alias("tuple_first"))
     per_key = per_tuple.groupBy(KEY).agg(F.min("tuple_first").alias("kept_filename"))
     lost = per_tuple.join(per_key, KEY).where(F.col("tuple_first") != F.col("kept_filename")).select(
@@ -192,15 +200,17 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scheduled_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per service and held key: the file whose rows entered with it and
-    their count, after monthly runs (green then yellow) from 2019-01 to
-    2020-12. Equal to running the months in trigger order, since each
-    service's target keeps the earliest file holding a key."""
+    their count, after the months 2019-01 to 2020-12 are loaded into the
+    services' targets, green before yellow. Each target gets its months in one
+    ordered load, which gives the same table as a run per month."""
+    db, _ = workspace.run_database(spark, "scheduled_month_load")
     parts = []
     for rows, s in ((_green(spark, tables_dir), T.GREEN), (_yellow(spark, tables_dir), T.YELLOW)):
         month = T.file_month(F.col("filename"))
-        rows = rows.where((month >= "2019-01") & (month <= "2020-12"))
-        kept = ordered_load.kept_counts(rows.select("filename", T.rowstore_key(s).alias(KEY)), KEY)
-        parts.append(kept.select(F.lit(s.name).alias("service"), KEY, "filename", "copies"))
+        target = trip_loads.TripTarget(f"{db}.{s.table}", s)
+        trip_loads.backfill(spark, rows.where((month >= "2019-01") & (month <= "2020-12")), target, f"{db}.{s.name}_staging")
+        held = spark.table(target.table).groupBy(KEY, "filename").agg(F.count(F.lit(1)).alias("copies"))
+        parts.append(held.select(F.lit(s.name).alias("service"), KEY, "filename", "copies"))
     return parts[0].unionByName(parts[1])
 
 
@@ -312,16 +322,12 @@ def fare_quantiles_by_month_approx(spark: SparkSession, tables_dir: str, accurac
     return g.select("month", "fares", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
 
 
-def distinct_keys_per_day_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Rows and estimated distinct rowstore keys per pickup day.
-
-    HyperLogLog++ with relative standard deviation ``rsd`` (1% keeps large
-    estimates within 5% with overwhelming probability); days with few keys
-    are counted exactly (see :mod:`loadstone.operators.distinct`)."""
+def distinct_keys_per_day_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and estimated distinct rowstore keys per pickup day."""
     rows = _yellow(spark, tables_dir).select(
         F.col("tpep_pickup_datetime").cast("date").alias("pickup_date"), T.rowstore_key(T.YELLOW).alias(KEY))
-    counts = distinct_counts(rows, ["pickup_date"], KEY, rsd, rows_col="rows")
-    return counts.select("pickup_date", "rows", F.col("distinct").alias("distinct_keys_estimate"))
+    return rows.groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("rows"), distinct_estimate(F.col(KEY)).alias("distinct_keys_estimate"))
 
 
 def column_profile_rows(df: DataFrame) -> DataFrame:
@@ -344,27 +350,18 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return column_profile_rows(_yellow(spark, tables_dir))
 
 
-def column_distinct_estimates(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact non-null count and estimated distinct values.
-
-    Each row is unpivoted into one ``(column, value hash)`` pair per column,
-    and one HyperLogLog++ sketch per column combines the hashes in each task
-    before the shuffle; columns with few values are counted exactly. Values
-    are hashed by value, so negative zero counts as zero; two distinct values
-    share a 64-bit hash too rarely to move the estimate."""
-    pairs = []
+def column_distinct_estimates(df: DataFrame) -> DataFrame:
+    """Per column: exact non-null count and estimated distinct values, from one
+    aggregate over the table. Negative zero counts as zero."""
+    aggs = []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
         if f.dataType.simpleString() in ("double", "float"):
             c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-        pairs.append(F.struct(F.lit(i).alias("i"), F.when(c.isNotNull(), F.xxhash64(c)).alias("h")))
-    cells = df.select(F.inline(F.array(*pairs)))
-    per_col = distinct_counts(cells, ["i"], "h", rsd)
-    names = df.sparkSession.createDataFrame(
-        [(i, f.name) for i, f in enumerate(df.schema.fields)], "i int, column_name string")
-    return names.join(F.broadcast(per_col), "i", "left").select(
-        "column_name", F.coalesce("non_null", F.lit(0)).alias("non_null"),
-        F.coalesce("distinct", F.lit(0)).alias("distinct_estimate"))
+        aggs += [F.count(c).alias(f"n{i}"), distinct_estimate(F.when(c.isNotNull(), F.xxhash64(c))).alias(f"d{i}")]
+    return df.agg(*aggs).select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(f"n{i}").alias("non_null"), F.col(f"d{i}").alias("distinct_estimate"))
+        for i, name in enumerate(df.columns)])))
 
 
 def column_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -425,7 +422,7 @@ def _duck_num(c: str) -> str:
     return f"CASE WHEN {c} = 0 THEN '0' ELSE regexp_replace({c}::VARCHAR, '\\.0$', '') END"
 
 
-def _duck_rowstore_text(pickup: str, dropoff: str) -> str:
+def duck_rowstore_text(pickup: str, dropoff: str) -> str:
     return (f"concat_ws('', VendorID::VARCHAR, {pickup}::VARCHAR, {dropoff}::VARCHAR, PULocationID::VARCHAR, "
             f"DOLocationID::VARCHAR, {_duck_num('fare_amount')}, {_duck_num('trip_distance')})")
 
@@ -435,9 +432,9 @@ def _duck_warehouse_text(pickup: str, dropoff: str) -> str:
             f"PULocationID::VARCHAR, DOLocationID::VARCHAR)")
 
 
-_Y_TEXT = _duck_rowstore_text("tpep_pickup_datetime", "tpep_dropoff_datetime")
+_Y_TEXT = duck_rowstore_text("tpep_pickup_datetime", "tpep_dropoff_datetime")
 _Y_WTEXT = _duck_warehouse_text("tpep_pickup_datetime", "tpep_dropoff_datetime")
-_G_TEXT = _duck_rowstore_text("lpep_pickup_datetime", "lpep_dropoff_datetime")
+_G_TEXT = duck_rowstore_text("lpep_pickup_datetime", "lpep_dropoff_datetime")
 _G_WTEXT = _duck_warehouse_text("lpep_pickup_datetime", "lpep_dropoff_datetime")
 
 FINGERPRINT_HEX_SQL = f"""

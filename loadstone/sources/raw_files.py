@@ -1,9 +1,9 @@
 """Raw trip files as lines, and the three ways the loads read them.
 
 Input is a table of lines ``(filename, line_no, line)``, one row per
-physical line of each file, line 1 being the header. Each file's header is
-joined back to its lines by file name (one row per file, so the join's
-small side grows with the number of files, not rows).
+physical line of each file, line 1 being the header. The headers are written
+as a small table first, so that Spark knows their size and sends them to the
+lines; only with very many files are lines shuffled, by file and line number.
 
 The three readings of a file:
 
@@ -26,6 +26,11 @@ from pyspark.sql import functions as F
 
 from loadstone.functions import csvline as C
 from loadstone.sources import trips as T
+from loadstone.workspace import ensure_checkpoint_dir, stored
+
+HEADER_COPIES = 16
+"""Parts that a file's lines are dealt to where headers are not broadcast."""
+
 
 def base_name(filename: Column) -> Column:
     """The file name without directory or ``.gz``."""
@@ -37,9 +42,12 @@ def with_headers(lines: DataFrame) -> DataFrame:
     text, its column ``names`` (split once per file, on the header side of
     the join) and the file's ``service``."""
     cleaned = lines.select("filename", "line_no", C.strip_cr(F.col("line")).alias("text"))
-    headers = cleaned.where(F.col("line_no") == 1).select(
-        "filename", F.col("text").alias("header"), header_names(F.col("text")).alias("names"))
-    return cleaned.join(headers, "filename", "left").withColumn("service", T.service_of(F.col("filename")))
+    headers = stored(cleaned.where(F.col("line_no") == 1).select(
+        "filename", F.col("text").alias("header"), header_names(F.col("text")).alias("names")), "headers")
+    copies = headers.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(HEADER_COPIES - 1))))
+    dealt = cleaned.withColumn("_part", F.pmod("line_no", F.lit(HEADER_COPIES)).cast("int"))
+    return dealt.join(copies, ["filename", "_part"], "left").drop("_part").withColumn(
+        "service", T.service_of(F.col("filename")))
 
 
 def parsed(df: DataFrame, text: str = "text") -> DataFrame:
@@ -185,9 +193,6 @@ def strict_rowstore_rows(lines: DataFrame, service: T.Service) -> DataFrame:
     without any bad row, plus the ``rejected`` files with their first bad
     line. Returns ``(rows, rejected)``."""
     checks = strict_checks(lines.where(F.col("filename").startswith(service.name + "_")))
-    bad_files = checks.where(F.col("reason").isNotNull()).groupBy("filename").agg(
-        F.min("line_no").alias("first_bad_line"))
-    good = checks.join(bad_files.select("filename"), "filename", "left_anti")
     cols = []
     for i, c in enumerate(service.layout, start=1):
         v = F.col(f"v{i}")
@@ -195,7 +200,39 @@ def strict_rowstore_rows(lines: DataFrame, service: T.Service) -> DataFrame:
         v = F.when(~null, v)
         t = T.rowstore_type(c)
         cols.append((v if t == "string" else v.try_cast(t)).alias(c))
-    return good.select("filename", "line_no", *cols), bad_files
+    return _whole_files(checks.select("filename", "line_no", F.col("reason").isNull().alias("_good"), *cols))
+
+
+def _whole_files(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Splits parsed rows with a ``_good`` flag into the rows of files without
+    a bad row, and the other files with their first bad line."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
+    failed = rows.where(~F.col("_good")).groupBy("filename").agg(F.min("line_no").alias("first_bad_line"))
+    return rows.join(failed.select("filename"), "filename", "left_anti").drop("_good"), failed
+
+
+def strict_by_name(lines: DataFrame, service: T.Service) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`strict_rowstore_rows`, with values bound to the service's
+    columns by header name: columns that a file lacks are null, unknown ones are
+    ignored, and the order of columns does not matter."""
+    h = parsed(with_headers(lines.where(F.col("filename").startswith(service.name + "_")))
+               .where(F.col("line_no") > 1))
+
+    def cell(at: Column) -> Column:
+        value = C.at(F.col("vals"), at)
+        return F.when((at > 0) & (C.at(F.col("quoted"), at) | (value != "")), value)
+
+    places = F.array(*[F.array_position("names", c).cast("int") for c in service.layout])
+    h = h.select("filename", "line_no", "ok", (F.size("vals") == F.size("names")).alias("fits"),
+                 F.inline(F.array(F.struct(F.transform(places, cell).alias("cells")))))
+    checks, cols = [F.col("ok"), F.col("fits")], []
+    for i, c in enumerate(service.layout):
+        v, t = F.col("cells")[i], T.rowstore_type(c)
+        checks.append(_field_ok(_rowstore_kind(c), F.coalesce(v, F.lit("")), v.isNotNull()))
+        cols.append((v if t == "string" else v.try_cast(t)).alias(c))
+    good = F.coalesce(_all(checks), F.lit(False))
+    return _whole_files(h.select("filename", "line_no", good.alias("_good"), *cols))
 
 
 def external_rows(lines: DataFrame, service: T.Service = T.YELLOW) -> tuple[DataFrame, DataFrame]:
@@ -228,10 +265,7 @@ def external_rows(lines: DataFrame, service: T.Service = T.YELLOW) -> tuple[Data
         else:
             checks.append(v.isNull() | C.fits_decimal(v, t))
             cols.append(v.try_cast(t).alias(c))
-    h = h.withColumn("_good", F.coalesce(_all(checks), F.lit(False)))
-    failed = h.where(~F.col("_good")).groupBy("filename").agg(F.min("line_no").alias("first_bad_line"))
-    good = h.join(failed.select("filename"), "filename", "left_anti")
-    return good.select("filename", "line_no", *cols), failed
+    return _whole_files(h.select("filename", "line_no", F.coalesce(_all(checks), F.lit(False)).alias("_good"), *cols))
 
 
 def landed_lines(lines: DataFrame) -> DataFrame:

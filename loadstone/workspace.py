@@ -13,7 +13,7 @@ import os
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,6 +48,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/loadstone/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written below the shared folder and read back: computed once, and
+    of a size that later joins know."""
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def run_database(spark: SparkSession, job: str) -> tuple[str, str]:
     """Create a fresh database for one run of ``job``.
 
