@@ -1,10 +1,10 @@
 """Command-line bulk load of one month of yellow trips into a database table.
 
-    python -m loadstone.cli --lines /data/tables --url jdbc:postgresql://db/ny_taxi \
+    python -m loadstone.cli --files /data/csv --url jdbc:postgresql://db/ny_taxi \
         --user root --password root --year 2021 --month 1 --table yellow_taxi_data --chunksize 100000
 
-The month's raw files are read from the ``trip_lines`` table of ``--lines``,
-typed by column name and numbered; the table is recreated empty with the
+The month's files are read from the folder or pattern ``--files``, plain or
+gzipped, or from the ``trip_lines`` table of the folder ``--lines``. They are typed by column name and numbered; the table is recreated empty with the
 loaded schema, the rows are appended in JDBC batches of ``--chunksize``
 rows, and the row count of each chunk is printed, numbered from 1.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadstone.operators import row_index
 from loadstone.plans.raw_files import month_rows
+from loadstone.sources import csv_files
 from loadstone.sources.tables import read_table
 
 
@@ -30,7 +31,9 @@ def bulk_load_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str,
 
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    p.add_argument("--lines", required=True, help="folder holding trip_lines.parquet")
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", help="folder or pattern of .csv and .csv.gz files")
+    source.add_argument("--lines", help="folder holding trip_lines.parquet")
     p.add_argument("--url", required=True, help="JDBC URL of the database")
     p.add_argument("--user", default=None)
     p.add_argument("--password", default=None)
@@ -42,7 +45,8 @@ def main(argv: list[str] | None = None) -> None:
     a = p.parse_args(argv)
     spark = SparkSession.builder.appName("loadstone-bulk-load").getOrCreate()
     props = {k: v for k, v in (("user", a.user), ("password", a.password), ("driver", a.driver)) if v}
-    rows = month_rows(read_table(spark, a.lines, "trip_lines"), a.year, a.month)
+    lines = csv_files.read_lines(spark, a.files) if a.files else read_table(spark, a.lines, "trip_lines")
+    rows = month_rows(lines, a.year, a.month)
     for chunk, n in bulk_load_jdbc(rows, a.url, a.table, props, a.chunksize):
         print(f"Inserted chunk {chunk}: {n} rows")
 

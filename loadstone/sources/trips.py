@@ -86,7 +86,7 @@ def month_file_filter(filename: Column, service: str, year: int, month: int) ->
     pattern then drops other names sharing the prefix.
     """
     stem = f"{service}_tripdata_{year:04d}-{month:02d}"
-    return filename.startswith(stem) & filename.rlike("^" + stem + r"(_[0-9]+)?\.csv$")
+    return filename.startswith(stem) & filename.rlike("^" + stem + r"(_[0-9]+)?\.csv(\.gz)?$")
 
 
 def monthly_file_scan(trips: DataFrame, service: str, year: int, month: int) -> DataFrame:
