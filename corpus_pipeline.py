@@ -24,7 +24,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut line runs that an earlier document holds; documents of nothing else go."""
-    cut = line_dedup.remove_repeated_lines(docs).filter("n_removed = 0 or trim(text) != ''")
+    cut = line_dedup.remove_repeated_lines(docs).filter(
+        (F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast("long"))
     return cut.select(*docs.columns)

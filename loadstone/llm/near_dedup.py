@@ -4,10 +4,14 @@ Documents are compared as sets of five-word shingles. Equal sets are merged
 first. Each remaining set gets several trees: signatures of minimum hashes
 whose sorted order puts similar sets next to each other. Sets that share the
 first ``DEPTH`` values of a tree form a region of candidates; where a region
-is too dense for one task, it is split by the next value, as deep as needed.
+is too dense for one task, it is split by the next values, up to ``MOST_DEPTH``.
 Inside a region the full sets confirm links, growing each group from one
 member so that no pair within a group is spelled out, and connected components
 over all regions give the groups.
+
+Regions that stay dense hold one large group and few others. They are dealt
+out in parts that share some members, which joins the large group; the sets
+left outside it then meet every part, so no link inside a region is lost.
 """
 
 from __future__ import annotations
@@ -28,11 +32,13 @@ from loadstone.workspace import ensure_checkpoint_dir, ship_package
 SHINGLE = 5
 TREES = 12
 DEPTH = 3
-"""Values that candidates of a tree share: at a similarity of 0.85, two sets
-miss each other in all trees once in 90,000 times."""
-MOST_DEPTH = 8
+"""Values that candidates of a tree share: two sets miss each other in all
+trees once in 90,000 times at a similarity of 0.85, once in 5,000 at 0.8."""
+MOST_DEPTH = 5
 REGION_SETS = 1024
 """Sets that one task compares; denser regions are split by deeper values."""
+COMMON_SETS = 8
+"""Sets that all parts of a dealt region share."""
 
 _FACTORS = stream(11, TREES * MOST_DEPTH) | np.uint64(1)
 
@@ -139,9 +145,9 @@ def _link_region(percent: int):
     return link
 
 
-def _regions(sketches: DataFrame, region_sets: int) -> DataFrame:
-    """``region`` and ``doc_id``: sets that share the start of a tree."""
-    depths = range(DEPTH, MOST_DEPTH + 1)
+def _regions(sketches: DataFrame, region_sets: int) -> tuple[DataFrame, DataFrame]:
+    """``region`` and ``doc_id``: sets that share the start of a tree; and
+    ``region``, ``part`` and ``doc_id`` of the regions that were dealt out."""
 
     def key(depth: int) -> Column:
         return F.xxhash64("tree", F.slice("values", 1, depth), F.lit(depth))
@@ -149,35 +155,50 @@ def _regions(sketches: DataFrame, region_sets: int) -> DataFrame:
     rows = sketches.select("doc_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)),
         lambda tree: F.slice("trees", tree * MOST_DEPTH + 1, MOST_DEPTH))).alias("tree", "values"))
-    found = []
-    for depth in depths:
+    regions = None
+    for depth in range(DEPTH, MOST_DEPTH + 1):
         keyed = rows.withColumn("region", key(depth))
         sizes = keyed.groupBy("region").count().filter("count > 1")
         keyed = keyed.join(sizes, "region").checkpoint()
-        found.append(keyed.filter(F.col("count") <= region_sets).select("region", "doc_id"))
-        rows = keyed.filter(F.col("count") > region_sets)
-        if rows.isEmpty():
+        found = keyed.filter(F.col("count") <= region_sets).select("region", "doc_id")
+        regions = found if regions is None else regions.unionByName(found)
+        dense = keyed.filter(F.col("count") > region_sets)
+        rows = dense.drop("region", "count")
+        if dense.isEmpty():
             break
-        if depth == MOST_DEPTH:
-            # Nearly equal sets throughout: deal them out, each part with the
-            # region's first set as the common neighbour.
-            parts = F.ceil(F.col("count") / region_sets)
-            dealt = rows.select(F.xxhash64("region", F.pmod(F.xxhash64("doc_id"), parts)).alias("part"), "region", "doc_id")
-            first = rows.groupBy("region").agg(F.min("doc_id").alias("doc_id"))
-            shared = dealt.select("region", "part").distinct().join(first, "region").select("part", "region", "doc_id")
-            found.append(dealt.unionByName(shared).distinct().select(F.col("part").alias("region"), "doc_id"))
-        rows = rows.drop("region", "count")
-    regions = found[0]
-    for more in found[1:]:
-        regions = regions.unionByName(more)
+    # Parts are numbered by a hash of the document, so a region's size does not matter.
+    part = F.xxhash64("region", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.ceil(F.col("count") / region_sets)))
+    dealt = dense.select("region", part.alias("part"), "doc_id")
+    common = dealt.groupBy("region", F.pmod(F.xxhash64("doc_id"), F.lit(COMMON_SETS))).agg(
+        F.min("doc_id").alias("doc_id")).select("region", "doc_id")
+    shared = dealt.select("region", "part").distinct().join(common, "region").select("part", "doc_id")
+    regions = regions.unionByName(
+        dealt.select("part", "doc_id").unionByName(shared).distinct().withColumnRenamed("part", "region"))
     # Small groups meet in most trees with the same members; one region will do.
     members = regions.groupBy("region").agg(
         F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members"), F.count("*").alias("n"))
     once = members.groupBy("members", "n").agg(F.min("region").alias("region")).select("region")
-    return regions.join(once, "region").checkpoint()
-
-
-def near_duplicates(docs: DataFrame, percent: int = 85, region_sets: int = REGION_SETS) -> DataFrame:
+    return regions.join(once, "region").checkpoint(), dealt
+
+
+def _outsider_regions(dealt: DataFrame, groups: DataFrame, region_sets: int) -> DataFrame:
+    """``region`` and ``doc_id``: each part of a dealt region together with the
+    region's sets that are outside its largest group so far."""
+    named = dealt.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "region", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    sizes = named.groupBy("region", "component").count()
+    largest = sizes.groupBy("region").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
+                                          F.sum("count").alias("all"), F.max("count").alias("inside"))
+    chunks = F.ceil((F.col("all") - F.col("inside")) / region_sets)
+    outside = named.join(largest.filter("inside < all"), "region").filter("component != largest").select(
+        "region", "doc_id", F.pmod(F.xxhash64("doc_id", F.lit("chunk")), chunks).alias("chunk")).checkpoint()
+    parts = dealt.select("region", "part").distinct()
+    met = F.xxhash64("part", "chunk").alias("region")
+    return outside.join(parts, "region").select(met, "doc_id").unionByName(
+        dealt.join(outside.select("region", "chunk").distinct(), "region").select(met, "doc_id")).distinct().checkpoint()
+
+
+def near_duplicates(docs: DataFrame, percent: int = 80, region_sets: int = REGION_SETS) -> DataFrame:
     """Groups of documents whose shingle sets are similar, directly or through
     others, by ``percent`` of the union or more.
 
@@ -198,11 +219,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85, region_sets: int = REGIO
     # One document stands for all with the same set.
     alike = named.groupBy("content", "content2", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.first("trees").alias("trees"))
-    regions = _regions(alike, region_sets)
-    wanted = texts.join(regions.select("doc_id").distinct(), "doc_id")
-    sets = wanted.mapInArrow(_full_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
-    links = regions.join(sets, "doc_id").groupBy("region").applyInArrow(_link_region(percent), "a long, b long")
-    groups = connected_components(links).withColumnsRenamed({"node": "first_id"})
+
+    def links(regions: DataFrame) -> DataFrame:
+        wanted = texts.join(regions.select("doc_id").distinct(), "doc_id")
+        sets = wanted.mapInArrow(_full_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
+        return regions.join(sets, "doc_id").groupBy("region").applyInArrow(_link_region(percent), "a long, b long")
+
+    regions, dealt = _regions(alike, region_sets)
+    groups = connected_components(links(regions))
+    if not dealt.isEmpty():
+        outsiders = _outsider_regions(dealt, groups, region_sets)
+        if not outsiders.isEmpty():
+            groups = connected_components(
+                links(outsiders).unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    groups = groups.withColumnRenamed("node", "first_id")
     first = alike.select("content", "content2", F.col("n_shingles").alias("n"), F.col("doc_id").alias("first_id")).join(
         groups, "first_id", "left").select("content", "content2", "n", F.coalesce("component", "first_id").alias("component"))
     joined = sketches.select("doc_id", "n_shingles", "content", "content2").join(
@@ -223,4 +253,4 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_duplicates(read_table(spark, tables_dir, "documents"))
+    return near_duplicates(read_table(spark, tables_dir, "documents"), percent=85)

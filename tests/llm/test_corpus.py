@@ -81,18 +81,38 @@ def shingles(text: str) -> frozenset:
     return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-@pytest.mark.parametrize("region_sets", [1024, 3])
-def test_near_duplicates_equal_brute_force(docs, region_sets):
-    docs = unique(docs)
+def assert_groups_equal_brute_force(docs, percent, region_sets):
     sets = {doc_id: shingles(text) for doc_id, text in texts_of(docs)}
     group = {doc_id: doc_id for doc_id in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {k: new if v == old else v for k, v in group.items()}
-    for doc_id, row in by_id(near_dedup.near_duplicates(docs, region_sets=region_sets)).items():
-        assert (row.n_shingles, row.component_id, row.kept) == (len(sets[doc_id]), group[doc_id], group[doc_id] == doc_id)
+    found = by_id(near_dedup.near_duplicates(docs, percent, region_sets))
+    assert {doc_id: (row.n_shingles, row.component_id, row.kept) for doc_id, row in found.items()} == {
+        doc_id: (len(sets[doc_id]), group[doc_id], group[doc_id] == doc_id) for doc_id in sets}
+
+
+@pytest.mark.parametrize("percent, region_sets", [(85, 1024), (80, 3)])
+def test_near_duplicates_equal_brute_force(docs, percent, region_sets):
+    assert_groups_equal_brute_force(unique(docs), percent, region_sets)
+
+
+def test_a_dense_region_keeps_links_of_single_members(spark):
+    """Many copies with one changed word each, and some with one more change,
+    which are near to a single copy only."""
+    body = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(60):
+        copy = list(body)
+        copy[10 + i] = f"changed{i}"
+        texts.append(" ".join(copy))
+        if i % 10 == 0:
+            copy[100] = f"again{i}"
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert_groups_equal_brute_force(docs, 80, 4)
 
 
 def test_components_of_a_long_chain(spark):
