@@ -19,7 +19,7 @@ candidates picks the top k.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,6 +35,7 @@ TOKEN = r"[\p{L}\p{N}]+"
 # segment-by-question scores held by one task at a time.
 QUESTION_BATCH = 20000
 SCORE_CELLS = 4_000_000
+CANDIDATE_SCHEMA = "question_id bigint, article_id bigint, score double"
 
 
 def tokens(text: Column) -> Column:
@@ -60,43 +61,53 @@ def embed(df: DataFrame, id_col: str, text_col: str, dims: int = DIMENSIONS) ->
     return per.select("id", vec.alias("embedding"))
 
 
+def _best(ids: np.ndarray, q: np.ndarray, segments: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
+    """Candidates for each question's top ``k`` among ``segments``, a bounded
+    number of scores at a time."""
+    q = q.astype(np.float64)
+    qn = q / np.linalg.norm(q, axis=1, keepdims=True)
+    step = max(1, SCORE_CELLS // max(1, len(ids)))
+    for start in range(0, len(segments), step):
+        part = segments.iloc[start:start + step]
+        d = np.stack(part["embedding"].to_numpy()).astype(np.float64)
+        d = d / np.linalg.norm(d, axis=1, keepdims=True)
+        s = d @ qn.T
+        r = np.round(s, 6)
+        kk = min(k, len(part))
+        kth = -np.partition(-r, kk - 1, axis=0)[kk - 1]
+        rows, cols = np.nonzero(r >= kth[None, :] - 2e-6)
+        cand = pd.DataFrame({
+            "q": cols, "r": r[rows, cols],
+            "article_id": part["article_id"].to_numpy()[rows], "score": s[rows, cols],
+        })
+        # Ties are broken by the smaller article id, so per question and
+        # rounded score only the k smallest ids can still make the top k.
+        cand = cand.sort_values(["q", "r", "article_id"], ascending=[True, False, True])
+        cand = cand[cand.groupby(["q", "r"]).cumcount() < k]
+        yield pd.DataFrame({"question_id": ids[cand["q"].to_numpy()],
+                            "article_id": cand["article_id"].to_numpy(),
+                            "score": cand["score"].to_numpy()})
+
+
 def _candidates(batch, k: int):
     """A mapInPandas function scoring segment batches against the broadcast
-    questions ``batch`` (ids and stored vectors), emitting each question's
-    candidates for its top k."""
+    questions ``batch`` (ids and stored vectors)."""
 
     def score(batches):
-        ids, q = batch.value
-        q = q.astype(np.float64)
-        qn = q / np.linalg.norm(q, axis=1, keepdims=True)
         for pdf in batches:
-            if pdf.empty:
-                continue
-            step = max(1, SCORE_CELLS // max(1, len(ids)))
-            for start in range(0, len(pdf), step):
-                part = pdf.iloc[start:start + step]
-                d = np.stack(part["embedding"].to_numpy()).astype(np.float64)
-                d = d / np.linalg.norm(d, axis=1, keepdims=True)
-                s = d @ qn.T
-                r = np.round(s, 6)
-                kk = min(k, len(part))
-                kth = -np.partition(-r, kk - 1, axis=0)[kk - 1]
-                rows, cols = np.nonzero(r >= kth[None, :] - 2e-6)
-                cand = pd.DataFrame({
-                    "q": cols, "r": r[rows, cols],
-                    "article_id": part["article_id"].to_numpy()[rows], "score": s[rows, cols],
-                })
-                # Ties are broken by the smaller article id, so per question and
-                # rounded score only the k smallest ids can still make the top k.
-                cand = cand.sort_values(["q", "r", "article_id"], ascending=[True, False, True])
-                cand = cand[cand.groupby(["q", "r"]).cumcount() < k]
-                yield pd.DataFrame({"question_id": ids[cand["q"].to_numpy()],
-                                    "article_id": cand["article_id"].to_numpy(),
-                                    "score": cand["score"].to_numpy()})
+            if not pdf.empty:
+                yield from _best(*batch.value, pdf, k)
 
     return score
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best candidates of each question."""
+    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("article_id").asc())
+    ranked = found.withColumn("score", F.round("score", 6)).withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("question_id", "rank", "article_id", "score")
+
+
 def top_k(store: DataFrame, questions: DataFrame, k: int = 3) -> DataFrame:
     """For each question, the ``k`` stored segments with the highest cosine
     score (rounded to 6 places), ties broken by smaller ``article_id``.
@@ -110,7 +121,6 @@ def top_k(store: DataFrame, questions: DataFrame, k: int = 3) -> DataFrame:
     if n == 0:
         return spark.createDataFrame([], "question_id bigint, rank int, article_id bigint, score double")
     batches = max(1, math.ceil(n / QUESTION_BATCH))
-    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("article_id").asc())
     folder = workspace.run_folder(spark, "nearest")
     for b in range(batches):
         chosen = questions.where(F.pmod(F.xxhash64("question_id"), F.lit(batches)) == b)
@@ -118,10 +128,8 @@ def top_k(store: DataFrame, questions: DataFrame, k: int = 3) -> DataFrame:
         ids = np.array([r[0] for r in rows], dtype=np.int64)
         qmat = np.array([r[1] for r in rows], dtype=np.float32).reshape(len(rows), -1)
         shared = spark.sparkContext.broadcast((ids, qmat))
-        found = store.select("article_id", "embedding").mapInPandas(
-            _candidates(shared, k), "question_id bigint, article_id bigint, score double")
-        ranked = found.withColumn("score", F.round("score", 6)).withColumn("rank", F.row_number().over(w).cast("int"))
-        ranked.where(F.col("rank") <= k).select("question_id", "rank", "article_id", "score").write.mode("append").parquet(folder)
+        found = store.select("article_id", "embedding").mapInPandas(_candidates(shared, k), CANDIDATE_SCHEMA)
+        _ranked(found, k).write.mode("append").parquet(folder)
         shared.destroy()
     return spark.read.schema("question_id bigint, rank int, article_id bigint, score double").parquet(folder)
 
@@ -171,79 +179,105 @@ def extractive_model(messages: list[dict]) -> str:
 
 # ---------------------------------------------------------------- approximate
 
-# Upper bound on the number of clusters, which bounds the broadcast centroids.
-MAX_CLUSTERS = 4096
+# Segments per cluster that the clustering is fitted on, and most segments of a
+# cluster that one task scores.
+FIT_PER_CLUSTER = 50
+CLUSTER_SEGMENTS = 50_000
 
 
-def _probe(centers: np.ndarray, sizes: np.ndarray, probes: int, k: int):
-    """A mapInPandas function choosing, per question, the clusters to
-    search: its ``probes`` nearest centroids, extended until they hold at
-    least ``k`` segments."""
-    cn = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-30)
+def _probe(clusters: list, probes: int, k: int):
+    """A mapInPandas function choosing, per question, the clusters to search:
+    the ``probes`` whose best segments may score highest, extended until they
+    hold at least ``k`` segments. ``clusters`` has ``cluster, held, mean,
+    variance``."""
+    names, sizes = (np.array([row[i] for row in clusters]) for i in (0, 1))
+    mean, variance = (np.array([row[i].toArray() for row in clusters]) for i in (2, 3))
 
     def choose(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            q = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
-            order = np.argsort(-(q @ cn.T), axis=1, kind="stable")
-            held = np.cumsum(sizes[order], axis=1)
-            before = held - sizes[order]
-            take = (np.arange(order.shape[1])[None, :] < probes) | (before < k)
-            rows, cols = np.nonzero(take)
-            yield pd.DataFrame({"question_id": pdf["question_id"].to_numpy()[rows],
-                                "cluster": order[rows, cols].astype(np.int32)})
+            for start in range(0, len(pdf), 1000):
+                part = pdf.iloc[start:start + 1000]
+                q = np.stack(part["embedding"].to_numpy()).astype(np.float64)
+                # Few segments score above the mean by more than three deviations.
+                order = np.argsort(-(q @ mean.T + 3 * np.sqrt(q ** 2 @ variance.T)), axis=1, kind="stable")
+                before = np.cumsum(sizes[order], axis=1) - sizes[order]
+                take = (np.arange(order.shape[1])[None, :] < probes) | (before < k)
+                rows, cols = np.nonzero(take)
+                yield pd.DataFrame({"question_id": part["question_id"].to_numpy()[rows],
+                                    "embedding": part["embedding"].to_numpy()[rows],
+                                    "cluster": names[order[rows, cols]].astype(np.int32)})
 
     return choose
 
 
-def cosine(a: Column, b: Column) -> Column:
-    """Cosine similarity of two float arrays of equal length."""
-    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda s, x: s + x)
-    na = F.sqrt(F.aggregate(F.transform(a, lambda x: x.cast("double") * x.cast("double")), F.lit(0.0), lambda s, x: s + x))
-    nb = F.sqrt(F.aggregate(F.transform(b, lambda x: x.cast("double") * x.cast("double")), F.lit(0.0), lambda s, x: s + x))
-    return dot / (na * nb)
+def _score_block(k: int):
+    """A cogroup function scoring one part of a cluster against the questions
+    that search it."""
+
+    def score(segments: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
+        if segments.empty or questions.empty:
+            return pd.DataFrame({"question_id": [], "article_id": [], "score": []})
+        return pd.concat(_best(questions["question_id"].to_numpy(), np.stack(questions["embedding"].to_numpy()),
+                               segments, k))
+
+    return score
 
 
 def approx_top_k(store: DataFrame, questions: DataFrame, k: int = 3, clusters: int | None = None,
-                 probe_fraction: float = 0.4, min_probes: int = 2, seed: int = 7) -> DataFrame:
+                 probe_fraction: float = 0.6, min_probes: int = 2, seed: int = 7) -> DataFrame:
     """Approximate top-k by an inverted-file index.
 
-    Segments are clustered with k-means under cosine distance
-    (about sqrt(n) clusters, at most :data:`MAX_CLUSTERS`); each question
-    searches its nearest ``probe_fraction`` of the clusters (at least
-    ``min_probes``, and enough clusters to hold ``k`` segments), and the
-    candidates are scored exactly. Work per question is a fraction of the
-    store instead of all of it. Returns ``question_id, rank, article_id,
-    score`` like :func:`top_k`."""
+    All segments are dealt to about 2 * sqrt(n) clusters by their difference
+    from the mean segment, which most texts share. The clusters are fitted by
+    k-means on about :data:`FIT_PER_CLUSTER` different segments for each. A question
+    searches the most promising ``probe_fraction`` of them (at least
+    ``min_probes``, and enough to hold ``k`` segments). Each cluster meets its
+    questions in parts of bounded size, which score exactly and pass on only
+    the best candidates. Returns ``question_id, rank, article_id, score`` like
+    :func:`top_k`."""
+    from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import Normalizer, StandardScaler
     from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
 
     spark = store.sparkSession
     workspace.ship_package(spark)
-    n = store.count()
+    different = workspace.stored(
+        store.select("embedding").distinct(), "different").withColumn("vector", array_to_vector("embedding"))
+    n = different.count()
     if n == 0:
         return spark.createDataFrame([], "question_id bigint, rank int, article_id bigint, score double")
-    c = clusters or max(1, int(round(math.sqrt(n))))
-    c = max(1, min(c, MAX_CLUSTERS, n))
-    feats = store.select("article_id", "embedding", array_to_vector("embedding").alias("features"))
+    c = min(n, clusters or max(2, round(2 * math.sqrt(n))))
+    feats = store.select("article_id", "embedding", array_to_vector("embedding").alias("vector"))
     if c > 1:
-        model = KMeans(k=c, seed=seed, distanceMeasure="cosine", maxIter=20).fit(feats)
-        centers = np.array([np.asarray(x) for x in model.clusterCenters()], dtype=np.float64)
-        assigned = model.transform(feats).select("article_id", "embedding",
-                                                 F.col("prediction").cast("int").alias("cluster"))
+        share = min(1.0, FIT_PER_CLUSTER * c / n)
+        model = Pipeline(stages=[
+            StandardScaler(inputCol="vector", outputCol="difference", withMean=True, withStd=False),
+            Normalizer(inputCol="difference", outputCol="features"),
+            KMeans(k=c, seed=seed, maxIter=20, predictionCol="cluster"),
+        ]).fit(different.sample(share, seed) if share < 1 else different)
+        assigned = model.transform(feats).select("article_id", "embedding", "vector", "cluster")
     else:
-        centers = np.ones((1, len(store.first()["embedding"])), dtype=np.float64)
-        assigned = feats.select("article_id", "embedding", F.lit(0).alias("cluster"))
-    c = len(centers)
-    counts = dict(assigned.groupBy("cluster").count().collect())
-    sizes = np.array([counts.get(i, 0) for i in range(c)], dtype=np.int64)
-    probes = max(min_probes, int(math.ceil(probe_fraction * c)))
-    chosen = questions.select("question_id", "embedding").mapInPandas(
-        _probe(centers, sizes, probes, k), "question_id bigint, cluster int")
-    q = chosen.join(questions.select("question_id", F.col("embedding").alias("q")), "question_id")
-    pairs = q.join(assigned, "cluster")
-    scored = pairs.select("question_id", "article_id", F.round(cosine(F.col("q"), F.col("embedding")), 6).alias("score"))
-    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("article_id").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("question_id", F.col("rank").cast("int").alias("rank"), "article_id", "score")
+        assigned = feats.withColumn("cluster", F.lit(0))
+    assigned = workspace.stored(assigned, "clusters")
+    found = assigned.groupBy("cluster").agg(
+        F.count("*").alias("held"), Summarizer.mean(F.col("vector")).alias("mean"),
+        Summarizer.variance(F.col("vector")).alias("variance")).collect()  # one row a cluster
+    probes = max(min_probes, math.ceil(probe_fraction * len(found)))
+    chosen = workspace.stored(questions.select("question_id", "embedding").mapInPandas(
+        _probe(found, probes, k), "question_id bigint, embedding array<float>, cluster int"), "probes")
+    # Large clusters and those that many questions search are cut in blocks.
+    held = assigned.groupBy("cluster").agg(F.count("*").alias("held"))
+    blocks = held.join(chosen.groupBy("cluster").agg(F.count("*").alias("asked")), "cluster").select(
+        "cluster", F.ceil(F.col("held") / CLUSTER_SEGMENTS).alias("parts"),
+        F.ceil(F.col("asked") / QUESTION_BATCH).alias("chunks"))
+    segments = assigned.join(blocks, "cluster").select(
+        "cluster", F.pmod(F.xxhash64("article_id"), "parts").alias("part"),
+        F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), "article_id", "embedding")
+    asked = chosen.join(blocks, "cluster").select(
+        "cluster", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        F.pmod(F.xxhash64("question_id"), "chunks").alias("chunk"), "question_id", "embedding")
+    block = ("cluster", "part", "chunk")
+    return _ranked(segments.groupBy(*block).cogroup(asked.groupBy(*block)).applyInPandas(
+        _score_block(k), CANDIDATE_SCHEMA), k)

@@ -105,3 +105,38 @@ def test_many_exact_copies_tie_and_stay_bounded(spark):
                  "question_id", "prompt").withColumnRenamed("id", "question_id")
     got = [(r.rank, r.article_id) for r in RT.top_k(store, q, 3).orderBy("rank").collect()]
     assert got == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_approximate_search_finds_most_of_the_exact_hits(spark, sf001, monkeypatch):
+    store, questions = P._store_and_questions(spark, sf001)
+    exact = RT.top_k(store, questions, 3).collect()
+    worst = {}
+    for r in exact:
+        worst[r.question_id] = min(r.score, worst.get(r.question_id, 1))
+    # Small blocks, so that clusters and their questions are cut.
+    monkeypatch.setattr(RT, "CLUSTER_SEGMENTS", 5)
+    monkeypatch.setattr(RT, "QUESTION_BATCH", 7)
+    rows = RT.approx_top_k(store, questions, 3).collect()
+    assert len({(r.question_id, r.article_id) for r in rows}) == len(rows) == len(exact)
+    assert sum(r.score >= worst[r.question_id] for r in rows) >= 0.9 * len(exact)
+    # A store of one text, and one of copies only.
+    for n in (1, 4):
+        copies = spark.range(n).select(F.col("id").alias("article_id")).join(store.limit(1).select("embedding"))
+        rows = RT.approx_top_k(copies, questions.limit(2), 3).collect()
+        assert sorted(r.article_id for r in rows) == sorted(list(range(min(n, 3))) * 2)
+
+
+def test_questions_are_answered_with_and_without_context(spark, tmp_path):
+    spark.createDataFrame(ARTICLES, "article_id bigint, text string").write.parquet(f"{tmp_path}/kb_articles.parquet")
+    spark.createDataFrame(QUESTIONS, "question_id bigint, prompt string").write.parquet(f"{tmp_path}/questions.parquet")
+
+    def repeat(messages):
+        return " | ".join(f"{m['role']}: {m['content']}" for m in messages)
+
+    asked = {i: prompt for i, prompt in QUESTIONS if prompt}
+    plain = P.answer_questions_without_context(spark, str(tmp_path), repeat).collect()
+    assert {r.question_id: (r.answer, r.error) for r in plain} == {i: (f"user: {p}", None) for i, p in asked.items()}
+    grounded = {r.question_id: r.answer for r in P.answer_questions_with_context(spark, str(tmp_path), repeat).collect()}
+    assert grounded.keys() == asked.keys()
+    assert all(grounded[i].startswith("system: ") and grounded[i].endswith(f"Question: {p}") for i, p in asked.items())
+    assert "user: Context:\nBrand prices and catalogue pages." in grounded[11]
