@@ -224,7 +224,7 @@ def _score_block(k: int):
 
 
 def approx_top_k(store: DataFrame, questions: DataFrame, k: int = 3, clusters: int | None = None,
-                 probe_fraction: float = 0.6, min_probes: int = 2, seed: int = 7) -> DataFrame:
+                 probe_fraction: float = 0.7, min_probes: int = 2, seed: int = 7) -> DataFrame:
     """Approximate top-k by an inverted-file index.
 
     All segments are dealt to about 2 * sqrt(n) clusters by their difference
