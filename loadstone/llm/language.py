@@ -6,6 +6,10 @@ evidence; their likelihoods multiply to one posterior per language. Letter
 models and host priors are counts over all rows. A host's prior leans on that
 of its domain, and a domain's on the whole corpus, the more the fewer rows
 they have.
+
+A text may also be in none of the languages. That hypothesis has a letter model
+of its own: half of it is flat, so it fits any letters a little, and half is
+learned from texts that declare another language.
 """
 
 from __future__ import annotations
@@ -23,6 +27,12 @@ from loadstone.sources.tables import read_table
 from loadstone.workspace import ensure_checkpoint_dir, ship_package
 
 LANGUAGES = ("de", "en", "es", "fr")
+OTHER = "other"
+"""Stands for every language that is not looked for."""
+# Codes that count as a language when declared; anything else says nothing.
+LANGUAGE_CODES = (
+    "ar", "bg", "bn", "ca", "cs", "da", "de", "el", "en", "es", "et", "fa", "fi", "fr", "he", "hi", "hr", "hu", "id", "it",
+    "ja", "ko", "lt", "lv", "ms", "nl", "no", "pl", "pt", "ro", "ru", "sk", "sl", "sr", "sv", "th", "tr", "uk", "ur", "vi", "zh")
 # Address suffixes of countries where one of the languages prevails.
 SUFFIX_LANGUAGES = {
     "de": "de", "at": "de", "li": "de",
@@ -37,6 +47,10 @@ PRIOR_ROWS = 20.0
 """Rows that the prior of the level above counts for."""
 INDEPENDENT_TRIGRAMS = 60
 """Neighbouring trigrams overlap, so a long text counts as this many."""
+UNSEEN_SHARE = 0.02
+"""Probability that each language leaves for trigrams outside its own texts."""
+OTHER_PRIOR = 0.0001
+"""Low, so that a few unusual letters do not outweigh the host's languages."""
 LEAST_CONFIDENCE = 0.4
 
 _SLOTS = 1 << 15
@@ -54,27 +68,35 @@ def _trigrams(text: bytes) -> np.ndarray:
 
 
 def _letter_models(rows: DataFrame, languages: Sequence[str]) -> np.ndarray:
-    """Log probability of each trigram slot in texts that declare a language."""
+    """Log probability of each trigram slot in texts that declare a language,
+    and in the last row for texts of other languages."""
+    names = [*languages, OTHER]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(languages), _SLOTS), dtype=np.int64)
+        totals = np.zeros((len(names), _SLOTS), dtype=np.int64)
         for batch in batches:
             for text, declared in zip(batch["text"].to_pylist(), batch["declared"].to_pylist()):
-                totals[languages.index(declared)] += np.bincount(_trigrams(text), minlength=_SLOTS)
+                totals[names.index(declared)] += np.bincount(_trigrams(text), minlength=_SLOTS)
         which, slot = np.nonzero(totals)
         yield pa.RecordBatch.from_arrays(
             [pa.array(which), pa.array(slot), pa.array(totals[which, slot])], ["which", "slot", "n"])
 
-    known = rows.filter(F.col("declared").isin(*languages) & F.col("text").isNotNull()).select("text", "declared")
+    known = rows.filter(F.col("declared").isNotNull() & F.col("text").isNotNull()).select("text", "declared")
     counts = known.mapInArrow(count, "which long, slot long, n long").groupBy("which", "slot").agg(F.sum("n").alias("n"))
-    table = np.full((len(languages), _SLOTS), 0.5)
+    table = np.zeros((len(names), _SLOTS))
     for which, slot, n in counts.collect():  # one number per language and slot at most
-        table[which, slot] += n
-    return np.log(table / table.sum(axis=1, keepdims=True))
+        table[which, slot] = n - 1  # once may be one text that declares a wrong language
+    totals = table.sum(axis=1, keepdims=True)
+    if not totals[:-1].any():  # no examples, so letters tell nothing
+        return np.zeros_like(table)
+    # Unseen trigrams weigh the same in every language, however many rows it has.
+    flat = np.full((len(names), 1), UNSEEN_SHARE)
+    flat[-1] = 0.5 if totals[-1] else 1.0
+    return np.log((1 - flat) * table / np.maximum(totals, 1) + flat / _SLOTS)
 
 
 def _text_evidence(rows: DataFrame, models: np.ndarray) -> DataFrame:
-    """Replace ``text`` by ``evidence``: a log likelihood per language, null
+    """Replace ``text`` by ``evidence``: a log likelihood per letter model, null
     without letters."""
     shared = rows.sparkSession.sparkContext.broadcast(models)
     names = [c for c in rows.columns if c != "text"]
@@ -113,19 +135,23 @@ def identify_languages(rows: DataFrame, languages: Sequence[str] = LANGUAGES) ->
     ``rows`` has ``id`` (long) and the strings ``text``, ``declared`` (markup
     language), ``suffix`` (language of the address suffix), ``host`` and
     ``domain``. Missing or unknown evidence counts for nothing. A text without
-    letters, null ones included, has a null language and no confidence.
+    letters, null ones included, has a null language and no confidence, and so
+    has one that is more likely in none of ``languages``. Where texts declare
+    some of the languages, those that no text declares are not recognised.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
     languages = list(languages)
-    named = (F.when(F.col(c).isin(*languages), F.col(c)).alias(c) for c in ("declared", "suffix"))
+    named = (F.when(F.col(c).isin(*languages), F.col(c)).when(F.col(c).isin(*LANGUAGE_CODES), OTHER).alias(c)
+             for c in ("declared", "suffix"))
     rows = rows.select("id", F.col("text").cast("binary").alias("text"), *named, "host", "domain")
     weighed = _text_evidence(rows, _letter_models(rows, languages))
-    others = len(languages) - 1
+    others = len(languages)
     direct = F.array(*(
         F.get("evidence", F.lit(i)) + _log_likelihood(F.col("declared"), language, DECLARED_TRUST, others)
-        + _log_likelihood(F.col("suffix"), language, SUFFIX_TRUST, others) for i, language in enumerate(languages)))
+        + _log_likelihood(F.col("suffix"), language, SUFFIX_TRUST, others)
+        + (np.log(OTHER_PRIOR).item() if language == OTHER else 0.0) for i, language in enumerate([*languages, OTHER])))
     scored = weighed.select("id", "host", "domain", F.when(F.col("evidence").isNotNull(), direct).alias("scores")).checkpoint()
 
     # Rows per language as far as their own evidence tells, host by host.
@@ -135,10 +161,13 @@ def identify_languages(rows: DataFrame, languages: Sequence[str] = LANGUAGES) ->
     priors = _host_priors(hosts, len(languages))
     joined = scored.join(priors, F.col("host").eqNullSafe(F.col("of_host")) & F.col("domain").eqNullSafe(
         F.col("of_domain")), "left")
-    final = _posterior(F.zip_with("scores", "prior", lambda score, prior: score + F.log(prior)))
+    # Hosts say how usual each language is; the last score has its prior already.
+    priors = F.concat("prior", F.array(F.lit(1.0)))
+    final = _posterior(F.zip_with("scores", priors, lambda score, prior: score + F.log(prior)))
     best = joined.select("id", final.alias("shares")).withColumn("confidence", F.array_max("shares"))
     place = F.array_position("shares", F.col("confidence")).cast("int")
-    return best.select("id", F.get(F.array(*map(F.lit, languages)), place - 1).alias("language"), "confidence")
+    return best.select("id", F.get(F.array(*map(F.lit, languages)), place - 1).alias("language"), "confidence").withColumn(
+        "confidence", F.when(F.col("language").isNotNull(), F.col("confidence")))
 
 
 def _host_priors(hosts: DataFrame, n: int) -> DataFrame:
@@ -183,8 +212,8 @@ def keep_known_languages(docs: DataFrame, languages: Sequence[str] = LANGUAGES)
     to it and all other columns unchanged.
 
     The column ``lang`` counts as the declared language and ``source`` as the
-    host. Texts without letters, null ones included, are rejected. Rows that
-    share an id are told apart by their text.
+    host. Texts of other languages and those without letters, null ones
+    included, are rejected. Rows that share an id are told apart by their text.
     """
     version = F.xxhash64("doc_id", "text")
     found = identify_languages(docs.select(

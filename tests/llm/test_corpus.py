@@ -15,6 +15,7 @@ import corpus_pipeline
 from loadstone.llm import (
     bpe, components, language, line_dedup, mixing, near_dedup, quality, sharding, substring_dedup, toxicity,
     vector_search)
+from loadstone.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, pack string, size string, part string"
@@ -250,6 +251,35 @@ def test_language_evidence_is_fused(spark):
     assert [got[i] for i in (0, 1, 100, 101, 102, 103, 104)] == ["de", "en", "de", "en", "de", None, None]
 
 
+# Sentences made up for the test.
+FOREIGN = {
+    "it": "La biblioteca della città apre ogni mattina alle nove e gli studenti possono prendere in prestito i libri",
+    "pl": "Biblioteka miejska jest otwarta codziennie od dziewiątej rano, a studenci mogą wypożyczać książki",
+    "ru": "Городская библиотека открывается каждое утро в девять часов, и студенты могут брать книги",
+    "ja": "市の図書館は毎朝九時に開き、学生は二週間本を借りることができます",
+}
+
+
+def test_documents_of_other_languages_go(spark, sf001):
+    clean = read_table(spark, sf001, "documents").select("doc_id", "text", "lang", "source")
+    foreign = spark.createDataFrame(
+        [(-i, text, lang, "src1") for i, text in enumerate(FOREIGN.values(), 1) for lang in (None, "es")], clean.schema)
+    kept = language.keep_known_languages(clean.unionByName(foreign))
+    assert sorted(kept.select("doc_id", "lang").collect()) == sorted(clean.select("doc_id", "lang").collect())
+
+
+def test_declared_texts_teach_other_languages(spark):
+    """Spanish and Italian share most letters, so examples have to tell them apart."""
+    spanish = "la casa de mi hermano es grande y está cerca de la plaza donde comemos pan con tomate".split()
+    italian = "la casa di mio fratello è grande e sta vicino alla piazza dove mangiamo pane con pomodoro".split()
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices([spanish, italian][i % 2], k=12)), ["es", "it"][i % 2] if i < 80 else None,
+             None, "h.x", "x") for i in range(100)]
+    got = {r.id: (r.language, r.confidence is None) for r in language.identify_languages(spark.createDataFrame(
+        rows, "id long, text string, declared string, suffix string, host string, domain string")).collect()}
+    assert got == {i: [("es", False), (None, True)][i % 2] for i in range(100)}
+
+
 def test_stages_keep_columns_and_take_empty_tables(spark, docs):
     for rows in (docs, docs.limit(0)):
         kept = rows
