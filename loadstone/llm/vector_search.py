@@ -85,14 +85,16 @@ def _search(k: int, width: int):
 def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """The ``k`` rows with the highest inner product for each query row.
 
-    ``vectors`` has ``id`` (long, unique) and ``vector`` (array of long);
+    ``vectors`` has ``id`` (long) and ``vector`` (array of long);
     ``is_query`` picks the queries among its rows, and a row is no result of
     its own query. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; ties go to the smaller id. Rows with a null id or vector take no
-    part, and shorter vectors count as filled up with zeros.
+    part, and shorter vectors count as filled up with zeros. Rows that repeat an
+    id count once, with the smallest of their vectors where these differ.
     """
     ship_package(vectors.sparkSession)
-    vectors = vectors.select("id", "vector", is_query.alias("asks")).filter("id is not null and vector is not null")
+    vectors = vectors.select("id", "vector", is_query.alias("asks")).filter(
+        "id is not null and vector is not null").groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks"))
     total, asking, width = vectors.agg(
         F.count("*"), F.count_if("asks"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
     blocks, chunks = total // BLOCK_VECTORS + 1, asking // QUERY_CHUNK + 1

@@ -177,6 +177,14 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
         assert got[i] == {rank: (j, scores[j]) for rank, j in enumerate(best, 1)}
 
 
+def test_repeated_ids_take_one_rank(spark):
+    rows = [(i, [i, 1]) for i in range(30)]
+    top = [vector_search.exact_top_k(spark.createDataFrame(x, "id long, vector array<long>"), F.col("id") % 5 == 0, 6)
+           for x in (rows, rows * 3 + [(7, [100, 100])])]
+    once, thrice = (sorted(map(tuple, found.collect())) for found in top)
+    assert len(once) == 36 and thrice == once
+
+
 def test_quality_counts_equal_brute_force(docs):
     docs = unique(docs)
     got = by_id(quality.judge(quality.measure(docs)))
