@@ -246,9 +246,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80, region_sets: int = REGIO
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` without near-duplicates: the document with the smallest id of
-    each group stays, with all its columns."""
-    dropped = near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id").cast("long") == F.col("_dropped"), "left_anti")
+    each group stays, with all its columns.
+
+    Of rows that repeat both id and text one stays. Another text under the same
+    id stays as well.
+    """
+    marked = near_duplicates(docs).filter("doc_id is not null").groupBy(F.col("doc_id").alias("_marked")).agg(
+        F.min("kept").alias("kept"), F.count("*").alias("n")).filter("not kept or n > 1").checkpoint()
+    same = F.col("doc_id").cast("long") == F.col("_marked")
+    single, repeated = docs.join(marked, same, "left_anti"), marked.filter("kept")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

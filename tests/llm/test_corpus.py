@@ -116,6 +116,13 @@ def test_a_dense_region_keeps_links_of_single_members(spark):
     assert_groups_equal_brute_force(docs, 80, 4)
 
 
+def test_a_repeated_row_stays_once(spark):
+    rows = [(1, "one two three", "a"), (1, "one two three", "a"), (1, "another text", "a"), (2, "one two three", "b"),
+            (3, "four five", "b"), (None, "six", "c"), (None, "six", "c")]
+    kept = near_dedup.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[2], *rows[4:]])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     links = links.unionByName(spark.createDataFrame([(100, 101), (101, 100), (7, 7)], "a long, b long"))
