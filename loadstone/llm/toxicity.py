@@ -69,9 +69,9 @@ def _present(rows: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _swapped_sentences(text: str, terms: dict[str, list[str]], pattern: re.Pattern) -> Iterator[tuple[str, str]]:
-    """Sentences that name a group, each with the group's name swapped."""
+    """Sentences that name groups, with one of the names swapped at a time."""
     for sentence in _SENTENCE.findall(text):
-        if found := pattern.search(sentence):
+        for found in pattern.finditer(sentence):
             for other in terms[found[0].lower()]:
                 yield sentence, sentence[:found.start()] + other + sentence[found.end():]
 

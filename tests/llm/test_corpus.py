@@ -256,6 +256,12 @@ def test_neutral_group_mentions_do_not_raise_scores(spark):
     assert gap(10.0) < 0.1 < gap(0.0)
 
 
+def test_every_group_named_in_a_sentence_is_swapped():
+    terms, pattern = toxicity._term_pattern([("women", "men"), ("deaf", "blind")])
+    assert [after for _, after in toxicity._swapped_sentences("Deaf women sing. Men too.", terms, pattern)] == [
+        "blind women sing", "Deaf men sing", " women too"]
+
+
 def test_language_evidence_is_fused(spark):
     german, english = "der die und nicht ist das ein wir haben auch", "the and of is that it was for with this"
     rows = [(i, [german, english][i % 2], ["de", "en"][i % 2], None, f"h{i % 2}.x", "x") for i in range(60)]
