@@ -20,16 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadstone.llm.phrase_trie import BREAK, LENGTH, MOST_WORDS, SequenceTrie, pack, slices, tokens, unpack
+from loadstone.llm.phrase_trie import BREAK, LENGTH, SLICE, SequenceTrie, lines, pack, slices, tokens, unpack
 from loadstone.sources.tables import read_table
 from loadstone.workspace import ship_package, stored
 
 LEAST_COUNT = 30
 BEST = 2000
-RUN_WORDS = 1 << 21
-"""Words that a task counts before it writes a run."""
-SLICE_BYTES = 1 << 20
-RANGE_BYTES = 12 << 20
+HELD_BYTES = 1 << 24
+"""Sorted runs that a task holds as text before it sends them."""
+RANGE_BYTES = 4 << 20
 """Text whose sequences one merging task gets."""
 SAMPLES = 32
 """Sampled sequences for each range."""
@@ -64,46 +63,53 @@ def _cut_points(texts: DataFrame) -> list[Sequence]:
 
 
 def _count_runs(cuts: list[Sequence]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def stretches(lang: bytes, trie: SequenceTrie) -> Iterator[pa.RecordBatch]:
-        columns, counts = trie.run()
-        first = bisect_left(cuts, (lang,))
-        edges = [0]
-        for cut in cuts[first:]:
-            if cut[0] != lang:
-                break
-            edges.append(bisect_left(range(len(counts)), cut[1:], key=lambda i: tuple(c[i].as_py() for c in columns)))
-        edges.append(len(counts))
-        for i, (start, end) in enumerate(zip(edges, edges[1:])):
-            if start < end:
-                packed = pack([c[start:end] for c in columns], counts[start:end])
-                yield pa.RecordBatch.from_pydict({
-                    "range": pa.array([first + i], pa.int32()), "lang": [lang.decode()],
-                    "sequences": pa.array([packed], pa.binary())})
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: defaultdict[bytes, SequenceTrie] = defaultdict(SequenceTrie)
         waiting: defaultdict[bytes, bytearray] = defaultdict(bytearray)
+        held: defaultdict[tuple[int, bytes], bytearray] = defaultdict(bytearray)
+
+        def spill(lang: bytes, trie: SequenceTrie) -> None:
+            """Cut the run of a trie at the range bounds."""
+            columns, counts = trie.run()
+            text, starts = lines(columns, counts)
+            first, edges = bisect_left(cuts, (lang,)), [0]
+            for cut in cuts[first:]:
+                if cut[0] != lang:
+                    break
+                edges.append(bisect_left(
+                    range(len(counts)), cut[1:], key=lambda i: tuple(column[i].as_py() for column in columns)))
+            for i, (start, end) in enumerate(zip(edges, [*edges[1:], len(counts)])):
+                if start < end:
+                    held[first + i, lang] += text[starts[start]:starts[end]]
+
+        def send() -> Iterator[pa.RecordBatch]:
+            for (at, lang), text in held.items():
+                yield pa.RecordBatch.from_pydict({
+                    "range": pa.array([at], pa.int32()), "lang": [lang.decode()],
+                    "sequences": pa.array([pack(bytes(text))], pa.binary())})
+            held.clear()
 
         def absorb(lang: bytes) -> Iterator[pa.RecordBatch]:
             for part in slices(bytes(waiting.pop(lang))):
                 tries[lang].add(part)
-                if (sum(trie.words for trie in tries.values()) >= RUN_WORDS
-                        or sum(len(trie.ids) for trie in tries.values()) >= MOST_WORDS):
-                    for name, trie in list(tries.items()):
-                        tries[name] = SequenceTrie(trie.pending)
-                        yield from stretches(name, trie)
+                if tries[lang].full():
+                    spill(lang, tries[lang])
+                    tries[lang] = SequenceTrie(tries[lang].pending)
+                    if sum(map(len, held.values())) >= HELD_BYTES:
+                        yield from send()
 
         for batch in batches:
             langs, texts = batch["lang"].cast(pa.binary()).to_pylist(), batch["text"].cast(pa.binary())
             for lang, text in zip(langs, texts):
                 waiting[lang] += text.as_py() + b"\n"
-                if len(waiting[lang]) >= SLICE_BYTES:
+                if len(waiting[lang]) >= SLICE:
                     yield from absorb(lang)
         for lang in list(waiting):
             yield from absorb(lang)
         for lang, trie in tries.items():
             trie.finish()
-            yield from stretches(lang, trie)
+            spill(lang, trie)
+        yield from send()
 
     return count
 
@@ -121,7 +127,7 @@ def _merge_range(cuts: list[Sequence], least: int) -> Callable[..., pa.Table]:
             parts = runs.filter(pc.equal(runs["lang"], lang))["sequences"]
             table = pa.concat_tables(unpack(part.as_py()) for part in parts)
             for size in range(LENGTH, 0, -1):
-                table = table.group_by(words[:size]).aggregate([("n", "sum")]).select(
+                table = table.group_by(words[:size], use_threads=False).aggregate([("n", "sum")]).select(
                     [*words[:size], "n_sum"]).rename_columns([*words[:size], "n"])
                 whole = table if size == 1 else table.filter(pc.not_equal(table[words[size - 1]], b""))
                 if size == 1:

@@ -1,9 +1,9 @@
 """Counting word sequences in a trie of word ids with burstable containers.
 
-The top levels of the trie branch by word; below them, hash containers map the
-rest of a sequence to its count. A container that grows too large bursts into
-one container per next word. When the trie is full, its subtrees leave as one
-sorted run of sequences and counts, and counting goes on with an empty trie.
+The trie is shallow: hash containers hold the counts of whole subtrees, and a
+container that grows too large bursts into two, each with the subtrees of some
+of its words. When the trie has met as many words as it can number, all its
+subtrees leave as one sorted run of sequences and counts.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ LENGTH = 4
 """Words of a counted sequence; shorter ones are its beginnings."""
 BURST = 1 << 16
 """Entries from which a container bursts."""
-_ID_BITS = 21
-"""Bits of a word id within one run: three ids fit one 64-bit key."""
-MOST_WORDS = 1 << 20
-"""Distinct words of one run."""
+_ID_BITS = 16
+"""Bits of a word id: the ids of a whole sequence fit 64 bits."""
+SLICE = 1 << 14
+"""Bytes of text counted at a time, with half as many words at most."""
+MOST_WORDS = (1 << _ID_BITS) - SLICE // 2 - LENGTH
+"""Distinct words from which a trie takes no further slice."""
 
 BREAK = b"\xff"
 """Stands between pieces of text; never a byte of UTF-8."""
@@ -40,7 +42,7 @@ def tokens(text: bytes) -> list[bytes]:
 _SLICE_END = re.compile(rb"[ \t\n]")
 
 
-def slices(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+def slices(text: bytes, size: int = SLICE) -> Iterator[bytes]:
     """Pieces of a long text of about ``size`` bytes, cut between words."""
     start = 0
     while start < len(text):
@@ -50,57 +52,21 @@ def slices(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
         start = end
 
 
-class _Container:
-    """Counts of packed word ids, or one container for each next word."""
-
-    def __init__(self, depth: int) -> None:
-        self.shift = _ID_BITS * (LENGTH - 2 - depth)
-        self.counts: Counter[int] = Counter()
-        self.children: dict[int, _Container] = {}
-
-    def add(self, keys: np.ndarray, depth: int = 0) -> None:
-        if not self.children:
-            self.counts.update(keys.tolist())
-            if len(self.counts) >= BURST and depth < LENGTH - 2:
-                held = np.repeat(np.fromiter(self.counts, np.int64), np.fromiter(self.counts.values(), np.int64))
-                self.counts.clear()
-                self._deal(held, depth)
-            return
-        self._deal(keys, depth)
-
-    def _deal(self, keys: np.ndarray, depth: int) -> None:
-        for word, part in _runs(keys >> self.shift, keys):
-            if word not in self.children:
-                self.children[word] = _Container(depth + 1)
-            self.children[word].add(part, depth + 1)
-
-    def entries(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for child in self.children.values():
-            yield from child.entries()
-        if self.counts:
-            yield np.fromiter(self.counts, np.int64), np.fromiter(self.counts.values(), np.int64)
-
-
-def _runs(groups: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The values of each group."""
-    order = np.argsort(groups, kind="stable")
-    groups, values = groups[order], values[order]
-    edges = np.flatnonzero(np.diff(groups, prepend=groups[:1] - 1))
-    for group, start, end in zip(groups[edges].tolist(), edges.tolist(), [*edges[1:].tolist(), len(groups)]):
-        yield group, values[start:end]
-
-
 class SequenceTrie:
     """Counts of the sequence of up to four words that starts at each word.
 
-    A sequence ends early at the end of its piece of text."""
+    A sequence ends early at the end of its piece of text. ``pending`` are the
+    last words of a text that goes on."""
 
     def __init__(self, pending: list[bytes] | None = None) -> None:
         self.pending = pending or []
         self.ids: defaultdict[bytes, int] = defaultdict(count(1).__next__)
         self.ids[BREAK] = 0
-        self.subtrees: dict[int, _Container] = {}
-        self.words = 0
+        # Each container holds the sequences from its bound up to the next.
+        self.bounds, self.containers = [0], [Counter()]
+
+    def full(self) -> bool:
+        return len(self.ids) > MOST_WORDS
 
     def add(self, text: bytes) -> None:
         """Count the sequences of a slice of text. The last words wait for the
@@ -116,48 +82,60 @@ class SequenceTrie:
 
     def _count(self, words: list[bytes], n: int) -> None:
         """Count the sequences that start at the first ``n`` words."""
-        ids = np.zeros(n + LENGTH - 1, dtype=np.int64)
+        ids = np.zeros(n + LENGTH - 1, dtype=np.uint64)
         known = list(map(self.ids.__getitem__, words))
         ids[:len(known)] = known
-        inside, key = ids[:n] > 0, np.zeros(n, dtype=np.int64)
+        inside, keys = ids[:n] > 0, ids[:n]
         starts = inside
         for i in range(1, LENGTH):
             inside = inside & (ids[i:i + n] > 0)
-            key = (key << _ID_BITS) | np.where(inside, ids[i:i + n], 0)
-        self.words += int(starts.sum())
-        for word, keys in _runs(ids[:n][starts], key[starts]):
-            if word not in self.subtrees:
-                self.subtrees[word] = _Container(0)
-            self.subtrees[word].add(keys)
+            keys = (keys << np.uint64(_ID_BITS)) | np.where(inside, ids[i:i + n], np.uint64(0))
+        keys = keys[starts]
+        owner = np.searchsorted(np.array(self.bounds[1:], dtype=np.uint64), keys, side="right")
+        for i in reversed(range(len(self.containers))):
+            self.containers[i].update(keys[owner == i].tolist())
+            if len(self.containers[i]) >= BURST:
+                self._burst(i)
+
+    def _burst(self, i: int) -> None:
+        """Split a container between two words, of the first level that has
+        sequences on both sides."""
+        held = self.containers[i]
+        middle = int(np.partition(np.fromiter(held, np.uint64), len(held) // 2)[len(held) // 2])
+        for level in reversed(range(LENGTH)):
+            bound = middle >> (_ID_BITS * level) << (_ID_BITS * level)
+            if bound > min(held):
+                break
+        self.bounds.insert(i + 1, bound)
+        self.containers[i:i + 1] = [Counter({key: n for key, n in held.items() if (key >= bound) == upper})
+                                    for upper in (False, True)]
 
     def run(self) -> tuple[list[pa.Array], np.ndarray]:
         """All sequences in order, as one column for each word (empty where a
         sequence is shorter), and their counts."""
         vocabulary = sorted(word for word in self.ids if word != BREAK)
-        rank = np.zeros(len(self.ids), dtype=np.int64)
+        rank = np.zeros(len(self.ids), dtype=np.uint64)
         rank[[self.ids[word] for word in vocabulary]] = np.arange(1, len(vocabulary) + 1)
-        first, rest, counts = [], [], []
-        for word, subtree in self.subtrees.items():
-            for keys, n in subtree.entries():
-                first.append(np.full(len(keys), word))
-                rest.append(keys)
-                counts.append(n)
-        if not first:
-            return [pa.array([], pa.binary())] * LENGTH, np.empty(0, np.int64)
-        first, rest, n = map(np.concatenate, (first, rest, counts))
-        mask = (1 << _ID_BITS) - 1
-        places = [rank[first], *(rank[(rest >> (_ID_BITS * i)) & mask] for i in reversed(range(LENGTH - 1)))]
-        order = np.lexsort(places[::-1])
-        spelled = pa.array([b"", *vocabulary], pa.binary())
-        return [spelled.take(pa.array(column[order])) for column in places], n[order]
-
-
-def pack(columns: list[pa.Array], counts: np.ndarray) -> bytes:
-    """A stretch of a run as compressed lines; words hold neither blanks nor
-    line breaks."""
-    fields = [*columns, pa.array(counts).cast(pa.string()).cast(pa.binary())]
-    lines = pc.binary_join_element_wise(*fields, b" ")
-    text = b"\n".join(lines.to_pylist())
+        keys = np.concatenate([np.fromiter(held, np.uint64) for held in self.containers])
+        n = np.concatenate([np.fromiter(held.values(), np.int64) for held in self.containers])
+        shifts = [np.uint64(_ID_BITS * level) for level in reversed(range(LENGTH))]
+        mask = np.uint64((1 << _ID_BITS) - 1)
+        spelled = sum((rank[(keys >> shift) & mask] << shift for shift in shifts), np.uint64(0))
+        order = np.argsort(spelled)
+        words = pa.array([b"", *vocabulary], pa.binary())
+        return [words.take(pa.array((spelled[order] >> shift) & mask)) for shift in shifts], n[order]
+
+
+def lines(columns: list[pa.Array], counts: np.ndarray) -> tuple[memoryview, np.ndarray]:
+    """A run as lines of text, and where each line starts. Words hold neither
+    blanks nor line breaks."""
+    ends = pc.binary_join_element_wise(pa.array(counts).cast(pa.string()).cast(pa.binary()), b"", b"\n")
+    joined = pc.binary_join_element_wise(*columns, ends, b" ")
+    _, offsets, text = joined.buffers()
+    return memoryview(text or b""), np.frombuffer(offsets, dtype=np.int32)[:len(joined) + 1]
+
+
+def pack(text: bytes) -> bytes:
     return len(text).to_bytes(8, "little") + pa.compress(text, codec="zstd", asbytes=True)
 
 

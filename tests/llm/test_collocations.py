@@ -51,12 +51,11 @@ def brute_collocations(rows, least, best):
     return sorted(found)
 
 
-@pytest.fixture(params=["one range", "many ranges, runs and bursts"])
+@pytest.fixture(params=["one range", "many ranges"])
 def sizes(request, monkeypatch):
     if request.param != "one range":
-        for module, name, value in [(collocations, "RANGE_BYTES", 700), (collocations, "RUN_WORDS", 300),
-                                    (collocations, "SLICE_BYTES", 500), (phrase_trie, "BURST", 8)]:
-            monkeypatch.setattr(module, name, value)
+        for name, value in [("RANGE_BYTES", 700), ("HELD_BYTES", 300), ("SLICE", 500)]:
+            monkeypatch.setattr(collocations, name, value)
 
 
 def test_collocations_equal_brute_force(spark, sizes):
@@ -80,9 +79,28 @@ def test_containers_burst_and_keep_all_counts(monkeypatch):
     for part in phrase_trie.slices(b" ".join(words), 100):
         trie.add(part)
     trie.finish()
-    assert any(tree.children for tree in trie.subtrees.values())
-    columns, counts = trie.run()
-    table = phrase_trie.unpack(phrase_trie.pack(columns, counts))
+    assert len(trie.containers) > 9 and trie.bounds == sorted(trie.bounds)
+    table = phrase_trie.unpack(phrase_trie.pack(bytes(phrase_trie.lines(*trie.run())[0])))
     rows = [tuple(row.values()) for row in table.to_pylist()]
     padded = words + [b""] * 3
     assert rows == sorted((*key, n) for key, n in Counter(tuple(padded[i:i + 4]) for i in range(2000)).items())
+
+
+def test_a_full_trie_goes_on_as_a_new_one(monkeypatch):
+    """Runs that end in the middle of a text lose no sequence."""
+    text = " ".join(f"w{i % 3000} of the" for i in range(9000)).encode()
+
+    def counts(most):
+        monkeypatch.setattr(phrase_trie, "MOST_WORDS", most)
+        import pyarrow as pa
+        batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [text.decode()]})
+        found = Counter()
+        sent = list(collocations._count_runs([(b"en", b"of", b"", b"", b"")])(iter([batch])))
+        for part in sent:
+            for row in phrase_trie.unpack(part["sequences"][0].as_py()).to_pylist():
+                *words, n = row.values()
+                assert (words >= [b"of"]) == part["range"][0].as_py()
+                found[tuple(words)] += n
+        return found
+
+    assert counts(1 << 15) == counts(500)
