@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstone import workspace
+from loadstone.operators.model_calls import Model, complete_once
 
 DIMENSIONS = 256
 TOKEN = r"[\p{L}\p{N}]+"
@@ -136,27 +137,20 @@ def top_k(store: DataFrame, questions: DataFrame, k: int = 3) -> DataFrame:
 
 # ---------------------------------------------------------------- model calls
 
-ANSWER_SCHEMA = "id bigint, answer string, error string"
-
-
 def complete(messages: DataFrame, model: Callable[[list[dict]], str], parallelism: int = 4,
              id_col: str = "id", messages_col: str = "messages") -> DataFrame:
     """Send each row's chat messages to ``model`` with at most
     ``parallelism`` calls at a time; returns ``(id, answer, error)`` with
-    the model's text or the error of a failed call."""
-    def call(batches):
-        for pdf in batches:
-            for i, msgs in zip(pdf[id_col], pdf[messages_col]):  # one answer in memory at a time
-                conv = [{"role": m["role"], "content": m["content"]} for m in msgs]
-                try:
-                    out = (i, model(conv), None)
-                except Exception as e:
-                    out = (i, None, f"{type(e).__name__}: {e}")
-                yield pd.DataFrame([out], columns=["id", "answer", "error"])
-
-    workspace.ship_package(messages.sparkSession)
-    return (messages.select(F.col(id_col).alias(id_col), F.col(messages_col))
-            .repartition(parallelism).mapInPandas(call, ANSWER_SCHEMA))
+    the model's text or the error of a failed call.
+
+    Ids must be unique. Answers are kept as they arrive (see
+    :func:`loadstone.operators.model_calls.complete_once`), so neither a lost
+    task nor a second reader of the result sends an answered row again."""
+    ledger = workspace.run_folder(messages.sparkSession, "answers")
+    keyed = messages.select(F.col(id_col).alias("id"), F.sha2(F.col(id_col).cast("string"), 256).alias("key"),
+                            F.col(messages_col).alias("messages"))
+    answers = complete_once(keyed, Model(ledger, lambda: model), ledger, parallelism)
+    return keyed.select("id", "key").join(answers, "key").select("id", "answer", "error")
 
 
 def extractive_model(messages: list[dict]) -> str:

@@ -102,7 +102,8 @@ def assemble_prompt(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assemble(_questions(spark, tables_dir), RT.top_k(store, q, K), store)
 
 
-def _messages(prompts: DataFrame) -> DataFrame:
+def chat_messages(prompts: DataFrame) -> DataFrame:
+    """``id`` and ``messages`` of assembled prompts, as chat models take them."""
     return prompts.select(F.col("question_id").alias("id"), F.array(
         F.struct(F.lit("system").alias("role"), F.col("system_message").alias("content")),
         F.struct(F.lit("user").alias("role"), F.col("user_message").alias("content"))).alias("messages"))
@@ -120,7 +121,7 @@ def answer_questions_with_context(spark: SparkSession, tables_dir: str,
                                   model: Callable[[list[dict]], str] = RT.extractive_model) -> DataFrame:
     """Every question answered by ``model`` from its retrieved context."""
     prompts = assemble_prompt(spark, tables_dir)
-    answers = RT.complete(_messages(prompts), model)
+    answers = RT.complete(chat_messages(prompts), model)
     return store_answers(spark, answers.withColumnRenamed("id", "question_id"), "answers_with_context")
 
 
@@ -139,7 +140,7 @@ def batch_complete(spark: SparkSession, tables_dir: str,
     """Each question's grounded chat messages sent to ``model`` with bounded
     parallelism; answer text or error per row, stored."""
     prompts = assemble_prompt(spark, tables_dir)
-    answers = RT.complete(_messages(prompts), model, parallelism=parallelism)
+    answers = RT.complete(chat_messages(prompts), model, parallelism=parallelism)
     return store_answers(spark, answers.withColumnRenamed("id", "question_id"), "batch_complete")
 
 

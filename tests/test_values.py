@@ -100,3 +100,15 @@ def test_only_web_addresses_are_fetched(spark):
 
     got = api.fetch_urls(urls, transport=answer, concurrency=2).collect()
     assert {(r.url, r.status, r.body) for r in got} == {(u, 200, f"page of {u}") for u in ("http://a", "http://b")}
+
+
+def test_supplied_python_names_products(spark, sf001):
+    from loadstone.plans import catalogue
+
+    import pandas as pd
+    titles = ["Érable à sucre (2 kg)", "  ", None, "Éclair", "a" * 50, "one two three four"]
+    assert catalogue.slugs(pd.DataFrame({"title": titles}), 12)["slug"].tolist() == [
+        "erable-a", None, None, "eclair", None, "one-two"]
+    got = catalogue.python_transform(spark, sf001)
+    assert got.count() == catalogue.explode_records(spark, sf001).count()
+    assert got.where("length(slug) > 40 or slug rlike '[^a-z0-9-]'").count() == 0
