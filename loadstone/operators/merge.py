@@ -13,6 +13,7 @@ source; their number is bounded by the calendar, not by the data.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,6 +88,7 @@ def insert_only_merge(
     probe_source: DataFrame | None = None,
     null_always: bool = True,
     null_time: str | None = None,
+    watch: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Merge ``source`` into the catalog table ``target_table``.
 
@@ -97,10 +99,11 @@ def insert_only_merge(
     (such as the staged rows ``source`` was selected from). ``null_always``
     says whether a target row in the null partition can match a source row
     whose probe day is known, and ``null_time`` which timestamp column
-    bounds it (see :func:`target_keys`).
+    bounds it (see :func:`target_keys`). ``watch`` may observe the rows that
+    enter as they are written.
     """
     spark = source.sparkSession
     with tables.single_writer(target_table):
         days = probe_days(probe_source if probe_source is not None else source, probe) if (day_col and probe) else None
         keys = target_keys(spark.table(target_table), key, day_col, days, null_always, null_time)
-        tables.append(new_rows(source, keys, key), target_table, partition_by=day_col)
+        tables.append(watch(new_rows(source, keys, key)), target_table, partition_by=day_col)

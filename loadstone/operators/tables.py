@@ -56,7 +56,7 @@ def create_table_if_absent(
     spark.sql(ddl)
 
 
-def replace_table(df: DataFrame, table: str, partition_by: str | None = None) -> None:
+def replace_table(df: DataFrame, table: str, partition_by: str | list[str] | None = None) -> None:
     """Replace ``table`` (definition and rows) with ``df``."""
     w = df.write.mode("overwrite").format("parquet")
     if partition_by:

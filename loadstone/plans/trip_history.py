@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadstone import workspace
@@ -25,42 +26,49 @@ HISTORY = [("service", "string"), ("run_no", "bigint"), ("filename", "string"),
            ("rows_read", "bigint"), ("rows_inserted", "bigint"), ("loaded_at", "timestamp")]
 
 
-def load_months(spark: SparkSession, rows: DataFrame, target: L.TripTarget, history: str, staging: str) -> None:
-    """Load the files of ``rows`` and add them to the table ``history``, each
-    month as a run of its own.
+def _entered(observed: Observation) -> dict[str, int]:
+    try:
+        return observed.get
+    except Py4JJavaError:
+        # Spark drops the observation from a plan that turns out to be empty,
+        # and then has no row to give.
+        return {}
 
-    Rows inserted are those that the target holds of a file beyond what the
-    history tells already, so a run that stopped between the load and its record
-    is recorded by the next one."""
-    L.backfill(spark, rows, target, staging)
+
+def load_month(spark: SparkSession, rows: DataFrame, target: L.TripTarget, history: str, staging: str) -> None:
+    """One run: load the files of ``rows`` and add them to the table ``history``.
+
+    Rows that enter are counted per file while the merge writes them, so the
+    counts stay right whatever was loaded or withdrawn before."""
+    # One row per file of the month.
+    files = rows.groupBy("filename").agg(F.count(F.lit(1)).alias("rows_read")).orderBy("filename").collect()
+    if not files:
+        return
+    entered = Observation()
+    counts = [F.count_if(F.col("filename") == file.filename).alias(str(i)) for i, file in enumerate(files)]
+    L.backfill(spark, rows, target, staging, watch=lambda new: new.observe(entered, *counts))
     tables.create_table_if_absent(spark, history, HISTORY)
-    past = spark.table(history).where(F.col("service") == target.service.name)
-    runs = past.agg(F.max("run_no")).first()[0] or 0
-    read = rows.groupBy("filename").agg(F.count(F.lit(1)).alias("rows_read"))
-    held = spark.table(target.table).groupBy("filename").agg(F.count(F.lit(1)).alias("held"))
-    told = past.groupBy("filename").agg(F.sum("rows_inserted").alias("told"))
-    files = read.join(held, "filename", "left").join(told, "filename", "left").withColumn(
-        "month", T.file_month(F.col("filename")))
-    # One row per file: small enough to be numbered in one task.
-    run = F.dense_rank().over(Window.orderBy("month")) + F.lit(runs)
-    tables.append(files.select(
-        F.lit(target.service.name).alias("service"), run.cast("bigint").alias("run_no"), "filename", "month", "rows_read",
-        (F.coalesce("held", F.lit(0)) - F.coalesce("told", F.lit(0))).alias("rows_inserted"),
-        F.current_timestamp().alias("loaded_at")), history)
+    service = target.service.name
+    run = (spark.table(history).where(F.col("service") == service).agg(F.max("run_no")).first()[0] or 0) + 1
+    counted = _entered(entered)
+    told = [(service, run, file.filename, file.rows_read, counted.get(str(i), 0)) for i, file in enumerate(files)]
+    tables.append(spark.createDataFrame(
+        told, "service string, run_no long, filename string, rows_read long, rows_inserted long").withColumns(
+        {"month": T.file_month(F.col("filename")), "loaded_at": F.current_timestamp()}), history)
 
 
 def load_file_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History of loading each service's months in order, the last one twice."""
     db, _ = workspace.run_database(spark, "load_file_history")
     history = f"{db}.load_history"
+    tables.create_table_if_absent(spark, history, HISTORY)
+    month = T.file_month(F.col("filename"))
     for service in T.SERVICES.values():
         rows = read_table(spark, tables_dir, service.table)
         target, staging = L.TripTarget(f"{db}.{service.table}", service), f"{db}.{service.name}_staging"
-        load_months(spark, rows, target, history, staging)
-        month = T.file_month(F.col("filename"))
-        last = rows.agg(F.max(month)).first()[0]
-        if last is not None:
-            load_months(spark, rows.where(month == last), target, history, staging)
+        months = sorted(row[0] for row in rows.select(month).distinct().collect() if row[0])
+        for one in months + months[-1:]:
+            load_month(spark, rows.where(month == one), target, history, staging)
     return spark.table(history)
 
 

@@ -127,9 +127,9 @@ def keyed(rows: DataFrame, target: TripTarget) -> DataFrame:
 
 
 def _merge_staged(spark: SparkSession, rows: DataFrame, target: TripTarget,
-                  staged: DataFrame | None = None) -> None:
+                  staged: DataFrame | None = None, watch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     merge.insert_only_merge(rows, target.table, KEY, day_col=target.day_col, probe=PROBE, probe_source=staged,
-                            null_always=target.null_always, null_time=target.null_time)
+                            null_always=target.null_always, null_time=target.null_time, watch=watch)
 
 
 def stage(spark: SparkSession, keyed_rows: DataFrame, staging_table: str) -> DataFrame:
@@ -151,15 +151,17 @@ def load_file(spark: SparkSession, file_rows: DataFrame, target: TripTarget, sta
 
 
 def backfill(spark: SparkSession, rows: DataFrame, target: TripTarget, staging_table: str,
-             file_table: str | None = None) -> None:
+             file_table: str | None = None, watch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """Load a range of files in one job, giving the same target as loading
     them one at a time in file-name order: within the range the earliest
-    file holding a key wins it, then the winners merge insert-only."""
-    load_keyed(spark, keyed(rows, target), target, staging_table, file_table)
+    file holding a key wins it, then the winners merge insert-only.
+    ``watch`` may observe the rows that enter."""
+    load_keyed(spark, keyed(rows, target), target, staging_table, file_table, watch=watch)
 
 
 def load_keyed(spark: SparkSession, keyed_rows: DataFrame, target: TripTarget, staging_table: str,
-               file_table: str | None = None, named: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+               file_table: str | None = None, named: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+               watch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """:func:`backfill` for rows that already carry the target's columns and
     the probe day (as made by :func:`keyed`, or by a raw-file reader).
     ``named`` may change the file names once it is settled which rows enter."""
@@ -168,7 +170,7 @@ def load_keyed(spark: SparkSession, keyed_rows: DataFrame, target: TripTarget, s
     if file_table:
         keep_per_file(spark, staged, file_table)
     winners = ordered_load.first_file_rows(staged, KEY)
-    _merge_staged(spark, named(winners), target, staged)
+    _merge_staged(spark, named(winners), target, staged, watch)
 
 
 def keep_per_file(spark: SparkSession, staged: DataFrame, file_table: str) -> None:

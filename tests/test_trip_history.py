@@ -46,3 +46,26 @@ def test_history_tells_the_run_in_which_each_file_entered(spark, sf001):
             trips.select("filename", T.rowstore_key(T.SERVICES[service]).alias("k")), "k").collect()
         assert {r.filename: r.rows_inserted for r in runs if r.rows_inserted} == {
             r.filename: r.rows_inserted for r in inserted}
+
+
+def test_history_stays_right_after_a_withdrawal(spark, sf001):
+    yellow = read_table(spark, sf001, "yellow_trips")
+    month = T.file_month(F.col("filename"))
+    db, _ = workspace.run_database(spark, "history_test")
+    target = L.TripTarget(f"{db}.trips", T.YELLOW)
+
+    def load(name):
+        H.load_month(spark, yellow.where(month == name), target, f"{db}.history", f"{db}.staging")
+        history = spark.table(f"{db}.history")
+        last = history.agg(F.max("run_no")).first()[0]
+        return history.where(F.col("run_no") == last).agg(F.sum("rows_inserted")).first()[0]
+
+    first, second = load("2019-01"), load("2019-02")
+    before = L.read_target(spark, target).count()
+    assert first + second == before and first > 0
+    H.withdraw_month(spark, yellow.where(month <= "2019-02"), target, "2019-01")
+    left = L.read_target(spark, target).count()
+    # Rows that February's files gained meanwhile stay theirs.
+    again = load("2019-01")
+    assert again == L.read_target(spark, target).count() - left > 0
+    assert load("2019-02") == 0
