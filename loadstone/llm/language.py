@@ -193,6 +193,10 @@ def _host_priors(hosts: DataFrame, n: int) -> DataFrame:
         shares([F.col(c) for c in counts], [F.get("domain_prior", F.lit(i)) for i in range(n)]).alias("prior"))
 
 
+DOMAIN = r"([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.)?[^.]+)$"
+"""The registered part of a host name, also below suffixes such as co.uk."""
+
+
 def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every raw web page, from its text, markup and address."""
     pages = read_table(spark, tables_dir, "pages")
@@ -203,7 +207,7 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;", " ")
     rows = pages.select(F.col("page_id").cast("long").alias("id"), text.alias("text"), declared.alias("declared"),
                         suffixes[ending].alias("suffix"), host.alias("host"),
-                        F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1).alias("domain"))
+                        F.regexp_extract(host, DOMAIN, 1).alias("domain"))
     return identify_languages(rows).withColumnRenamed("id", "page_id")
 
 
@@ -219,7 +223,8 @@ def keep_known_languages(docs: DataFrame, languages: Sequence[str] = LANGUAGES)
     found = identify_languages(docs.select(
         version.alias("id"), "text", F.lower("lang").alias("declared"), F.lit(None).cast("string").alias("suffix"),
         F.col("source").cast("string").alias("host"), F.lit("documents").alias("domain")), languages)
-    known = found.filter(F.col("confidence") >= LEAST_CONFIDENCE).groupBy(F.col("id").alias("_version")).agg(
-        F.min("language").alias("_language"))
-    return docs.join(known, version == F.col("_version")).select(
-        *(F.col("_language").alias(c) if c == "lang" else F.col(f"`{c}`") for c in docs.columns))
+    known = found.filter(F.col("confidence") >= LEAST_CONFIDENCE).groupBy("id").agg(
+        F.min("language").alias("language"))
+    # The caller's columns travel as one, so that no name can clash.
+    return docs.select(version.alias("version"), F.struct("*").alias("row")).join(known, F.col("version") == F.col("id")).select(
+        *(F.col("language").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns))

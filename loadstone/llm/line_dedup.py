@@ -52,19 +52,20 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     later = found.join(first.filter("n > 1"), "hash").filter(
         (F.col("doc") != F.col("first.doc")) | (F.col("start") > F.col("first.end")))
     covered = later.groupBy("doc").agg(
-        F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "end")))).alias("_covered"))
-    covered = covered.select(F.col("doc.id").alias("_id"), F.col("doc.version").alias("_version"), "_covered")
+        F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "end")))).alias("covered"))
+    covered = covered.select(F.col("doc.id").alias("id"), F.col("doc.version").alias("version"), "covered")
 
-    joined = docs.select(*(F.col(f"`{c}`") for c in columns)).join(
-        covered, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
+    # The caller's columns travel as one, so that no name can clash.
+    joined = docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row")).join(
+        covered, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("version")), "left")
     lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_covered")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "covered")
     cut = F.flatten(F.transform(F.array(lines), lambda all_lines: F.transform(kept, lambda i: F.get(all_lines, i))))
-    text = F.when(F.col("_covered").isNull(), F.col("text")).otherwise(F.array_join(cut, "\n"))
+    text = F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(cut, "\n"))
     return joined.select(
-        *(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in columns),
+        *(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in columns),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
-        F.coalesce(F.array_size("_covered"), F.lit(0)).alias("n_removed"))
+        F.coalesce(F.array_size("covered"), F.lit(0)).alias("n_removed"))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -152,11 +152,12 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, total_share: float = TOTAL_SHA
     """The mixed corpus: each row of ``docs`` as often as ``plan_copies`` says,
     with all its columns."""
     plan = plan_copies(docs, weights, total_share, most).filter("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & F.col("source").cast("string").eqNullSafe(
-        F.col("_source"))
-    return docs.join(plan, same).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(F.col(f"`{c}`") for c in docs.columns))
+        F.col("doc_id").alias("id"), F.col("source").alias("name"), "copies")
+    # The caller's columns travel as one, so that no name can clash.
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+                       F.struct("*").alias("row"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("name"))
+    return rows.join(plan, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 Documents are compared as sets of five-word shingles. Equal sets are merged
 first. Each remaining set gets several trees: signatures of minimum hashes
 whose sorted order puts similar sets next to each other. Sets that share the
-first ``DEPTH`` values of a tree form a region of candidates; where a region
-is too dense for one task, it is split by the next values, up to ``MOST_DEPTH``.
+first ``DEPTH`` values of a tree form a region of candidates. Where regions are
+too dense for one task, their sets are compared by longer common prefixes, of
+``MOST_DEPTH`` values, in so many more trees that no link gets likelier to be
+missed: how dense a region is changes the work, not the result.
 Inside a region the full sets confirm links, growing each group from one
 member so that no pair within a group is spelled out, and connected components
 over all regions give the groups.
@@ -35,12 +37,15 @@ DEPTH = 3
 """Values that candidates of a tree share: two sets miss each other in all
 trees once in 90,000 times at a similarity of 0.85, once in 5,000 at 0.8."""
 MOST_DEPTH = 5
+DEEP_TREES = 22
+"""Trees for the sets of dense regions: two sets share ``MOST_DEPTH`` values in
+none of these as rarely as ``DEPTH`` values in none of the others."""
 REGION_SETS = 1024
-"""Sets that one task compares; denser regions are split by deeper values."""
+"""Sets that one task compares; sets of denser regions go by longer prefixes."""
 COMMON_SETS = 8
 """Sets that all parts of a dealt region share."""
 
-_FACTORS = stream(11, TREES * MOST_DEPTH) | np.uint64(1)
+_FACTORS = stream(11, DEEP_TREES * MOST_DEPTH) | np.uint64(1)
 
 
 def _shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +84,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         full = np.flatnonzero(sizes)
         starts = (np.cumsum(sizes) - sizes)[full]
         content = np.zeros((2, len(texts)), dtype=np.uint64)
-        values = np.zeros((len(texts), TREES * MOST_DEPTH), dtype=np.uint64)
+        values = np.zeros((len(texts), DEEP_TREES * MOST_DEPTH), dtype=np.uint64)
         if len(full):
             for i in range(2):
                 content[i, full] = np.add.reduceat(mix(hashes + np.uint64(i + 1)), starts)
@@ -89,7 +94,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = pa.array((values >> np.uint64(32)).astype(np.uint32).view(np.int32).ravel())
         yield pa.RecordBatch.from_arrays(
             [ids, pa.array(sizes, pa.int64()), *(pa.array(c.view(np.int64)) for c in content),
-             pa.FixedSizeListArray.from_arrays(values, TREES * MOST_DEPTH).cast(pa.list_(pa.int32()))],
+             pa.FixedSizeListArray.from_arrays(values, DEEP_TREES * MOST_DEPTH).cast(pa.list_(pa.int32()))],
             ["doc_id", "n_shingles", "content", "content2", "trees"])
 
 
@@ -149,23 +154,18 @@ def _regions(sketches: DataFrame, region_sets: int) -> tuple[DataFrame, DataFram
     """``region`` and ``doc_id``: sets that share the start of a tree; and
     ``region``, ``part`` and ``doc_id`` of the regions that were dealt out."""
 
-    def key(depth: int) -> Column:
-        return F.xxhash64("tree", F.slice("values", 1, depth), F.lit(depth))
-
-    rows = sketches.select("doc_id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(TREES - 1)),
-        lambda tree: F.slice("trees", tree * MOST_DEPTH + 1, MOST_DEPTH))).alias("tree", "values"))
-    regions = None
-    for depth in range(DEPTH, MOST_DEPTH + 1):
-        keyed = rows.withColumn("region", key(depth))
-        sizes = keyed.groupBy("region").count().filter("count > 1")
-        keyed = keyed.join(sizes, "region").checkpoint()
-        found = keyed.filter(F.col("count") <= region_sets).select("region", "doc_id")
-        regions = found if regions is None else regions.unionByName(found)
-        dense = keyed.filter(F.col("count") > region_sets)
-        rows = dense.drop("region", "count")
-        if dense.isEmpty():
-            break
+    def grown(sets: DataFrame, trees: int, depth: int) -> DataFrame:
+        rows = sets.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: F.xxhash64(
+            tree, F.slice("trees", tree * MOST_DEPTH + 1, depth), F.lit(depth)))).alias("region"))
+        return rows.join(rows.groupBy("region").count().filter("count > 1"), "region").checkpoint()
+
+    found = grown(sketches, TREES, DEPTH)
+    regions = found.filter(F.col("count") <= region_sets).select("region", "doc_id")
+    dense = found.filter(F.col("count") > region_sets)
+    if not dense.isEmpty():
+        found = grown(sketches.join(dense.select("doc_id").distinct(), "doc_id"), DEEP_TREES, MOST_DEPTH)
+        regions = regions.unionByName(found.filter(F.col("count") <= region_sets).select("region", "doc_id"))
+        dense = found.filter(F.col("count") > region_sets)
     # Parts are numbered by a hash of the document, so a region's size does not matter.
     part = F.xxhash64("region", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.ceil(F.col("count") / region_sets)))
     dealt = dense.select("region", part.alias("part"), "doc_id")
@@ -251,13 +251,15 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Of rows that repeat both id and text one stays. Another text under the same
     id stays as well.
     """
-    marked = near_duplicates(docs).filter("doc_id is not null").groupBy(F.col("doc_id").alias("_marked")).agg(
+    marked = near_duplicates(docs).filter("doc_id is not null").groupBy(F.col("doc_id").alias("marked")).agg(
         F.min("kept").alias("kept"), F.count("*").alias("n")).filter("not kept or n > 1").checkpoint()
-    same = F.col("doc_id").cast("long") == F.col("_marked")
-    single, repeated = docs.join(marked, same, "left_anti"), marked.filter("kept")
-    if repeated.isEmpty():
-        return single
-    return single.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    # The caller's columns travel as one, so that no name can clash.
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text", F.struct("*").alias("row"))
+    same = F.col("id") == F.col("marked")
+    single, repeated = rows.join(marked, same, "left_anti"), marked.filter("kept")
+    if not repeated.isEmpty():
+        single = single.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates(["id", "text"]))
+    return single.select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,17 +90,18 @@ def shard_by_bytes(docs: DataFrame, shards: int = 24) -> DataFrame:
     edges = _boundaries(rows, cells.orderBy("cell").collect(), shards)
 
     # Rows before each cell: at most 2^FIRST_BITS numbers, so a broadcast.
-    before = cells.select(F.col("cell").alias("_cell"), (F.sum("rows").over(
-        Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)) - F.col("rows")).alias("_before"))
-    keyed = docs.withColumn("_key", key).withColumn("_cell", F.shiftright("_key", KEY_BITS - FIRST_BITS))
-    ordered = keyed.withColumn("_place", F.row_number().over(
-        Window.partitionBy("_cell").orderBy("_key"))).join(F.broadcast(before), "_cell")
-    shard = reduce(Column.__add__, [(F.col("_key") >= edge).cast("int") for edge, _ in edges], F.lit(0))
+    before = cells.select("cell", (F.sum("rows").over(
+        Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)) - F.col("rows")).alias("before"))
+    # The caller's columns travel as one, so that no name can clash.
+    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")]
+    keyed = docs.select(key.alias("key"), F.struct(*columns).alias("row")).withColumn("cell", cell)
+    ordered = keyed.withColumn("place", F.row_number().over(
+        Window.partitionBy("cell").orderBy("key"))).join(F.broadcast(before), "cell")
+    shard = reduce(Column.__add__, [(F.col("key") >= edge).cast("int") for edge, _ in edges], F.lit(0))
     first = F.element_at(F.array(*(F.lit(count).cast("long") for count in [0, *(c for _, c in edges)])),
                          F.col("shard") + 1)
     return (ordered.withColumn("shard", shard)
-            .withColumn("slot", F.col("_before") + F.col("_place") - 1 - first)
-            .drop("_key", "_cell", "_before", "_place"))
+            .select("row.*", "shard", (F.col("before") + F.col("place") - 1 - first).alias("slot")))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -328,3 +328,29 @@ def test_operators_take_odd_rows(docs):
     assert near_dedup.near_duplicates(docs).count() == n
     assert quality.judge(quality.measure(docs)).count() == n
     assert line_dedup.remove_repeated_lines(docs).count() == n
+
+
+def test_pairs_inside_a_dense_region_are_found(spark):
+    """Texts of one template, most of them unlike enough to be kept apart, with
+    pairs among them that differ in few words."""
+    rng = random.Random(8)
+    template, texts = [f"t{i}" for i in range(150)], []
+    for i in range(90):
+        text = template + [f"own{i}-{j}" for j in range(35)]
+        texts.append(" ".join(text))
+        if i % 3 == 0:
+            text[rng.randrange(150, 180)] = "changed"
+            texts.append(" ".join(text))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for region_sets in (1024, 6):
+        assert_groups_equal_brute_force(docs, 85, region_sets)
+
+
+def test_columns_of_any_name_are_kept(docs):
+    names = ["_id", "_version", "_key", "_marked", "row", "id", "version", "key", "cell", "covered", "copies", "name"]
+    named = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in names})
+    for step in (language.keep_known_languages, line_dedup.remove_repeated_lines, near_dedup.keep_one_of_each,
+                 mixing.mix_sources, sharding.shard_by_bytes):
+        kept = step(named)
+        assert kept.columns[:len(named.columns)] == named.columns
+        assert kept.count() > 0 and kept.where(" or ".join(f"{name} != concat('{name}', doc_id)" for name in names)).count() == 0
