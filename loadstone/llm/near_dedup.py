@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadstone.llm.components import connected_components
@@ -44,6 +44,9 @@ REGION_SETS = 1024
 """Sets that one task compares; sets of denser regions go by longer prefixes."""
 COMMON_SETS = 8
 """Sets that all parts of a dealt region share."""
+LINKING_REGIONS = 3
+"""Dealt regions in which a set is first compared; what these leave apart meets
+all sets of its regions afterwards."""
 
 _FACTORS = stream(11, DEEP_TREES * MOST_DEPTH) | np.uint64(1)
 
@@ -152,7 +155,7 @@ def _link_region(percent: int):
 
 def _regions(sketches: DataFrame, region_sets: int) -> tuple[DataFrame, DataFrame]:
     """``region`` and ``doc_id``: sets that share the start of a tree; and
-    ``region``, ``part`` and ``doc_id`` of the regions that were dealt out."""
+    ``region`` and ``doc_id`` of the regions that were dealt out."""
 
     def grown(sets: DataFrame, trees: int, depth: int) -> DataFrame:
         rows = sets.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: F.xxhash64(
@@ -168,34 +171,48 @@ def _regions(sketches: DataFrame, region_sets: int) -> tuple[DataFrame, DataFram
         dense = found.filter(F.col("count") > region_sets)
     # Parts are numbered by a hash of the document, so a region's size does not matter.
     part = F.xxhash64("region", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.ceil(F.col("count") / region_sets)))
-    dealt = dense.select("region", part.alias("part"), "doc_id")
-    common = dealt.groupBy("region", F.pmod(F.xxhash64("doc_id"), F.lit(COMMON_SETS))).agg(
+    dealt = dense.select("region", "count", part.alias("part"), "doc_id")
+    # A large group meets in most trees; its densest few regions connect it.
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "region"))
+    linked = dealt.withColumn("place", place).filter(F.col("place") <= LINKING_REGIONS).drop("place", "count").checkpoint()
+    common = linked.groupBy("region", F.pmod(F.xxhash64("doc_id"), F.lit(COMMON_SETS))).agg(
         F.min("doc_id").alias("doc_id")).select("region", "doc_id")
-    shared = dealt.select("region", "part").distinct().join(common, "region").select("part", "doc_id")
+    shared = linked.select("region", "part").distinct().join(common, "region").select("part", "doc_id")
     regions = regions.unionByName(
-        dealt.select("part", "doc_id").unionByName(shared).distinct().withColumnRenamed("part", "region"))
+        linked.select("part", "doc_id").unionByName(shared).distinct().withColumnRenamed("part", "region"))
     # Small groups meet in most trees with the same members; one region will do.
     members = regions.groupBy("region").agg(
         F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members"), F.count("*").alias("n"))
     once = members.groupBy("members", "n").agg(F.min("region").alias("region")).select("region")
-    return regions.join(once, "region").checkpoint(), dealt
+    return regions.join(once, "region").checkpoint(), dealt.select("region", "doc_id")
 
 
 def _outsider_regions(dealt: DataFrame, groups: DataFrame, region_sets: int) -> DataFrame:
-    """``region`` and ``doc_id``: each part of a dealt region together with the
-    region's sets that are outside its largest group so far."""
+    """``region`` and ``doc_id``: for each large group, all sets of the dealt
+    regions where it is the largest, in parts, each together with those of the
+    sets that are outside the group so far."""
     named = dealt.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "region", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     sizes = named.groupBy("region", "component").count()
-    largest = sizes.groupBy("region").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
-                                          F.sum("count").alias("all"), F.max("count").alias("inside"))
-    chunks = F.ceil((F.col("all") - F.col("inside")) / region_sets)
-    outside = named.join(largest.filter("inside < all"), "region").filter("component != largest").select(
-        "region", "doc_id", F.pmod(F.xxhash64("doc_id", F.lit("chunk")), chunks).alias("chunk")).checkpoint()
-    parts = dealt.select("region", "part").distinct()
-    met = F.xxhash64("part", "chunk").alias("region")
-    return outside.join(parts, "region").select(met, "doc_id").unionByName(
-        dealt.join(outside.select("region", "chunk").distinct(), "region").select(met, "doc_id")).distinct().checkpoint()
+    largest = sizes.groupBy("region").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    # Regions of one group hold nearly the same sets, so each set counts once.
+    members = named.join(largest, "region").groupBy("largest", "doc_id", "component").agg(F.lit(1)).select(
+        "largest", "doc_id", (F.col("component") != F.col("largest")).alias("outside")).checkpoint()
+    counts = members.groupBy("largest").agg(
+        F.ceil(F.count("*") / region_sets).alias("parts"),
+        F.ceil(F.count_if("outside") / region_sets).alias("chunks")).filter("chunks > 0")
+
+    def dealt_to(count: str, name: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id", F.lit(name)), count).alias(name)
+
+    def each(count: str, name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1)).alias(name)
+
+    counted = members.join(counts, "largest")
+    everyone = counted.select("largest", "doc_id", dealt_to("parts", "part"), each("chunks", "chunk"))
+    outsiders = counted.filter("outside").select("largest", "doc_id", dealt_to("chunks", "chunk"), each("parts", "part"))
+    return everyone.unionByName(outsiders).select(
+        F.xxhash64("largest", "part", "chunk").alias("region"), "doc_id").distinct().checkpoint()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, region_sets: int = REGION_SETS) -> DataFrame:
