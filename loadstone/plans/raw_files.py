@@ -108,7 +108,8 @@ def raw_landing_write(lines: DataFrame, folder: str) -> None:
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema("value string, filename string").text(folder).select(
+    # A carriage return inside a line does not end it.
+    return spark.read.schema("value string, filename string").option("lineSep", "\n").text(folder).select(
         "filename", F.col("value").alias("line"))
 
 

@@ -98,3 +98,10 @@ def test_raw_loads_insert_clean_files_and_skip_bad_ones(spark):
     wtext = "12021-01-05 08:00:00+002021-01-05 08:10:00+0010122"
     assert bytes(w.unique_row_id) == hashlib.md5(wtext.encode()).digest()
     assert str(w.fare_amount) == "7.000000000" and str(w.pickup_date) == "2021-01-05"
+
+
+def test_landed_lines_keep_an_inner_carriage_return(spark, tmp_path):
+    lines = spark.createDataFrame([("yellow_tripdata_2021-01.csv", 1, "a,b"), ("yellow_tripdata_2021-01.csv", 2, "1,x\ry")],
+                                  "filename string, line_no long, line string")
+    P.raw_landing_write(lines, str(tmp_path / "landed"))
+    assert [row.line for row in P.read_landed(spark, str(tmp_path / "landed")).collect()] == ["1,x\ry"]
