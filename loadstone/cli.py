@@ -4,29 +4,32 @@
         --user root --password root --year 2021 --month 1 --table yellow_taxi_data --chunksize 100000
 
 The month's files are read from the folder or pattern ``--files``, plain or
-gzipped, or from the ``trip_lines`` table of the folder ``--lines``. They are typed by column name and numbered; the table is recreated empty with the
-loaded schema, the rows are appended in JDBC batches of ``--chunksize``
-rows, and the row count of each chunk is printed, numbered from 1.
+gzipped, or from the ``trip_lines`` table of the folder ``--lines``. They are
+typed by column name and numbered; the table is recreated empty with the loaded
+schema, ``--chunksize`` rows at a time are appended, and the row count of each
+chunk is printed when it is in, numbered from 1.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadstone.operators import row_index
+from loadstone.operators import chunk_load
 from loadstone.plans.raw_files import month_rows
 from loadstone.sources import csv_files
 from loadstone.sources.tables import read_table
 
 
 def bulk_load_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str],
-                   chunk_size: int = 100_000) -> list[tuple[int, int]]:
-    """Replace a database table with ``rows`` and return ``(chunk, rows)``."""
+                   chunk_size: int = 100_000) -> Iterator[tuple[int, int]]:
+    """Replace a database table with ``rows``, one append for each chunk, and
+    yield ``(chunk, rows)`` as they are inserted."""
     rows.limit(0).write.jdbc(url, table, mode="overwrite", properties=properties)
-    rows.write.option("batchsize", chunk_size).jdbc(url, table, mode="append", properties=properties)
-    return [(r.chunk, r.rows) for r in row_index.chunk_sizes(rows, chunk_size).collect()]
+    yield from chunk_load.append_chunks(
+        rows, chunk_size, lambda chunk: chunk.write.jdbc(url, table, mode="append", properties=properties))
 
 
 def main(argv: list[str] | None = None) -> None:

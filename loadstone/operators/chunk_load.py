@@ -9,7 +9,7 @@ recorded is replaced as a whole, so no row is lost or repeated.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,3 +61,16 @@ def load_chunks(rows: DataFrame, table: str, record: str, run: int, size: int =
         tables.append(spark.createDataFrame([told], ", ".join(f"`{name}` {kind}" for name, kind in RECORD)), record)
         appended += 1
     return appended
+
+
+def append_chunks(indexed: DataFrame, size: int, write: Callable[[DataFrame], None],
+                  index: str = "index") -> Iterator[tuple[int, int]]:
+    """Hand rows numbered from 0 by ``index`` to ``write``, ``size`` at a time and
+    in order, and yield each chunk's number, from 1, and rows once it is written."""
+    spark, folder = indexed.sparkSession, workspace.run_folder(indexed.sparkSession, "chunks")
+    cut = indexed.withColumn("_chunk", F.floor(F.col(index) / F.lit(size)).cast("bigint") + 1)
+    cut.hint("rebalance", "_chunk").write.partitionBy("_chunk").parquet(folder)
+    cut = spark.read.schema(cut.schema).parquet(folder)
+    for part in cut.groupBy("_chunk").agg(F.count("*").alias("rows")).orderBy("_chunk").toLocalIterator():
+        write(cut.where(F.col("_chunk") == part["_chunk"]).select(*indexed.columns))
+        yield part["_chunk"], part["rows"]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loadstone import workspace
 from loadstone.functions import csvline as C
 from loadstone.functions import keytext as K
-from loadstone.operators import row_index, tables
+from loadstone.operators import chunk_load, row_index, tables
 from loadstone.plans import trip_loads as L
 from loadstone.sources import csv_files
 from loadstone.sources import raw_files as R
@@ -247,12 +247,12 @@ def month_rows(lines: DataFrame, year: int, month: int, service: T.Service = T.Y
 
 
 def bulk_load(spark: SparkSession, rows: DataFrame, table: str, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Replace ``table`` with ``rows``: recreate it empty with their schema,
-    then append them in files of at most ``chunk_size`` rows. The rows per chunk
-    of ``chunk_size`` are kept in ``<table>_chunks`` and returned."""
+    """Replace ``table`` with ``rows``, numbered by ``index``: recreate it empty
+    with their schema, then append ``chunk_size`` rows at a time. The rows per
+    chunk are kept in ``<table>_chunks`` and returned."""
     tables.replace_table(rows.limit(0), table)
-    rows.write.option("maxRecordsPerFile", chunk_size).insertInto(table)
-    tables.replace_table(row_index.chunk_sizes(spark.table(table), chunk_size), f"{table}_chunks")
+    loaded = list(chunk_load.append_chunks(rows, chunk_size, lambda chunk: tables.append(chunk, table)))
+    tables.replace_table(spark.createDataFrame(loaded, "chunk bigint, rows bigint"), f"{table}_chunks")
     return spark.table(f"{table}_chunks").orderBy("chunk")
 
 

@@ -3,7 +3,8 @@
 - a history of which run loaded which file,
 - taking a wrongly delivered month out of a table again,
 - each trip once at its latest values, which an insert-only table cannot give,
-- revenue per service, month and named zone.
+- revenue per service, month and named zone,
+- where taxis gather and where they run short in the course of a week.
 """
 
 from __future__ import annotations
@@ -142,6 +143,14 @@ def current_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
         latest_trips(read_table(spark, tables_dir, s.table), s) for s in T.SERVICES.values()])
 
 
+def zone_names(zones: DataFrame) -> DataFrame:
+    """``zone_id`` and ``name`` (``borough``, ``zone``) of each id in the lookup;
+    an id that it lists more than once takes its first name."""
+    name = F.struct(F.col("Zone").isNull().alias("a"), F.col("Zone").alias("zone"),
+                    F.col("Borough").isNull().alias("b"), F.col("Borough").alias("borough"))
+    return zones.groupBy(F.col("LocationID").cast("bigint").alias("zone_id")).agg(F.min(name).alias("name"))
+
+
 def zone_revenue(trips: DataFrame, service: T.Service, zones: DataFrame) -> DataFrame:
     """Trips and exact revenue per pickup month and zone. An id that the lookup
     lists more than once takes its first name; an unlisted one has none."""
@@ -151,9 +160,7 @@ def zone_revenue(trips: DataFrame, service: T.Service, zones: DataFrame) -> Data
     sums = trips.groupBy(F.trunc(F.col(service.pickup).cast("date"), "month").alias("month"),
                          F.col("PULocationID").cast("bigint").alias("PULocationID")).agg(
         F.count(F.lit(1)).alias("trips"), *[money(c) for c in ("fare_amount", "tip_amount", "total_amount")])
-    name = F.struct(F.col("Zone").isNull().alias("a"), F.col("Zone").alias("zone"),
-                    F.col("Borough").isNull().alias("b"), F.col("Borough").alias("borough"))
-    names = zones.groupBy(F.col("LocationID").cast("bigint").alias("PULocationID")).agg(F.min(name).alias("name"))
+    names = zone_names(zones).withColumnRenamed("zone_id", "PULocationID")
     return sums.join(names, "PULocationID", "left").select(
         F.lit(service.name).alias("service"), "month", "PULocationID", "name.borough", "name.zone",
         "trips", "fare_amount", "tip_amount", "total_amount")
@@ -169,6 +176,27 @@ def monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def taxi_balance(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Departures and arrivals per zone, weekday (1 for Monday) and hour of the
+    wall clock. Each end of a trip counts on its own, if its zone and time are known."""
+    def end(zone: str, time: str, leaves: int) -> Column:
+        return F.struct(F.col(zone).cast("bigint").alias("location_id"), F.col(time).alias("time"), F.lit(leaves).alias("leaves"))
+
+    ends = trips.select(F.inline(F.array(end("PULocationID", "pickup_datetime", 1), end("DOLocationID", "dropoff_datetime", 0))))
+    counts = ends.where("location_id is not null and time is not null").groupBy(
+        "location_id", (F.weekday("time") + 1).alias("weekday"), F.hour("time").alias("hour")).agg(
+        F.count_if(F.col("leaves") == 1).alias("departures"), F.count_if(F.col("leaves") == 0).alias("arrivals"))
+    return counts.join(zone_names(zones), F.col("location_id") == F.col("zone_id"), "left").select(
+        "location_id", "name.zone", "weekday", "hour", "departures", "arrivals",
+        (F.col("arrivals") - F.col("departures")).alias("balance"))
+
+
+def zone_taxi_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many taxis of both services arrive and leave per zone and hour of the
+    week; trips delivered again count once and refunded ones not at all."""
+    return taxi_balance(current_trips(spark, tables_dir).where("not refunded"), read_table(spark, tables_dir, "zones"))
+
+
 # DuckDB statements over the input tables, used by tests.
 
 def _both(statement: str) -> str:
@@ -210,3 +238,14 @@ t AS (SELECT *, filename = min(filename) OVER (PARTITION BY unique_row_id) AS be
 SELECT filename, line_no, CASE WHEN before THEN 'removed' ELSE 'added' END AS change, unique_row_id
 FROM t WHERE before <> after
 """
+
+ZONE_TAXI_BALANCE_SQL = f"""
+WITH t AS (SELECT * FROM ({CURRENT_TRIPS_SQL}) WHERE NOT refunded),
+e AS (SELECT PULocationID AS id, pickup_datetime AS moment, 1 AS departs FROM t
+      UNION ALL SELECT DOLocationID, dropoff_datetime, 0 FROM t),
+c AS (SELECT id, isodow(moment) AS weekday, hour(moment) AS hour, sum(departs) AS departures, sum(1 - departs) AS arrivals
+      FROM e WHERE id IS NOT NULL AND moment IS NOT NULL GROUP BY ALL)
+SELECT id AS location_id, (SELECT min(Zone) FROM zones WHERE LocationID = id) AS zone, weekday, hour,
+       departures, arrivals, arrivals - departures AS balance
+FROM c
+"""

@@ -15,7 +15,8 @@ from tests.compare import duck, rows, same_rows
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("job,sql", [
     (H.current_trips, H.CURRENT_TRIPS_SQL), (H.monthly_zone_revenue, H.MONTHLY_ZONE_REVENUE_SQL),
-    (H.withdraw_trip_month, H.WITHDRAW_TRIP_MONTH_SQL)], ids=["current", "revenue", "withdraw"])
+    (H.withdraw_trip_month, H.WITHDRAW_TRIP_MONTH_SQL), (H.zone_taxi_balance, H.ZONE_TAXI_BALANCE_SQL)],
+    ids=["current", "revenue", "withdraw", "balance"])
 def test_matches_sql_statement(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
     assert same_rows(rows(job(spark, tables_dir)), duck(tables_dir, sql))
