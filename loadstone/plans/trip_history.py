@@ -1,7 +1,7 @@
 """What happened to the keyed trip tables, and what the trips in them add up to.
 
 - a history of which run loaded which file,
-- taking a wrongly delivered month out of a table again,
+- taking a wrongly delivered month out of a table again, or replacing it,
 - each trip once at its latest values, which an insert-only table cannot give,
 - revenue per service, month and named zone,
 - where taxis gather and where they run short in the course of a week.
@@ -103,15 +103,61 @@ def withdraw_month(spark: SparkSession, rows: DataFrame, target: L.TripTarget, m
     touched = [r[0] for r in table.where(gone).select(day).union(added.select(day)).distinct().collect()]
     if not touched:
         return changes
-    known = F.col(day).isin([d for d in touched if d is not None])
-    inside = known | F.col(day).isNull() if None in touched else known
+    inside = _inside(day, touched)
     present = table.join(added.select(L.KEY).distinct(), L.KEY, "left_semi").where(~gone).select(L.KEY).distinct()
-    fresh = workspace.stored(table.where(inside & ~gone).unionByName(added.join(present, L.KEY, "left_anti")), "partitions")
+    _rewrite(table.where(inside & ~gone).unionByName(added.join(present, L.KEY, "left_anti")), target, touched)
+    return changes
+
+
+def _inside(day: str, touched: list) -> Column:
+    """Whether a row lies in one of the partitions ``touched``, the null one included."""
+    known = F.col(day).isin([d for d in touched if d is not None])
+    return known | F.col(day).isNull() if None in touched else known
+
+
+def _rewrite(rows: DataFrame, target: L.TripTarget, touched: list) -> None:
+    """Make ``rows`` all that the partitions ``touched`` hold. They are finished
+    as files first, since they may come from the table itself."""
+    spark, day, fresh = rows.sparkSession, target.day_col, workspace.stored(rows, "partitions")
     tables.replace_partitions(fresh, target.table)
     for left in set(touched) - {r[0] for r in fresh.select(day).distinct().collect()}:
         value = "null" if left is None else f"DATE'{left}'"
         spark.sql(f"ALTER TABLE {target.table} DROP IF EXISTS PARTITION ({day} = {value})")
-    return changes
+
+
+REPLACED = [("month", "string"), ("filename", "string"), ("rows_left", "bigint"), ("rows_entered", "bigint"),
+            ("replaced_at", "timestamp")]
+
+
+def replace_month(spark: SparkSession, rows: DataFrame, target: L.TripTarget, month: str) -> None:
+    """Bring a target up to date after the files of ``month`` were delivered anew.
+
+    ``rows`` holds all files, the corrected ones in place of the old. The table
+    then is what an ordered load of ``rows`` gives. Only partitions with changes
+    are written anew, so a repeated delivery writes nothing. How many rows left
+    and entered is added per file to ``<table>_replaced``."""
+    day, columns = target.day_col, [c for c, _ in target.columns()]
+    of_month = F.coalesce(T.file_month(F.col("filename")) == month, F.lit(False))
+    table, keyed = spark.table(target.table).select(*columns), L.keyed(rows, target)
+    # A key that an earlier file holds stays with it, whatever arrives now.
+    holders = table.groupBy(L.KEY).agg(F.min("filename").alias("holder"))
+    arrived = keyed.where(of_month).groupBy(L.KEY).agg(F.min("filename").alias("arrived"))
+    taken = arrived.join(holders, L.KEY, "left").where("holder is null or holder >= arrived")
+    keys = workspace.stored(table.where(of_month).select(L.KEY).union(taken.select(L.KEY)).distinct(), "replaced_keys")
+    before = table.join(keys, L.KEY, "left_semi").select(*columns)
+    after = workspace.stored(
+        ordered_load.first_file_rows(keyed.join(keys, L.KEY, "left_semi"), L.KEY).select(*columns), "replacement")
+    changes = workspace.stored(before.exceptAll(after).withColumn("entered", F.lit(False)).unionByName(
+        after.exceptAll(before).withColumn("entered", F.lit(True))), "replaced_rows")
+    touched = [r[0] for r in changes.select(day).distinct().collect()]  # bounded by the calendar
+    if not touched:
+        return
+    kept = table.join(keys, L.KEY, "left_anti")
+    _rewrite(kept.unionByName(after).where(_inside(day, touched)), target, touched)
+    tables.create_table_if_absent(spark, f"{target.table}_replaced", REPLACED)
+    tables.append(changes.groupBy("filename").agg(
+        F.count_if(~F.col("entered")).alias("rows_left"), F.count_if("entered").alias("rows_entered")).withColumns(
+        {"month": F.lit(month), "replaced_at": F.current_timestamp()}), f"{target.table}_replaced")
 
 
 def withdraw_trip_month(spark: SparkSession, tables_dir: str, month: str = "2019-01") -> DataFrame:

@@ -70,3 +70,38 @@ def test_history_stays_right_after_a_withdrawal(spark, sf001):
     again = load("2019-01")
     assert again == L.read_target(spark, target).count() - left > 0
     assert load("2019-02") == 0
+
+
+def test_replaced_month_leaves_the_table_of_a_load_of_the_corrected_files(spark, sf001):
+    yellow = read_table(spark, sf001, "yellow_trips")
+    db, _ = workspace.run_database(spark, "replace_test")
+    target = L.TripTarget(f"{db}.trips", T.YELLOW)
+    L.backfill(spark, yellow, target, f"{db}.staging")
+    old = L.read_target(spark, target).groupBy("filename").count().collect()
+    wrong = F.coalesce(T.file_month(F.col("filename")) == "2019-01", F.lit(False))
+    # Half of the month's trips go, and others come that later files hold too.
+    later = yellow.where(T.file_month(F.col("filename")) == "2019-03").limit(40).withColumn(
+        "filename", F.lit("yellow_tripdata_2019-01.csv"))
+    corrected = workspace.stored(yellow.where(~wrong | (F.col("line_no") % 2 == 0)).unionByName(later), "corrected")
+    expected = rows(ordered_load.first_file_rows(L.keyed(corrected, target), L.KEY).select(*target.row_columns()))
+    for _ in range(2):  # a repeated delivery changes nothing
+        H.replace_month(spark, corrected, target, "2019-01")
+        assert same_rows(rows(L.read_target(spark, target)), expected)
+        told = {r.filename: r.rows_entered - r.rows_left for r in spark.table(f"{db}.trips_replaced").collect()}
+        new = {r.filename: r["count"] for r in L.read_target(spark, target).groupBy("filename").count().collect()}
+        assert told and all(new.get(r.filename, 0) == r["count"] + told.get(r.filename, 0) for r in old)
+        assert spark.table(f"{db}.trips_replaced").count() == len(told)
+
+
+def test_replacement_keeps_other_trips_without_times(spark, sf001):
+    time = F.lit(None).cast("timestamp_ntz")
+    yellow = read_table(spark, sf001, "yellow_trips").limit(6).withColumns(
+        {"tpep_pickup_datetime": time, "tpep_dropoff_datetime": time, "line_no": F.monotonically_increasing_id()}).withColumns(
+        {"fare_amount": F.col("line_no").cast("double"), "filename": F.when(
+            F.col("line_no") < 4, "yellow_tripdata_2019-01.csv").otherwise("yellow_tripdata_2019-02.csv")})
+    yellow = workspace.stored(yellow, "timeless")
+    db, _ = workspace.run_database(spark, "timeless_test")
+    target = L.TripTarget(f"{db}.trips", T.YELLOW)
+    L.backfill(spark, yellow, target, f"{db}.staging")
+    H.replace_month(spark, yellow.where("line_no != 2"), target, "2019-01")
+    assert sorted(r.fare_amount for r in L.read_target(spark, target).collect()) == [0, 1, 3, 4, 5]
