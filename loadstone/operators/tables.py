@@ -9,6 +9,7 @@ job leaves no rows behind.
 from __future__ import annotations
 
 import threading
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +77,38 @@ def replace_partitions(df: DataFrame, table: str) -> None:
         spark.conf.set(setting, before)
 
 
+def location(spark: SparkSession, table: str) -> str:
+    """The folder that holds the table's files."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where("col_name = 'Location'").first()["data_type"]
+
+
+def swap_days(rows: DataFrame, table: str, day: str, days: list) -> None:
+    """Make ``rows`` all that the partitions ``days`` of ``table`` hold; ``day`` is
+    its date partition column, null included.
+
+    ``rows`` may come from the table itself. They are finished in a new folder
+    inside the table's own before the catalog points the partitions to it, one by
+    one. A run that stops at any moment leaves each day either as it was or
+    as it shall be. The files of before stay on storage, unused, since queries may
+    still be reading them."""
+    spark = rows.sparkSession
+    folder = f"{location(spark, table)}/_days-{uuid.uuid4().hex[:12]}"
+    rows = rows.select(*spark.table(table).columns)
+    rows.write.partitionBy(day).parquet(folder)
+    filled = {r[0] for r in spark.read.schema(rows.schema).parquet(folder).select(day).distinct().collect()}
+    held = {r[0] for r in spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect()}
+    for value in days:
+        name = f"{day}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        partition = f"PARTITION (`{day}` = {'null' if value is None else f"DATE'{value}'"})"
+        if value not in filled:
+            spark.sql(f"ALTER TABLE {_quote(table)} DROP IF EXISTS {partition}")
+        elif name in held or (value is None and f"{day}=null" in held):
+            spark.sql(f"ALTER TABLE {_quote(table)} {partition} SET LOCATION '{folder}/{name}'")
+        else:
+            spark.sql(f"ALTER TABLE {_quote(table)} ADD {partition} LOCATION '{folder}/{name}'")
+    spark.catalog.refreshTable(table)
+
+
 def append(df: DataFrame, table: str, partition_by: str | None = None) -> None:
     """Append ``df`` to ``table``, matching columns by name.
 

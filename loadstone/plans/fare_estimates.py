@@ -44,10 +44,13 @@ def learn_fares(trips: DataFrame) -> PipelineModel:
     cells = workspace.stored(cells, "fare_cells")
     if cells.isEmpty():
         raise ValueError("no trips to learn fares from")
-    # Cells of few trips can still hold a wrong fare, so large errors count linearly.
+    # Cells of few trips can still hold a wrong fare, so large errors count linearly. The slight
+    # penalty keeps what rate codes have in common out of their coefficients, so that a code
+    # never met before is estimated like the others.
     return Pipeline(stages=[
         RFormula(formula="fare ~ miles + minutes + rate", handleInvalid="keep"),
-        LinearRegression(loss="huber", weightCol="trips", predictionCol="expected_fare", maxIter=200)]).fit(cells)
+        LinearRegression(loss="huber", weightCol="trips", predictionCol="expected_fare",
+                         regParam=0.001)]).fit(cells)
 
 
 def expected_fares(trips: DataFrame, model: PipelineModel) -> DataFrame:

@@ -105,7 +105,8 @@ def withdraw_month(spark: SparkSession, rows: DataFrame, target: L.TripTarget, m
         return changes
     inside = _inside(day, touched)
     present = table.join(added.select(L.KEY).distinct(), L.KEY, "left_semi").where(~gone).select(L.KEY).distinct()
-    _rewrite(table.where(inside & ~gone).unionByName(added.join(present, L.KEY, "left_anti")), target, touched)
+    kept = table.where(inside & ~gone).unionByName(added.join(present, L.KEY, "left_anti"))
+    tables.swap_days(kept.hint("rebalance", day), target.table, day, touched)
     return changes
 
 
@@ -115,16 +116,6 @@ def _inside(day: str, touched: list) -> Column:
     return known | F.col(day).isNull() if None in touched else known
 
 
-def _rewrite(rows: DataFrame, target: L.TripTarget, touched: list) -> None:
-    """Make ``rows`` all that the partitions ``touched`` hold. They are finished
-    as files first, since they may come from the table itself."""
-    spark, day, fresh = rows.sparkSession, target.day_col, workspace.stored(rows, "partitions")
-    tables.replace_partitions(fresh, target.table)
-    for left in set(touched) - {r[0] for r in fresh.select(day).distinct().collect()}:
-        value = "null" if left is None else f"DATE'{left}'"
-        spark.sql(f"ALTER TABLE {target.table} DROP IF EXISTS PARTITION ({day} = {value})")
-
-
 REPLACED = [("month", "string"), ("filename", "string"), ("rows_left", "bigint"), ("rows_entered", "bigint"),
             ("replaced_at", "timestamp")]
 
@@ -153,7 +144,7 @@ def replace_month(spark: SparkSession, rows: DataFrame, target: L.TripTarget, mo
     if not touched:
         return
     kept = table.join(keys, L.KEY, "left_anti")
-    _rewrite(kept.unionByName(after).where(_inside(day, touched)), target, touched)
+    tables.swap_days(kept.unionByName(after).where(_inside(day, touched)).hint("rebalance", day), target.table, day, touched)
     tables.create_table_if_absent(spark, f"{target.table}_replaced", REPLACED)
     tables.append(changes.groupBy("filename").agg(
         F.count_if(~F.col("entered")).alias("rows_left"), F.count_if("entered").alias("rows_entered")).withColumns(

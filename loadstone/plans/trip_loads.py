@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstone import workspace
-from loadstone.operators import merge, ordered_load, tables
+from loadstone.operators import compaction, merge, ordered_load, tables
 from loadstone.sources import trips as T
 from loadstone.sources.tables import read_table
 
@@ -220,6 +220,28 @@ def load_trips_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ordered_load_then_rerun(spark, rows, T.GREEN, "warehouse", "load_trips_warehouse", True)
 
 
+def compact_trip_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, fares and files of each day in the warehouse table, after its small
+    files were merged.
+
+    The green files are loaded in one run a quarter, in order. Each run adds files
+    to the days it has trips for; the rows are those of a run for every file."""
+    rows = read_table(spark, tables_dir, "green_trips")
+    db, _ = workspace.run_database(spark, "compact_trip_table")
+    target = TripTarget(f"{db}.green_trips", T.GREEN, "warehouse")
+    create_target(spark, target)
+    month = T.file_month(F.col("filename"))
+    quarter = F.coalesce(F.trunc(F.to_date(F.nullif(month, F.lit("")), "yyyy-MM"), "quarter").cast("string"), F.lit(""))
+    for one in sorted(r[0] for r in rows.select(quarter).distinct().collect()):
+        backfill(spark, rows.where(quarter == one), target, f"{db}.green_staging")
+    compaction.compact_days(spark, target.table, target.day_col)
+    per_file = spark.table(target.table).groupBy("pickup_date", "_metadata.file_path").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("fare_amount").alias("fare_amount"))
+    return per_file.groupBy("pickup_date").agg(
+        F.sum("rows").alias("rows"), F.sum("fare_amount").cast("decimal(38,9)").alias("fare_amount"),
+        F.count(F.lit(1)).alias("files"))
+
+
 def backfill_months(spark: SparkSession, tables_dir: str, first: str = "2019-01",
                     last: str = "2020-12") -> DataFrame:
     """Yellow files of a month range loaded in one job into the rowstore

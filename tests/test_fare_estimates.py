@@ -36,11 +36,17 @@ def test_money_of_a_trip_does_not_change_its_estimate(spark, sf001):
     assert fares(asked) == fares(dearer) != []
 
 
-def test_unknown_rate_codes_and_impossible_distances_get_an_estimate(spark, sf001):
-    trips = E.measured(read_table(spark, sf001, "yellow_trips"), T.YELLOW)
-    model = E.learn_fares(trips.where("filename like '%2019%'"))
-    odd = spark.createDataFrame([("77", 1e9, 5.0), ("unknown", 0.0, 0.0)], "rate string, miles double, minutes double")
-    assert all(r.expected_fare is not None for r in E.expected_fares(odd, model).collect())
+def test_new_rate_codes_and_impossible_distances_get_a_usual_fare(spark, sf001):
+    rows = read_table(spark, sf001, "yellow_trips")
+    model = E.learn_fares(E.measured(rows.where("filename like '%2019%'"), T.YELLOW))
+    asked = rows.where("filename like '%2020-03%' and RatecodeID = 1")
+
+    def fares(changed):
+        return [r.expected_fare for r in E.expected_fares(E.measured(changed, T.YELLOW), model).orderBy("line_no").collect()]
+
+    new_code = fares(asked.withColumn("RatecodeID", F.lit(77)))
+    assert new_code and all(abs(a - b) < 1 for a, b in zip(new_code, fares(asked)))
+    assert all(100 < fare < 300 for fare in fares(asked.withColumn("trip_distance", F.lit(1e9))))
 
 
 def test_nothing_to_learn_from_is_an_error(spark, sf001):
