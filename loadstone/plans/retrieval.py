@@ -51,7 +51,8 @@ def build_store(spark: SparkSession, articles: DataFrame, table: str) -> DataFra
     """Embed every article and store ``(article_id, segment_id, text,
     embedding)`` in ``table``, dropping its earlier contents first."""
     emb = RT.embed(articles, "article_id", "text").withColumnRenamed("id", "article_id")
-    store = articles.join(emb, "article_id").select(
+    # Vectors are much larger than the counts that Spark judges them by, so they are never broadcast.
+    store = articles.join(emb.hint("merge"), "article_id").select(
         "article_id", F.lit(0).cast("int").alias("segment_id"), "text", "embedding")
     tables.replace_table(store, table)
     return spark.table(table)

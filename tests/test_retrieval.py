@@ -127,6 +127,15 @@ def test_a_task_passes_on_few_candidates_in_little_memory():
     assert peak < 100e6
 
 
+def test_vectors_of_the_store_are_not_broadcast(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(P.tables, "replace_table", lambda store, table: plans.append(
+        store._jdf.queryExecution().executedPlan().toString()))
+    monkeypatch.setattr(type(spark), "table", lambda self, name: None)
+    P.build_store(spark, spark.createDataFrame(ARTICLES, "article_id bigint, text string"), "unused")
+    assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
 def test_approximate_search_finds_most_of_the_exact_hits(spark, sf001, monkeypatch):
     store, questions = P._store_and_questions(spark, sf001)
     exact = RT.top_k(store, questions, 3).collect()
