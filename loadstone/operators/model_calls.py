@@ -16,6 +16,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -118,18 +119,21 @@ def complete_once(prompts: DataFrame, model: Model, ledger: str, limit: int = 4)
         except Exception as error:
             return key, None, f"{type(error).__name__}: {error}"
 
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = TaskContext.get().partitionId()
         calls = limit // tasks + (at < limit % tasks)
         kept = _Ledger(ledger)
         loaded(model)
         with ThreadPoolExecutor(calls) as pool:
             for batch in batches:
-                for start in range(0, len(batch), 16 * calls):
-                    part = batch.iloc[start:start + 16 * calls]
-                    done = pool.map(answer, [(kept, *row) for row in zip(part["key"], part["messages"])])
-                    yield pd.DataFrame(list(done), columns=["key", "answer", "error"])
+                for start in range(0, batch.num_rows, 16 * calls):
+                    # Prompts become Python objects only shortly before their call.
+                    part = batch.slice(start, 16 * calls).to_pylist()
+                    done = pool.map(answer, [(kept, row["key"], row["messages"]) for row in part])
+                    columns = zip(*done, strict=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(column, pa.string()) for column in columns], ["key", "answer", "error"])
 
     # As many tasks as share the limit; the ledger keeps what a lost one has done.
     dealt = prompts.select("key", "messages").repartition(tasks)
-    return dealt.mapInPandas(call, "key string, answer string, error string")
+    return dealt.mapInArrow(call, "key string, answer string, error string")
