@@ -17,6 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadstone import workspace
+
+# Most key hashes that are broadcast (8 bytes each, before they are indexed).
+BROADCAST_HASHES = 3_000_000
+HASH = "_key_hash"
+
 
 def first_files(rows: DataFrame, key: str, file: str = "filename") -> DataFrame:
     """``(key, file)`` of the earliest file holding each key."""
@@ -28,6 +34,41 @@ def first_file_rows(rows: DataFrame, key: str, file: str = "filename") -> DataFr
     return rows.join(first_files(rows, key, file), on=[key, file], how="left_semi")
 
 
+def _by_hash(rows: DataFrame, hashes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` without and with a key hash among the few ``hashes``."""
+    hashed, few = rows.withColumn(HASH, F.xxhash64(key)), F.broadcast(hashes)
+    return hashed.join(few, HASH, "left_anti").drop(HASH), hashed.join(few, HASH, "left_semi").drop(HASH)
+
+
+def split_shared(rows: DataFrame, key: str, file: str = "filename") -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts with no key in common: keys that only one file holds,
+    and the others, with perhaps a few of the first kind.
+
+    Only key hashes and file names are shuffled, so ``rows`` should be cheap to read
+    again. If files share very many keys, all rows are in the second part."""
+    files = rows.groupBy(F.xxhash64(key).alias(HASH)).agg(F.min(file).alias("first"), F.max(file).alias("last"))
+    shared = workspace.stored(files.where("first < last").select(HASH), "shared_keys")
+    return _by_hash(rows, shared, key) if shared.count() <= BROADCAST_HASHES else (rows.where(F.lit(False)), rows)
+
+
+def first_file_rows_of_stored(rows: DataFrame, key: str, file: str = "filename") -> DataFrame:
+    """:func:`first_file_rows` of rows that are cheap to read again: only those whose
+    key may be in several files are shuffled as a whole."""
+    alone, shared = split_shared(rows.where(F.col(key).isNotNull() & F.col(file).isNotNull()), key, file)
+    return alone.unionByName(first_file_rows(shared, key, file))
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` without and with one of ``keys``, where few rows have one. Only
+    key hashes are shuffled unless very many are found."""
+    hashes = keys.select(F.xxhash64(key).alias(HASH)).distinct()
+    found = workspace.stored(hashes.join(rows.select(F.xxhash64(key).alias(HASH)), HASH, "left_semi"), "found_keys")
+    if found.count() > BROADCAST_HASHES:
+        return rows.join(keys, key, "left_anti"), rows.join(keys, key, "left_semi")
+    without, maybe = _by_hash(rows, found, key)
+    return without.unionByName(maybe.join(keys, key, "left_anti")), maybe.join(keys, key, "left_semi")
+
+
 def counts_per_key_and_file(rows: DataFrame, key: str, file: str = "filename") -> DataFrame:
     """``(key, file, copies)``: rows per key and file, combined per task."""
     return rows.groupBy(key, file).agg(F.count(F.lit(1)).alias("copies"))

@@ -169,7 +169,7 @@ def load_keyed(spark: SparkSession, keyed_rows: DataFrame, target: TripTarget, s
     staged = stage(spark, keyed_rows, staging_table)
     if file_table:
         keep_per_file(spark, staged, file_table)
-    winners = ordered_load.first_file_rows(staged, KEY)
+    winners = ordered_load.first_file_rows_of_stored(staged, KEY)
     _merge_staged(spark, named(winners), target, staged, watch)
 
 
