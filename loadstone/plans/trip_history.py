@@ -135,15 +135,17 @@ def replace_month(spark: SparkSession, rows: DataFrame, target: L.TripTarget, mo
     arrived = keyed.where(of_month).groupBy(L.KEY).agg(F.min("filename").alias("arrived"))
     taken = arrived.join(holders, L.KEY, "left").where("holder is null or holder >= arrived")
     keys = workspace.stored(table.where(of_month).select(L.KEY).union(taken.select(L.KEY)).distinct(), "replaced_keys")
-    before = table.join(keys, L.KEY, "left_semi").select(*columns)
-    after = workspace.stored(
-        ordered_load.first_file_rows(keyed.join(keys, L.KEY, "left_semi"), L.KEY).select(*columns), "replacement")
+    # All keys that the table has from the month's files are among them, and few of other files.
+    kept, others = ordered_load.split_by_keys(table.where(~of_month), keys, L.KEY)
+    before = table.where(of_month).unionByName(others.select(*columns))
+    concerned = keyed.where(of_month).join(keys, L.KEY, "left_semi").unionByName(
+        ordered_load.split_by_keys(keyed.where(~of_month), keys, L.KEY)[1])
+    after = workspace.stored(ordered_load.first_file_rows(concerned, L.KEY).select(*columns), "replacement")
     changes = workspace.stored(before.exceptAll(after).withColumn("entered", F.lit(False)).unionByName(
         after.exceptAll(before).withColumn("entered", F.lit(True))), "replaced_rows")
     touched = [r[0] for r in changes.select(day).distinct().collect()]  # bounded by the calendar
     if not touched:
         return
-    kept = table.join(keys, L.KEY, "left_anti")
     tables.swap_days(kept.unionByName(after).where(_inside(day, touched)).hint("rebalance", day), target.table, day, touched)
     tables.create_table_if_absent(spark, f"{target.table}_replaced", REPLACED)
     tables.append(changes.groupBy("filename").agg(
