@@ -1,17 +1,21 @@
 """Bulk loads in chunks that a stopped load can continue.
 
 The rows of each file are cut into chunks of equal size, in file order. Every
-chunk is one append to the target table and lies in a partition of its own,
-which Spark moves into place only when it is complete. A record of finished
-chunks tells the next run where to go on. A chunk that was appended but not yet
-recorded is replaced as a whole, so no row is lost or repeated.
+chunk is one append to the target table and lies in a partition of its own. The
+files of several chunks are written at the same time, but a chunk's partition is
+added to the table only when its files are complete and all chunks before it are
+in. A record of finished chunks tells the next run where to go on. A chunk that was
+appended but not yet recorded is replaced as a whole, so no row is lost or repeated.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections import deque
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loadstone import workspace
@@ -20,6 +24,10 @@ from loadstone.operators import row_index, tables
 RECORD = [("filename", "string"), ("chunk", "bigint"), ("run_no", "int"), ("first_line_no", "bigint"),
           ("last_line_no", "bigint"), ("rows", "bigint")]
 
+# Most chunks whose files are written at the same time, and chunks recorded at once.
+WRITERS = 32
+RECORDED = 100
+
 
 def in_chunks(rows: DataFrame, size: int) -> DataFrame:
     """``rows`` with ``chunk``: each file's rows in line order, ``size`` at a
@@ -53,13 +61,42 @@ def load_chunks(rows: DataFrame, table: str, record: str, run: int, size: int =
                              ["filename", "chunk"])
     missing = cut.groupBy("filename", "chunk", "_file").agg(
         F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"), F.count("*").alias("rows"))
-    appended = 0
-    for part in missing.orderBy("filename", "chunk").toLocalIterator():
+    types = spark.table(table).select(*columns).schema
+    home = f"{tables.location(spark, table)}/_chunks-{uuid.uuid4().hex[:12]}"
+    appended, finished, ahead = 0, [], deque()
+
+    def write(part: Row) -> str:
+        place = f"{home}/{part['_file']}-{part['chunk']}"
         chunk = cut.where((F.col("_file") == part["_file"]) & (F.col("_chunk") == part["chunk"])).drop("_file", "_chunk")
-        tables.replace_partitions(convert(chunk), table)
-        told = (part["filename"], part["chunk"], run, part["first_line_no"], part["last_line_no"], part["rows"])
-        tables.append(spark.createDataFrame([told], ", ".join(f"`{name}` {kind}" for name, kind in RECORD)), record)
-        appended += 1
+        convert(chunk).select(*columns).to(types).write.parquet(place)
+        return place
+
+    def note() -> None:
+        if finished:
+            tables.append(spark.createDataFrame(finished, ", ".join(f"`{name}` {kind}" for name, kind in RECORD)), record)
+            finished.clear()
+
+    def finish() -> None:
+        part, place = ahead.popleft()
+        tables.set_partition(spark, table, {"filename": part["filename"], "chunk": part["chunk"]}, place.result())
+        finished.append((part["filename"], part["chunk"], run, part["first_line_no"], part["last_line_no"], part["rows"]))
+        if len(finished) == RECORDED:
+            note()
+
+    writers = min(WRITERS, spark.sparkContext.defaultParallelism)
+    with ThreadPoolExecutor(writers) as pool:
+        try:
+            for part in missing.orderBy("filename", "chunk").toLocalIterator():
+                ahead.append((part, pool.submit(write, part)))
+                appended += 1
+                if len(ahead) > writers:
+                    finish()
+            while ahead:
+                finish()
+        finally:
+            pool.shutdown(cancel_futures=True)
+            note()
+    spark.catalog.refreshTable(table)
     return appended
 
 
