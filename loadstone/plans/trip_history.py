@@ -93,12 +93,14 @@ def withdraw_month(spark: SparkSession, rows: DataFrame, target: L.TripTarget, m
 
     Only the partitions that change are written anew, from files finished before
     the table is touched. Doing it again changes nothing."""
-    keyed = L.keyed(rows, target)
-    named = rows.select("filename", "line_no", T.rowstore_key(target.service).alias(L.KEY))
-    changes = workspace.stored(withdrawal(named, month), "withdrawal")
-    added = withdrawal(keyed, month).where("change = 'added'").select(*[c for c, _ in target.columns()])
-    table = spark.table(target.table)
     gone = T.file_month(F.col("filename")) == month
+    # Other files' rows can only join the table if a withdrawn file shares their key.
+    alone, shared = ordered_load.split_shared(rows.withColumn(L.KEY, T.rowstore_key(target.service)), L.KEY)
+    concerned = workspace.stored(alone.where(gone).unionByName(shared), "concerned")
+    changes = workspace.stored(withdrawal(concerned.select("filename", "line_no", L.KEY), month), "withdrawal")
+    added = withdrawal(L.keyed(concerned, target), month).where("change = 'added'").select(
+        *[c for c, _ in target.columns()])
+    table = spark.table(target.table)
     day = target.day_col
     touched = [r[0] for r in table.where(gone).select(day).union(added.select(day)).distinct().collect()]
     if not touched:
