@@ -18,7 +18,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.operators import tables
+from loadstone.operators import ordered_load, tables
+
+# Up to so many target keys, a merge compares them with the source rows directly.
+FEW_KEYS = 100_000
 
 
 def probe_days(source: DataFrame, probe: str) -> list:
@@ -79,6 +82,21 @@ def new_rows(source: DataFrame, target_keys_df: DataFrame, key: str) -> DataFram
     return source.join(target_keys_df, on=key, how="left_anti")
 
 
+def entering_rows(source: DataFrame, target_keys_df: DataFrame, key: str, staged: DataFrame,
+                  day_col: str | None = None) -> DataFrame:
+    """:func:`new_rows`, but rows are not shuffled unless very many have a key of the
+    target. If those of ``source`` lie together by ``day_col``, so do the new ones.
+    ``staged`` has all keys of ``source`` and is cheap to read."""
+    if target_keys_df.count() <= FEW_KEYS:
+        return new_rows(source, F.broadcast(target_keys_df), key)
+    parts = ordered_load.split_by_stored_keys(source, staged, target_keys_df, key)
+    if parts is None:
+        new = new_rows(source, target_keys_df, key)
+        return new.hint("rebalance", day_col) if day_col else new
+    without, maybe = parts
+    return without.unionByName(new_rows(maybe, target_keys_df, key))
+
+
 def insert_only_merge(
     source: DataFrame,
     target_table: str,
@@ -89,21 +107,26 @@ def insert_only_merge(
     null_always: bool = True,
     null_time: str | None = None,
     watch: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    together: bool = False,
 ) -> None:
     """Merge ``source`` into the catalog table ``target_table``.
 
     ``day_col`` is the target's partition column and ``probe`` a source
     column holding, for each row, the day under which a matching target row
     is stored (null rows probe the null partition). ``probe_source``, when
-    given, is a cheaper frame whose probe days include those of ``source``
+    given, is a cheaper frame whose keys and probe days include those of ``source``
     (such as the staged rows ``source`` was selected from). ``null_always``
     says whether a target row in the null partition can match a source row
     whose probe day is known, and ``null_time`` which timestamp column
     bounds it (see :func:`target_keys`). ``watch`` may observe the rows that
-    enter as they are written.
+    enter as they are written. ``together`` says that the rows of each target
+    partition already lie together in ``source``, so that they are written as they
+    lie; otherwise they are brought together first.
     """
     spark = source.sparkSession
     with tables.single_writer(target_table):
-        days = probe_days(probe_source if probe_source is not None else source, probe) if (day_col and probe) else None
+        staged = probe_source if probe_source is not None else source
+        days = probe_days(staged, probe) if (day_col and probe) else None
         keys = target_keys(spark.table(target_table), key, day_col, days, null_always, null_time)
-        tables.append(watch(new_rows(source, keys, key)), target_table, partition_by=day_col)
+        new = watch(entering_rows(source, keys, key, staged, day_col if together else None))
+        tables.append(new, target_table, partition_by=None if together else day_col)

@@ -51,21 +51,32 @@ def split_shared(rows: DataFrame, key: str, file: str = "filename") -> tuple[Dat
     return _by_hash(rows, shared, key) if shared.count() <= BROADCAST_HASHES else (rows.where(F.lit(False)), rows)
 
 
-def first_file_rows_of_stored(rows: DataFrame, key: str, file: str = "filename") -> DataFrame:
+def first_file_rows_of_stored(rows: DataFrame, key: str, file: str = "filename", day: str | None = None) -> DataFrame:
     """:func:`first_file_rows` of rows that are cheap to read again: only those whose
-    key may be in several files are shuffled as a whole."""
+    key may be in several files are shuffled as a whole. If ``rows`` lie together by
+    ``day``, so does the result."""
     alone, shared = split_shared(rows.where(F.col(key).isNotNull() & F.col(file).isNotNull()), key, file)
-    return alone.unionByName(first_file_rows(shared, key, file))
+    first = first_file_rows(shared, key, file)
+    return alone.unionByName(first.hint("rebalance", day) if day else first)
+
+
+def split_by_stored_keys(rows: DataFrame, searched: DataFrame, keys: DataFrame,
+                         key: str) -> tuple[DataFrame, DataFrame] | None:
+    """``rows`` without any of ``keys``, and those that have one (with perhaps a few
+    others), neither of them shuffled; nothing if too many rows have one. ``searched``
+    has all keys of ``rows`` and is cheap to read."""
+    hashes = keys.select(F.xxhash64(key).alias(HASH)).distinct()
+    found = workspace.stored(hashes.join(searched.select(F.xxhash64(key).alias(HASH)), HASH, "left_semi"), "found_keys")
+    return _by_hash(rows, found, key) if found.count() <= BROADCAST_HASHES else None
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """``rows`` without and with one of ``keys``, where few rows have one. Only
     key hashes are shuffled unless very many are found."""
-    hashes = keys.select(F.xxhash64(key).alias(HASH)).distinct()
-    found = workspace.stored(hashes.join(rows.select(F.xxhash64(key).alias(HASH)), HASH, "left_semi"), "found_keys")
-    if found.count() > BROADCAST_HASHES:
+    parts = split_by_stored_keys(rows, rows, keys, key)
+    if parts is None:
         return rows.join(keys, key, "left_anti"), rows.join(keys, key, "left_semi")
-    without, maybe = _by_hash(rows, found, key)
+    without, maybe = parts
     return without.unionByName(maybe.join(keys, key, "left_anti")), maybe.join(keys, key, "left_semi")
 
 

@@ -88,6 +88,12 @@ class TripTarget:
         whose probe date is its drop-off's date."""
         return self.service.dropoff if self.profile == "warehouse" else None
 
+    @property
+    def by_month(self) -> bool:
+        """Whether partitions are months, which staged rows are laid out by. Days are
+        small, so their rows are brought together when written, for one file a day."""
+        return self.profile == "rowstore"
+
     def columns(self) -> list[tuple[str, str]]:
         if self.profile == "rowstore":
             return T.rowstore_schema(self.service) + [("key_month", "date")]
@@ -105,6 +111,15 @@ def create_target(spark: SparkSession, target: TripTarget) -> None:
     tables.create_table_if_absent(spark, target.table, target.columns(), target.day_col, comments)
 
 
+def together(rows: DataFrame, target: TripTarget) -> DataFrame:
+    """Typed trip rows, moved so that those of one month lie together and tasks have
+    similar shares. Done before rows get their keys, which are much of a row's size
+    and take most of a load's time to compute."""
+    s = target.service
+    month = F.trunc(F.coalesce(F.col(s.pickup), F.col(s.dropoff)), "month")
+    return rows.select("filename", *s.layout, month.alias("_month")).hint("rebalance", "_month").drop("_month")
+
+
 def keyed(rows: DataFrame, target: TripTarget) -> DataFrame:
     """Typed trip rows with key, file name, profile types, the target's day
     column and the probe day used to prune the merge."""
@@ -129,7 +144,8 @@ def keyed(rows: DataFrame, target: TripTarget) -> DataFrame:
 def _merge_staged(spark: SparkSession, rows: DataFrame, target: TripTarget,
                   staged: DataFrame | None = None, watch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     merge.insert_only_merge(rows, target.table, KEY, day_col=target.day_col, probe=PROBE, probe_source=staged,
-                            null_always=target.null_always, null_time=target.null_time, watch=watch)
+                            null_always=target.null_always, null_time=target.null_time, watch=watch,
+                            together=target.by_month)
 
 
 def stage(spark: SparkSession, keyed_rows: DataFrame, staging_table: str) -> DataFrame:
@@ -139,15 +155,16 @@ def stage(spark: SparkSession, keyed_rows: DataFrame, staging_table: str) -> Dat
 
 
 def load_file(spark: SparkSession, file_rows: DataFrame, target: TripTarget, staging_table: str,
-              file_table: str | None = None) -> None:
+              file_table: str | None = None, watch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """One load run: stage a file's keyed rows, keep them per file when
     ``file_table`` is given (a table partitioned by file name, whose
-    partition for this file is replaced), and merge them into the target."""
+    partition for this file is replaced), and merge them into the target.
+    ``watch`` may observe the rows that enter."""
     create_target(spark, target)
-    staged = stage(spark, keyed(file_rows, target), staging_table)
+    staged = stage(spark, keyed(together(file_rows, target), target), staging_table)
     if file_table:
         keep_per_file(spark, staged, file_table)
-    _merge_staged(spark, staged, target)
+    _merge_staged(spark, staged, target, watch=watch)
 
 
 def backfill(spark: SparkSession, rows: DataFrame, target: TripTarget, staging_table: str,
@@ -156,7 +173,7 @@ def backfill(spark: SparkSession, rows: DataFrame, target: TripTarget, staging_t
     them one at a time in file-name order: within the range the earliest
     file holding a key wins it, then the winners merge insert-only.
     ``watch`` may observe the rows that enter."""
-    load_keyed(spark, keyed(rows, target), target, staging_table, file_table, watch=watch)
+    _load_together(spark, keyed(together(rows, target), target), target, staging_table, file_table, watch=watch)
 
 
 def load_keyed(spark: SparkSession, keyed_rows: DataFrame, target: TripTarget, staging_table: str,
@@ -165,11 +182,18 @@ def load_keyed(spark: SparkSession, keyed_rows: DataFrame, target: TripTarget, s
     """:func:`backfill` for rows that already carry the target's columns and
     the probe day (as made by :func:`keyed`, or by a raw-file reader).
     ``named`` may change the file names once it is settled which rows enter."""
+    rows = keyed_rows.hint("rebalance", target.day_col) if target.by_month else keyed_rows
+    _load_together(spark, rows, target, staging_table, file_table, named, watch)
+
+
+def _load_together(spark: SparkSession, keyed_rows: DataFrame, target: TripTarget, staging_table: str,
+                   file_table: str | None = None, named: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+                   watch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     create_target(spark, target)
     staged = stage(spark, keyed_rows, staging_table)
     if file_table:
         keep_per_file(spark, staged, file_table)
-    winners = ordered_load.first_file_rows_of_stored(staged, KEY)
+    winners = ordered_load.first_file_rows_of_stored(staged, KEY, day=target.day_col if target.by_month else None)
     _merge_staged(spark, named(winners), target, staged, watch)
 
 

@@ -6,7 +6,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from loadstone import workspace
-from loadstone.operators import ordered_load
+from loadstone.operators import merge, ordered_load
 from loadstone.plans import trip_loads as L
 from loadstone.sources import trips as T
 
@@ -195,8 +195,7 @@ def test_rewriting_a_month_replaces_only_that_month(spark):
 
 
 def test_failed_run_leaves_target_unchanged(spark):
-    import pytest
-    df = spark.createDataFrame(yellow_rows(), YELLOW_SCHEMA)
+        df = spark.createDataFrame(yellow_rows(), YELLOW_SCHEMA)
     db, _ = workspace.run_database(spark, "test_failed_run")
     target = L.TripTarget(f"{db}.trips", T.YELLOW, "rowstore")
     L.load_file(spark, df.where(F.col("filename") == "yellow_tripdata_2019-01.csv"), target, f"{db}.staging")
@@ -210,3 +209,15 @@ def test_failed_run_leaves_target_unchanged(spark):
     assert _sorted(L.read_target(spark, target)) == before
     L.load_file(spark, feb, target, f"{db}.staging")
     assert L.read_target(spark, target).count() == 7
+
+
+def test_merge_into_a_large_table_moves_only_hashes(spark, monkeypatch):
+    monkeypatch.setattr(merge, "FEW_KEYS", 10)
+    held = workspace.stored(spark.range(500).select(F.col("id").cast("string").alias("k")), "held")
+    rows = workspace.stored(spark.range(490, 900).select(F.col("id").cast("string").alias("k"), "id"), "arrived")
+    for most in (5, 100):
+        monkeypatch.setattr(ordered_load, "BROADCAST_HASHES", most)
+        assert sorted(r.id for r in merge.entering_rows(rows, held, "k", rows).collect()) == list(range(500, 900))
+    without, maybe = ordered_load.split_by_stored_keys(rows, rows, held, "k")
+    assert without.count() == 400 and maybe.count() == 10
+    assert "hashpartitioning" not in without._jdf.queryExecution().executedPlan().toString()
