@@ -3,12 +3,14 @@
 import datetime as dt
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadstone import workspace
 from loadstone.operators import merge, ordered_load
 from loadstone.plans import trip_loads as L
 from loadstone.sources import trips as T
+from loadstone.sources.tables import read_table
 
 YELLOW_SCHEMA = (
     "filename string, line_no bigint, VendorID bigint, tpep_pickup_datetime timestamp_ntz, "
@@ -195,7 +197,8 @@ def test_rewriting_a_month_replaces_only_that_month(spark):
 
 
 def test_failed_run_leaves_target_unchanged(spark):
-        df = spark.createDataFrame(yellow_rows(), YELLOW_SCHEMA)
+    import pytest
+    df = spark.createDataFrame(yellow_rows(), YELLOW_SCHEMA)
     db, _ = workspace.run_database(spark, "test_failed_run")
     target = L.TripTarget(f"{db}.trips", T.YELLOW, "rowstore")
     L.load_file(spark, df.where(F.col("filename") == "yellow_tripdata_2019-01.csv"), target, f"{db}.staging")
@@ -221,3 +224,16 @@ def test_merge_into_a_large_table_moves_only_hashes(spark, monkeypatch):
     without, maybe = ordered_load.split_by_stored_keys(rows, rows, held, "k")
     assert without.count() == 400 and maybe.count() == 10
     assert "hashpartitioning" not in without._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("unordered", [False, True])
+def test_a_month_is_written_by_few_tasks(spark, sf001, unordered):
+    rows = read_table(spark, sf001, "yellow_trips")
+    if unordered:
+        rows = workspace.stored(rows.repartition(6, "line_no"), "unordered")
+    _, target, _ = _backfill(spark, rows, T.YELLOW, "rowstore")
+    files = spark.table(target.table).groupBy("key_month").agg(F.countDistinct("_metadata.file_path").alias("n"))
+    assert files.agg(F.max("n")).first()[0] <= 2
+    staged = spark.table(target.table.rpartition(".")[0] + ".staging")
+    together = staged.groupBy("key_month").agg(F.countDistinct("_metadata.file_path").alias("n"))
+    assert together.agg(F.max("n")).first()[0] == 1
