@@ -47,7 +47,9 @@ def load_month(spark: SparkSession, rows: DataFrame, target: L.TripTarget, histo
         return
     entered = Observation()
     counts = [F.count_if(F.col("filename") == file.filename).alias(str(i)) for i, file in enumerate(files)]
-    L.backfill(spark, rows, target, staging, watch=lambda new: new.observe(entered, *counts))
+    # A single file needs no search for the earliest file of each key.
+    load = L.load_file if len(files) == 1 else L.backfill
+    load(spark, rows, target, staging, watch=lambda new: new.observe(entered, *counts))
     tables.create_table_if_absent(spark, history, HISTORY)
     service = target.service.name
     run = (spark.table(history).where(F.col("service") == service).agg(F.max("run_no")).first()[0] or 0) + 1
@@ -63,13 +65,13 @@ def load_file_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     db, _ = workspace.run_database(spark, "load_file_history")
     history = f"{db}.load_history"
     tables.create_table_if_absent(spark, history, HISTORY)
-    month = T.file_month(F.col("filename"))
     for service in T.SERVICES.values():
         rows = read_table(spark, tables_dir, service.table)
         target, staging = L.TripTarget(f"{db}.{service.table}", service), f"{db}.{service.name}_staging"
-        months = sorted(row[0] for row in rows.select(month).distinct().collect() if row[0])
-        for one in months + months[-1:]:
-            load_month(spark, rows.where(month == one), target, history, staging)
+        months = T.files_by(rows, T.file_month(F.col("filename")))
+        runs = sorted(month for month in months if month)
+        for month in runs + runs[-1:]:
+            load_month(spark, rows.where(F.col("filename").isin(months[month])), target, history, staging)
     return spark.table(history)
 
 
