@@ -49,6 +49,15 @@ def test_history_tells_the_run_in_which_each_file_entered(spark, sf001):
             r.filename: r.rows_inserted for r in inserted}
 
 
+def test_runs_choose_their_files_before_rows_are_read(spark, sf001, monkeypatch):
+    scanned = []
+    monkeypatch.setattr(H, "load_month", lambda spark, rows, *_: scanned.append(
+        rows._jdf.queryExecution().executedPlan().toString()))
+    H.load_file_history(spark, sf001)
+    pushed = [plan.partition("PushedFilters: [")[2] for plan in scanned]
+    assert len(pushed) == 50 and all("_tripdata_" in filters.partition("]")[0] for filters in pushed)
+
+
 def test_history_stays_right_after_a_withdrawal(spark, sf001):
     yellow = read_table(spark, sf001, "yellow_trips")
     month = T.file_month(F.col("filename"))
