@@ -256,8 +256,8 @@ def compact_trip_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     create_target(spark, target)
     month = T.file_month(F.col("filename"))
     quarter = F.coalesce(F.trunc(F.to_date(F.nullif(month, F.lit("")), "yyyy-MM"), "quarter").cast("string"), F.lit(""))
-    for one in sorted(r[0] for r in rows.select(quarter).distinct().collect()):
-        backfill(spark, rows.where(quarter == one), target, f"{db}.green_staging")
+    for _, files in sorted(T.files_by(rows, quarter).items()):
+        backfill(spark, rows.where(F.col("filename").isin(files)), target, f"{db}.green_staging")
     compaction.compact_days(spark, target.table, target.day_col)
     per_file = spark.table(target.table).groupBy("pickup_date", "_metadata.file_path").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("fare_amount").alias("fare_amount"))
