@@ -21,6 +21,9 @@ from loadstone import workspace
 
 # Most key hashes that are broadcast (8 bytes each, before they are indexed).
 BROADCAST_HASHES = 3_000_000
+# Words of 64 bits that more key hashes are marked in. Of the rows with other hashes, one
+# in 13 meets a marked bit by chance at 10 million hashes, one in two at 90 million.
+MARK_WORDS = 2_000_000
 HASH = "_key_hash"
 
 
@@ -40,15 +43,28 @@ def _by_hash(rows: DataFrame, hashes: DataFrame, key: str) -> tuple[DataFrame, D
     return hashed.join(few, HASH, "left_anti").drop(HASH), hashed.join(few, HASH, "left_semi").drop(HASH)
 
 
+def _by_mark(rows: DataFrame, hashes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`_by_hash` for any number of ``hashes``. Each marks one bit, and only marked
+    words are broadcast; the second part also has the rows that meet a marked bit by chance."""
+    spot = F.pmod(F.col(HASH), F.lit(64 * MARK_WORDS))
+    word, bit = F.shiftright(spot, 6).alias("_word"), spot.bitwiseAND(F.lit(63)).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    words = hashes.groupBy(word).agg(F.bit_or(mark).alias("_marks"))
+    hashed = rows.withColumn(HASH, F.xxhash64(key)).withColumn("_word", word)
+    met = hashed.join(F.broadcast(words), "_word", "left").withColumn(
+        "_met", F.coalesce(F.getbit("_marks", bit) == 1, F.lit(False)))
+    return met.where(~F.col("_met")).select(*rows.columns), met.where("_met").select(*rows.columns)
+
+
 def split_shared(rows: DataFrame, key: str, file: str = "filename") -> tuple[DataFrame, DataFrame]:
     """``rows`` in two parts with no key in common: keys that only one file holds,
     and the others, with perhaps a few of the first kind.
 
     Only key hashes and file names are shuffled, so ``rows`` should be cheap to read
-    again. If files share very many keys, all rows are in the second part."""
+    again. If files share very many keys, more rows of the first kind are in the second part."""
     files = rows.groupBy(F.xxhash64(key).alias(HASH)).agg(F.min(file).alias("first"), F.max(file).alias("last"))
     shared = workspace.stored(files.where("first < last").select(HASH), "shared_keys")
-    return _by_hash(rows, shared, key) if shared.count() <= BROADCAST_HASHES else (rows.where(F.lit(False)), rows)
+    return (_by_hash if shared.count() <= BROADCAST_HASHES else _by_mark)(rows, shared, key)
 
 
 def first_file_rows_of_stored(rows: DataFrame, key: str, file: str = "filename", day: str | None = None) -> DataFrame:
